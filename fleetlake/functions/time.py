@@ -28,3 +28,16 @@ def parse_event_time(col: Column | str) -> Column:
             F.substring(c, 18, 6).cast("decimal(16,6)"),
         ),
     )
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in seconds (fractional), for zone-less timestamps."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return F.timestamp_diff("MICROSECOND", s, e) / F.lit(1e6)
+
+
+def hour_number(col: Column | str) -> Column:
+    """Whole hours since 1970-01-01 00:00 of a zone-less timestamp: a monotone bucket."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
