@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.workspace import shared_root
+
 
 def previous_in_order(
     df: DataFrame, keys: list[str], ts: str, bucket: Column, out: str = "prev_ts"
@@ -72,3 +74,40 @@ def running_max_before(
         .withColumn(out, F.greatest("_before_block", "_before_row"))
         .drop("_before_block", "_before_row", blk)
     )
+
+
+def number_in_order(df: DataFrame, order: list[Column], start: Column | int = 0,
+                    out: str = "seq") -> DataFrame:
+    """Add ``out`` = start + 1, start + 2, ... following ``order``, with no gaps.
+
+    A plain ``row_number()`` over the whole table runs in one task.  Here
+    the rows are range-partitioned and sorted by ``order`` (every task sorts
+    one range), each row gets its partition index and position, per-partition
+    row counts (one row per partition) are turned into running offsets, and
+    each row adds its partition's offset.  The sorted, numbered rows are
+    checkpointed to the shared checkpoint folder first, so every later use
+    sees the same numbering.  Rows equal in every ``order`` column get
+    consecutive numbers in an unspecified order.
+    """
+    mid = "_mid"
+    shared_root(df.sparkSession)
+    sorted_rows = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id())
+    sorted_rows = sorted_rows.checkpoint(eager=True)
+    part = F.shiftright(F.col(mid), 33)
+    pos = F.col(mid) - F.shiftleft(part, 33)
+    counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    base = F.lit(start) if isinstance(start, int) else start
+    # offsets has one row per partition of the sorted data: small and bounded.
+    return (
+        sorted_rows.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(out, base + F.col("_offset") + pos + F.lit(1))
+        .drop(mid, "_part", "_offset")
+    )
