@@ -66,10 +66,11 @@ def replace_partitions(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     cols = _table_columns(df, table)
-    (
-        _aligned(df, cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        _aligned(df, cols).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, before)
     spark.catalog.refreshTable(table)
