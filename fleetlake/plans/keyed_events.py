@@ -426,3 +426,19 @@ WITH {_WINNERS_SQL}
 SELECT b.eventId, b.routeName AS old_route, w.routeName AS new_route, w.requestedAt
 FROM dangerous_driving b JOIN w ON b.eventId = w.eventId
 """
+
+
+_VALUE_COLUMNS = KEYED_EVENT_COLUMNS[1:]
+
+KEYED_SNAPSHOT_DIFF_SQL = f"""
+WITH after AS ({KEYED_UPSERT_SQL}),
+d AS (
+  SELECT a.eventId,
+         CASE WHEN b.eventId IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+         CASE WHEN b.eventId IS NULL THEN [{", ".join(f"'{c}'" for c in _VALUE_COLUMNS)}]
+              ELSE list_filter([{", ".join(
+                  f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _VALUE_COLUMNS)}],
+                  lambda x: x IS NOT NULL) END AS changed
+  FROM after a LEFT JOIN dangerous_driving b ON a.eventId = b.eventId)
+SELECT * FROM d WHERE len(changed) > 0
+"""

@@ -28,6 +28,7 @@ CASES = [
     (ke.extra_events_with_next_keys, ke.EXTRA_EVENTS_WITH_NEXT_KEYS_SQL),
     (ke.batch_route_updates, ke.BATCH_ROUTE_UPDATES_SQL),
     (ke.reroute_audit, ke.REROUTE_AUDIT_SQL),
+    (ke.keyed_snapshot_diff, ke.KEYED_SNAPSHOT_DIFF_SQL),
 ]
 
 
