@@ -22,9 +22,10 @@ from fleetlake.schemas import EVENT_FAMILIES, EVENT_KEY, KEYED_EVENT_COLUMNS
 from fleetlake.sources.parquet import read_table
 from fleetlake.workspace import new_work_dir, unique_name
 
-# Parameters of the registered jobs: an event key, a route text to set and a
+# Parameters of the registered jobs: an event key, route texts to set and a
 # city to search for ('Saiquyv' is also the prefix of 'Saiquyv Junction').
 LOOKUP_KEY = "4"
+UPDATE_ROUTE = "Los Angeles to Santa Clara"
 NEW_ROUTE = "Saiquyv to Port Eloniart"
 SEARCH_CITY = "Saiquyv"
 REKEY_KEY = "900000000000"
@@ -278,12 +279,12 @@ SELECT * REPLACE ('{REKEY_KEY}' AS eventId) FROM (
 def update_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after setting the route name of key '4'."""
     table = _loaded(spark, data_dir)
-    keyed.update_by_key(spark, table, LOOKUP_KEY, "routeName", NEW_ROUTE)
+    keyed.update_by_key(spark, table, LOOKUP_KEY, "routeName", UPDATE_ROUTE)
     return keyed.keyed_scan(spark, table)
 
 
 UPDATE_BY_KEY_SQL = f"""
-SELECT * REPLACE (CASE WHEN eventId = '{LOOKUP_KEY}' THEN '{NEW_ROUTE}' ELSE routeName END
+SELECT * REPLACE (CASE WHEN eventId = '{LOOKUP_KEY}' THEN '{UPDATE_ROUTE}' ELSE routeName END
                   AS routeName)
 FROM dangerous_driving
 """
