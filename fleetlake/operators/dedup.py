@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame
 
 
 def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per distinct ``key``, for feeds whose rows with equal keys are copies.
+    """One row per distinct ``key`` (an arbitrary row of each key's rows).
 
-    Planned as a hash aggregate on the key with a map-side partial step, so
-    copies of one event are collapsed inside each task before the shuffle and
-    a heavily repeated key never lands whole on one task.  Select the columns
-    you need before calling, so the shuffle carries only those.
+    Use ``collapse_copies`` instead when rows sharing a key are identical
+    copies: it plans as a hash aggregate, whereas keeping whole rows per key
+    needs a sort-based aggregate.
     """
     return df.dropDuplicates([key])
+
+
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """Exact repeated rows collapsed to one.
+
+    For feeds whose rows with equal event id are identical copies, this
+    keeps exactly one row per event.  Planned as a hash aggregate over the
+    row with a map-side partial step, so copies are combined inside each
+    task before the shuffle and a heavily repeated event never lands whole
+    on one task.  Select only the needed columns first (the event id among
+    them), so the shuffle carries only those.
+    """
+    return df.distinct()

@@ -23,13 +23,18 @@ def previous_in_order(
 
     Rows are ordered by ``ts``; equal times are adjacent in an arbitrary
     order, so their gap is zero.  ``bucket`` must be a monotone function of
-    ``ts`` (for example the hour of the timestamp).
+    ``ts`` (for example the hour of the timestamp).  The rows are shuffled
+    once, by ``(keys, bucket)``; the per-bucket summary is aggregated from
+    the already partitioned rows, and only that summary is shuffled by key.
     """
     b = "_bucket"
-    with_bucket = df.withColumn(b, bucket)
-    within = Window.partitionBy(*keys, b).orderBy(F.col(ts))
-    rows = with_bucket.withColumn("_prev_in_bucket", F.lag(ts).over(within))
-    summary = with_bucket.groupBy(*keys, b).agg(F.max(ts).alias("_bucket_last"))
+    group = Window.partitionBy(*keys, b)
+    rows = (
+        df.withColumn(b, bucket)
+        .withColumn("_prev_in_bucket", F.lag(ts).over(group.orderBy(F.col(ts))))
+        .withColumn("_bucket_last", F.max(ts).over(group))
+    )
+    summary = rows.select(*keys, b, "_bucket_last").distinct()
     carried = summary.withColumn(
         "_prev_bucket_last",
         F.lag("_bucket_last").over(Window.partitionBy(*keys).orderBy(b)),
@@ -37,7 +42,7 @@ def previous_in_order(
     return (
         rows.join(carried, [*keys, b], "left")
         .withColumn(out, F.coalesce("_prev_in_bucket", "_prev_bucket_last"))
-        .drop("_prev_in_bucket", "_prev_bucket_last", b)
+        .drop("_prev_in_bucket", "_prev_bucket_last", "_bucket_last", b)
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.text import clean_name, digits_number
 from fleetlake.functions.time import parse_event_time
 from fleetlake.operators import keyed
-from fleetlake.operators.dedup import dedupe_by_key
+from fleetlake.operators.dedup import collapse_copies
 from fleetlake.operators.keyed import KeyedTable
 from fleetlake.schemas import DRIVER_COLUMNS, TRUCK_EVENT_COLUMNS
 from fleetlake.sources.parquet import read_in_arrival_order, read_table
@@ -58,7 +58,7 @@ def split_valid(rows: DataFrame, checks: dict[str, Column], typed: dict[str, Col
 
 def validate_truck_events(feed: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     """Typed valid events (one per CorrelationId) and quarantined rows with reasons."""
-    events = dedupe_by_key(feed.select(*TRUCK_EVENT_COLUMNS), "CorrelationId")
+    events = collapse_copies(feed.select(*TRUCK_EVENT_COLUMNS))
     ts = parse_event_time("eventTime")
     lat, lon = F.col("latitude"), F.col("longitude")
     lat_num = F.when(lat.rlike(_DECIMAL), lat.try_cast("double"))
@@ -115,7 +115,7 @@ WHERE ts IS NOT NULL
 
 def truck_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct CorrelationId of the feed, all twelve columns."""
-    return dedupe_by_key(read_table(spark, data_dir, "truck_events"), "CorrelationId")
+    return collapse_copies(read_table(spark, data_dir, "truck_events").select(*TRUCK_EVENT_COLUMNS))
 
 
 TRUCK_EVENT_DEDUP_SQL = "SELECT DISTINCT ON (CorrelationId) * FROM truck_events"

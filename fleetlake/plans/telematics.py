@@ -1,8 +1,8 @@
 """Reports over the telematics event feed (``truck_events``).
 
 The feed delivers some events twice; copies share a CorrelationId and are
-identical, so every report first collapses them with ``dedupe_by_key``
-after selecting only the columns it needs.  Event times are parsed strictly
+identical, so every report first collapses exact repeats of the columns it
+needs (``distinct_events``), a hash aggregate with map-side combining.  Event times are parsed strictly
 (``yyyy-MM-dd HH:mm:ss.SSS``, no zone); rows in other layouts are left out
 of time-based reports.  An event is abnormal when its type is present and is
 not 'normal' after trimming, ignoring case.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.events import event_type_key, is_abnormal
 from fleetlake.functions.text import clean_name, route_endpoints
 from fleetlake.functions.time import hour_number, parse_event_time, seconds_between
-from fleetlake.operators.dedup import dedupe_by_key
+from fleetlake.operators.dedup import collapse_copies
 from fleetlake.operators.sequence import previous_in_order, running_max_before
 from fleetlake.plans.timesheets import ranked_top, weekly_hours_per_driver
 from fleetlake.sources.parquet import read_in_arrival_order, read_table
@@ -27,9 +27,13 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_events(feed: DataFrame, *cols: str) -> DataFrame:
-    """The feed with repeated deliveries collapsed, keeping CorrelationId and ``cols``."""
+    """The feed with repeated deliveries collapsed, keeping CorrelationId and ``cols``.
+
+    Deliveries sharing a CorrelationId are identical copies, so collapsing
+    exact repeats of the selected columns leaves one row per event.
+    """
     keep = ["CorrelationId", *[c for c in cols if c != "CorrelationId"]]
-    return dedupe_by_key(feed.select(*keep), "CorrelationId")
+    return collapse_copies(feed.select(*keep))
 
 
 def timed_events(feed: DataFrame, *cols: str) -> DataFrame:
