@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.sources.catalog import quote_ident, sql_string
+from fleetlake.workspace import shared_root
 
 DEFAULT_BROADCAST_MAX_ROWS = 200_000
 
@@ -71,7 +72,10 @@ def check_batch(batch: DataFrame, table: KeyedTable, on_repeat: str = "error") -
     Undeclared columns and null keys are errors.  Exact repeated rows are
     collapsed.  A key that still occurs in several distinct rows is an error
     (``on_repeat="error"``) or is dropped from the batch (``"reject"``).
-    Declared columns missing from the batch are treated as null values.
+    Declared columns missing from the batch are treated as null values.  The
+    validated batch is checkpointed to the shared checkpoint folder, so the
+    merge steps that follow (size check, broadcast, new-key detection) read
+    one consistent copy instead of recomputing it.
     """
     undeclared = [c for c in batch.columns if c not in table.columns]
     if undeclared:
@@ -94,7 +98,8 @@ def check_batch(batch: DataFrame, table: KeyedTable, on_repeat: str = "error") -
             raise ValueError(f"batch for {table.name} repeats keys with different values")
         single = aligned.groupBy(k).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1").select(k)
         aligned = aligned.join(single, k, "left_semi")
-    return aligned
+    shared_root(batch.sparkSession)
+    return aligned.checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- storage
