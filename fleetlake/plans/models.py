@@ -19,6 +19,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,8 +87,13 @@ def train_abnormal_classifier(events: DataFrame, reg_grid=REG_GRID, seed: int =
     search = TrainValidationSplit(
         estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
+        parallelism=len(grid),
     )
-    return search.fit(event_features(labelled(events))).bestModel
+    features = event_features(labelled(events)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return search.fit(features).bestModel
+    finally:
+        features.unpersist()
 
 
 def score_events(model: PipelineModel, events: DataFrame) -> DataFrame:
