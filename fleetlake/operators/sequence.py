@@ -116,3 +116,54 @@ def number_in_order(df: DataFrame, order: list[Column], start: Column | int = 0,
         .withColumn(out, base + F.col("_offset") + pos + F.lit(1))
         .drop(mid, "_part", "_offset")
     )
+
+
+def running_max_per_key(
+    df: DataFrame, keys: list[str], ts: str, value: str, bucket: Column, out: str
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` over rows with the same ``keys`` and ``ts`` <= this row's.
+
+    Rows with equal ``ts`` see each other.  Works in ``(keys, bucket)``
+    windows plus a per-bucket summary carried forward, like
+    ``previous_in_order``; ``bucket`` must be a monotone function of ``ts``.
+    """
+    b = "_bucket"
+    group = Window.partitionBy(*keys, b)
+    rows = (
+        df.withColumn(b, bucket)
+        .withColumn("_in_bucket", F.max(value).over(
+            group.orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_bucket_max", F.max(value).over(group))
+    )
+    summary = rows.select(*keys, b, "_bucket_max").distinct()
+    carried = summary.withColumn(
+        "_before",
+        F.max("_bucket_max").over(
+            Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)),
+    ).drop("_bucket_max")
+    return (
+        rows.join(carried, [*keys, b], "left")
+        .withColumn(out, F.greatest("_in_bucket", "_before"))
+        .drop("_in_bucket", "_bucket_max", "_before", b)
+    )
+
+
+def sessions(
+    df: DataFrame, keys: list[str], ts: str, gap_seconds: float, bucket: Column
+) -> DataFrame:
+    """Add ``session_start``: events of a key at most ``gap_seconds`` apart share a session.
+
+    A row starts a session when no earlier row of its key exists or the
+    previous one is more than ``gap_seconds`` earlier; every row's session
+    starts at the latest start at or before it.  Both steps are bucketed
+    scans, so a key holding a large share of rows is still spread over
+    many tasks.
+    """
+    from fleetlake.functions.time import seconds_between
+
+    with_prev = previous_in_order(df, keys, ts, bucket, out="_prev")
+    starts = with_prev.withColumn(
+        "_start",
+        F.when(F.col("_prev").isNull() | (seconds_between("_prev", ts) > gap_seconds), F.col(ts)),
+    ).drop("_prev")
+    return running_max_per_key(starts, keys, ts, "_start", bucket, "session_start").drop("_start")
