@@ -1,24 +1,39 @@
 """Keyed tables on plain Parquet: one row per key, kept current by upserts.
 
-A keyed table is a catalog table over a Parquet folder holding exactly one
-row per key.  Changes never edit files in place: every rewrite goes to a
-fresh version folder below the table's home folder, then the catalog entry
-is pointed at it (``ALTER TABLE ... SET LOCATION``).  A plan therefore never
-overwrites the files it reads, and the returned location lets another
-session register the current version.  Inserting rows under keys that are
-known to be new only appends files.
-
-Merging a change batch into the table:
+A keyed table is a catalog table over Parquet holding exactly one row per
+key.  Changes never edit files in place: rewritten rows go to a fresh
+version folder below the table's home folder, then the catalog is pointed
+at it.  A plan therefore never overwrites the files it reads.  Inserting
+rows under keys known to be new only appends files.
+
+Two layouts:
+
+* Unbucketed (``buckets=0``): the table has one location; a change batch
+  rewrites the whole table and ``ALTER TABLE ... SET LOCATION`` switches to
+  the new version.  The version folder is returned so another session can
+  register it.
+* Bucketed (``buckets=N``): rows are partitioned by a hash bucket of the
+  key (``_bucket``), and every bucket partition has its own location.  A
+  change batch rewrites only the buckets its keys fall into and repoints
+  those partitions (``ALTER TABLE ... PARTITION ... SET LOCATION``); the
+  rest of the table is not read or written.  A small manifest (one row per
+  bucket: bucket, location) is written per version and returned, so another
+  session can register the table with ``open_keyed``.
+
+Merging a change batch:
 
 * The batch is validated first (null keys, undeclared columns, repeated
-  keys), so a bad batch is rejected before anything is written.
+  keys) and checkpointed, so a bad batch is rejected before anything is
+  written.
 * A batch whose row count is at most ``broadcast_max_rows`` is broadcast:
-  the table streams through a broadcast hash join in a map-only job (no
-  shuffle of the table), and new keys are found with a semi-join of the
-  table's key column against the broadcast batch keys.
+  the (touched part of the) table streams through a broadcast hash join in
+  a map-only job, and new keys are found with a semi-join of the table's
+  key column against the broadcast batch keys.
 * A larger batch is merged with a sort-merge full outer join on the key.
 
-One writer per table is assumed.
+One writer per table is assumed.  A merge interrupted between repointing
+buckets leaves each bucket consistent; applying the same batch again
+completes it, since upserts are idempotent.
 """
 
 from __future__ import annotations
@@ -33,21 +48,32 @@ from fleetlake.sources.catalog import quote_ident, sql_string
 from fleetlake.workspace import shared_root
 
 DEFAULT_BROADCAST_MAX_ROWS = 200_000
+BUCKET = "_bucket"
+MANIFEST_PROPERTY = "fleetlake.manifest"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A catalog table holding one row per ``key`` with the declared ``columns``."""
+    """A catalog table holding one row per ``key`` with the declared ``columns``.
+
+    ``buckets`` > 0 selects the bucketed layout with that many key buckets.
+    """
 
     name: str
     key: str
     columns: tuple[str, ...]
     home: str
+    buckets: int = 0
 
     @property
     def value_columns(self) -> list[str]:
         return [c for c in self.columns if c != self.key]
 
+    def bucket_of(self, key: Column | None = None) -> Column:
+        """Bucket number of a key: a 64-bit hash modulo the bucket count."""
+        k = F.col(self.key) if key is None else key
+        return F.pmod(F.xxhash64(k), F.lit(self.buckets)).cast("int")
+
 
 # ---------------------------------------------------------------- grouping
 
@@ -117,8 +143,12 @@ def current_location(spark: SparkSession, table: KeyedTable) -> str:
     raise RuntimeError(f"table {table.name} has no location")
 
 
-def _write_version(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
+def _write_version(table: KeyedTable, rows: DataFrame, path: str) -> None:
+    """Write declared columns (plus the bucket column when bucketed) to a new folder."""
+    if table.buckets:
+        rows.withColumn(BUCKET, table.bucket_of()).write.partitionBy(BUCKET).parquet(path)
+    else:
+        rows.write.mode("errorifexists").parquet(path)
 
 
 def _point_at(spark: SparkSession, table: KeyedTable, path: str) -> str:
@@ -131,24 +161,113 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _bucket_partitions(spark: SparkSession, table: KeyedTable) -> set[int]:
+    rows = spark.sql(f"SHOW PARTITIONS {quote_ident(table.name)}").collect()
+    return {int(r[0].split("=", 1)[1]) for r in rows}
+
+
+def _manifest(spark: SparkSession, table: KeyedTable) -> str | None:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_ident(table.name)}").collect()
+    for r in rows:
+        if r[0] == MANIFEST_PROPERTY:
+            return r[1]
+    return None
+
+
+def _write_manifest(spark: SparkSession, table: KeyedTable, entries: dict[int, str]) -> str:
+    """Write (bucket, location) for changed buckets over the previous manifest; returns its path."""
+    new = spark.createDataFrame(sorted(entries.items()), "bucket int, location string")
+    previous = _manifest(spark, table)
+    if previous:
+        new = spark.read.parquet(previous).join(new.select("bucket"), "bucket", "left_anti") \
+            .unionByName(new)
+    path = f"{table.home}/manifest-{uuid.uuid4().hex}"
+    new.coalesce(1).write.parquet(path)
+    spark.sql(
+        f"ALTER TABLE {quote_ident(table.name)} SET TBLPROPERTIES "
+        f"({sql_string(MANIFEST_PROPERTY)} = {sql_string(path)})"
+    )
+    return path
+
+
+def _declare(spark: SparkSession, table: KeyedTable, location: str) -> None:
+    cols = ", ".join(f"{quote_ident(c)} STRING" for c in table.columns)
+    if table.buckets:
+        spark.sql(
+            f"CREATE TABLE {quote_ident(table.name)} ({cols}, {quote_ident(BUCKET)} INT) "
+            f"USING parquet PARTITIONED BY ({quote_ident(BUCKET)}) LOCATION {sql_string(location)}"
+        )
+    else:
+        spark.sql(
+            f"CREATE TABLE {quote_ident(table.name)} ({cols}) USING parquet "
+            f"LOCATION {sql_string(location)}"
+        )
+
+
+def _add_partitions(spark: SparkSession, table: KeyedTable, entries: dict[int, str],
+                    per_statement: int = 500) -> None:
+    items = sorted(entries.items())
+    for i in range(0, len(items), per_statement):
+        specs = " ".join(
+            f"PARTITION ({quote_ident(BUCKET)} = {b}) LOCATION {sql_string(loc)}"
+            for b, loc in items[i:i + per_statement]
+        )
+        spark.sql(f"ALTER TABLE {quote_ident(table.name)} ADD IF NOT EXISTS {specs}")
+
+
+def _repoint_buckets(spark: SparkSession, table: KeyedTable, path: str,
+                     buckets: list[int], existing: set[int]) -> str:
+    """Point the given buckets at their folders in version ``path``; returns the manifest."""
+    entries = {b: f"{path}/{BUCKET}={b}" for b in buckets}
+    for b in buckets:
+        if b in existing:
+            spark.sql(
+                f"ALTER TABLE {quote_ident(table.name)} PARTITION ({quote_ident(BUCKET)} = {b}) "
+                f"SET LOCATION {sql_string(entries[b])}"
+            )
+    _add_partitions(spark, table, {b: entries[b] for b in buckets if b not in existing})
+    spark.catalog.refreshTable(table.name)
+    return _write_manifest(spark, table, entries)
+
+
 def create_keyed(spark: SparkSession, table: KeyedTable, rows: DataFrame,
                  on_repeat: str = "error") -> str:
-    """Create the keyed table from ``rows``; returns its location.
+    """Create the keyed table from ``rows``; returns its location (or manifest, if bucketed).
 
-    Rows are range-partitioned and sorted by key, so files and row groups
-    cover narrow key ranges and key lookups skip most of them.
+    Rows are range-partitioned and sorted by key (within buckets when
+    bucketed), so files and row groups cover narrow key ranges and key
+    lookups skip most of them.
     """
     batch = check_batch(rows, table, on_repeat)
     path = _new_version_path(table)
-    _write_version(
-        batch.repartitionByRange(F.col(table.key)).sortWithinPartitions(table.key), path
-    )
-    cols = ", ".join(f"{quote_ident(c)} STRING" for c in table.columns)
+    if table.buckets:
+        ordered = batch.repartitionByRange(table.bucket_of(), F.col(table.key))
+    else:
+        ordered = batch.repartitionByRange(F.col(table.key))
+    _write_version(table, ordered.sortWithinPartitions(table.key), path)
+    if not table.buckets:
+        _declare(spark, table, path)
+        return path
+    _declare(spark, table, table.home)
+    present = [r[0] for r in batch.select(table.bucket_of().alias("b")).distinct().collect()]
+    return _repoint_buckets(spark, table, path, sorted(present), set())
+
+
+def open_keyed(spark: SparkSession, table: KeyedTable, reference: str) -> KeyedTable:
+    """Register an existing keyed table in this session from a returned location or manifest."""
+    if not table.buckets:
+        _declare(spark, table, reference)
+        return table
+    _declare(spark, table, table.home)
+    # The manifest has one row per bucket: bounded by the bucket count.
+    entries = {r.bucket: r.location for r in spark.read.parquet(reference).collect()}
+    _add_partitions(spark, table, entries)
     spark.sql(
-        f"CREATE TABLE {quote_ident(table.name)} ({cols}) USING parquet "
-        f"LOCATION {sql_string(path)}"
+        f"ALTER TABLE {quote_ident(table.name)} SET TBLPROPERTIES "
+        f"({sql_string(MANIFEST_PROPERTY)} = {sql_string(reference)})"
     )
-    return path
+    spark.catalog.refreshTable(table.name)
+    return table
 
 
 def keyed_scan(spark: SparkSession, table: KeyedTable) -> DataFrame:
@@ -156,21 +275,33 @@ def keyed_scan(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return spark.table(table.name).select(*table.columns)
 
 
+def _current_reference(spark: SparkSession, table: KeyedTable) -> str:
+    if table.buckets:
+        return _manifest(spark, table) or _write_manifest(spark, table, {})
+    return current_location(spark, table)
+
+
 # ---------------------------------------------------------------- merge plans
 
 def _merged_rows(base: DataFrame, changes: DataFrame, table: KeyedTable, broadcast: bool,
                  null_keeps_old: bool, insert_new: bool) -> DataFrame:
+    """Base rows with the batch applied; ``changes`` holds the key and the columns it sets."""
     k = table.key
+    setting = [c for c in changes.columns if c != k]
     new = changes.select(
-        F.col(k), F.lit(True).alias("_hit"),
-        *[F.col(c).alias(f"_new_{c}") for c in table.value_columns],
+        F.col(k), F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in setting],
     )
 
     def pick(c: str) -> Column:
+        if c not in setting:
+            return F.col(c)
         if null_keeps_old:
             return F.coalesce(F.col(f"_new_{c}"), F.col(c))
         return F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c))
 
+    def fresh(c: str) -> Column:
+        return F.col(f"_new_{c}") if c in setting else F.lit(None).cast("string")
+
     if broadcast:
         updated = base.join(F.broadcast(new), k, "left").select(
             k, *[pick(c).alias(c) for c in table.value_columns]
@@ -178,36 +309,52 @@ def _merged_rows(base: DataFrame, changes: DataFrame, table: KeyedTable, broadca
         if not insert_new:
             return updated
         existing = base.select(k).join(F.broadcast(changes.select(k)), k, "left_semi")
-        inserted = changes.join(existing, k, "left_anti").select(*table.columns)
+        inserted = new.join(existing, k, "left_anti").select(
+            k, *[fresh(c).alias(c) for c in table.value_columns]
+        )
         return updated.unionByName(inserted)
 
     how = "full" if insert_new else "left"
     joined = base.withColumn("_old", F.lit(True)).join(new, k, how)
-    cols = []
-    for c in table.value_columns:
-        cols.append(F.when(F.col("_old").isNull(), F.col(f"_new_{c}")).otherwise(pick(c)).alias(c))
-    return joined.select(k, *cols)
+    return joined.select(
+        k,
+        *[F.when(F.col("_old").isNull(), fresh(c)).otherwise(pick(c)).alias(c)
+          for c in table.value_columns],
+    )
 
 
 def merge_batch(spark: SparkSession, table: KeyedTable, changes: DataFrame, *,
                 null_keeps_old: bool = True, insert_new: bool = True,
                 broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> str:
-    """Rewrite the table with a validated change batch; returns the new location.
+    """Apply a validated change batch; returns the new location (or manifest, if bucketed).
 
+    ``changes`` holds the key and the columns to write, one row per key.
     ``null_keeps_old``: a null batch value keeps the stored value (cell-level
     write); otherwise the batch value replaces it, null included.
     ``insert_new``: keys absent from the table are inserted; otherwise they
-    are ignored.
+    are ignored.  Columns not in ``changes`` keep their stored values.
     """
     n = changes.count()
     if n == 0:
-        return current_location(spark, table)
+        return _current_reference(spark, table)
+    broadcast = n <= broadcast_max_rows
     base = keyed_scan(spark, table)
-    merged = _merged_rows(base, changes, table, n <= broadcast_max_rows,
-                          null_keeps_old, insert_new)
+    if not table.buckets:
+        merged = _merged_rows(base, changes, table, broadcast, null_keeps_old, insert_new)
+        path = _new_version_path(table)
+        _write_version(table, merged, path)
+        return _point_at(spark, table, path)
+    # Touched buckets: at most the bucket count.
+    touched = sorted(r[0] for r in changes.select(table.bucket_of().alias("b")).distinct().collect())
+    existing = _bucket_partitions(spark, table)
+    rewrite = [b for b in touched if b in existing or insert_new]
+    if not rewrite:
+        return _current_reference(spark, table)
+    base = spark.table(table.name).where(F.col(BUCKET).isin(rewrite)).select(*table.columns)
+    merged = _merged_rows(base, changes, table, broadcast, null_keeps_old, insert_new)
     path = _new_version_path(table)
-    _write_version(merged, path)
-    return _point_at(spark, table, path)
+    _write_version(table, merged, path)
+    return _repoint_buckets(spark, table, path, rewrite, existing)
 
 
 def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, on_repeat: str = "error",
@@ -216,7 +363,7 @@ def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, on_repeat:
 
     A null batch value keeps the stored value.  Applying the same batch
     again, or an empty batch, changes nothing.  Creates the table when it
-    does not exist yet.
+    does not exist yet.  Returns the location (or manifest) for other sessions.
     """
     if not table_exists(spark, table.name):
         return create_keyed(spark, table, batch, on_repeat)
@@ -232,30 +379,12 @@ def set_values(spark: SparkSession, table: KeyedTable, changes: DataFrame,
     not in the table change nothing and add no row.  Columns not in
     ``changes`` keep their stored values.
     """
-    k = table.key
-    base = keyed_scan(spark, table)
-    setting = [c for c in changes.columns if c != k]
-    full = changes.select(
-        k,
-        *[F.col(c) if c in setting else F.lit(None).cast("string").alias(c)
-          for c in table.value_columns],
-    )
-    n = full.count()
-    if n == 0:
-        return current_location(spark, table)
-    broadcast = n <= broadcast_max_rows
-    new = full.select(k, F.lit(True).alias("_hit"),
-                      *[F.col(c).alias(f"_new_{c}") for c in setting])
-    joined = base.join(F.broadcast(new) if broadcast else new, k, "left")
-    merged = joined.select(
-        k,
-        *[(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)) if c in setting
-           else F.col(c)).alias(c)
-          for c in table.value_columns],
-    )
-    path = _new_version_path(table)
-    _write_version(merged, path)
-    return _point_at(spark, table, path)
+    undeclared = [c for c in changes.columns if c not in table.columns]
+    if undeclared:
+        raise ValueError(f"columns {undeclared} are not declared by keyed table {table.name}")
+    shared_root(changes.sparkSession)
+    return merge_batch(spark, table, changes.checkpoint(eager=True), null_keeps_old=False,
+                       insert_new=False, broadcast_max_rows=broadcast_max_rows)
 
 
 def update_by_key(spark: SparkSession, table: KeyedTable, key_value: str, column: str,
@@ -263,7 +392,8 @@ def update_by_key(spark: SparkSession, table: KeyedTable, key_value: str, column
     """Set ``column`` of the row whose key equals ``key_value`` exactly.
 
     The key is a value, never SQL text.  Every other column and every other
-    row stays; an unknown key changes nothing and adds no row.
+    row stays; an unknown key changes nothing and adds no row.  In the
+    bucketed layout only the key's bucket is rewritten.
     """
     change = spark.createDataFrame([(key_value, value)], f"{table.key} string, {column} string")
     return set_values(spark, table, change)
@@ -275,7 +405,8 @@ def insert_new_rows(spark: SparkSession, table: KeyedTable, rows: DataFrame,
 
     With ``check_absent`` the batch keys are first checked against the
     table (a semi-join of the key column against the batch keys); any key
-    already present is an error and nothing is written.
+    already present is an error and nothing is written.  New files go to
+    each bucket's current folder (or the table folder), nothing is rewritten.
     """
     batch = check_batch(rows, table, "error")
     if check_absent:
@@ -284,10 +415,18 @@ def insert_new_rows(spark: SparkSession, table: KeyedTable, rows: DataFrame,
         ).limit(1).count()
         if clash:
             raise ValueError(f"batch keys already present in {table.name}")
-    location = current_location(spark, table)
-    batch.write.mode("append").parquet(location)
+    if table.buckets:
+        existing = _bucket_partitions(spark, table)
+        batch.withColumn(BUCKET, table.bucket_of()).write.insertInto(table.name)
+        spark.catalog.refreshTable(table.name)
+        added = _bucket_partitions(spark, table) - existing
+        if added:
+            # New buckets live under the table's home folder.
+            return _write_manifest(spark, table, {b: f"{table.home}/{BUCKET}={b}" for b in added})
+        return _current_reference(spark, table)
+    batch.write.insertInto(table.name)
     spark.catalog.refreshTable(table.name)
-    return location
+    return current_location(spark, table)
 
 
 def key_lookup(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -31,13 +31,20 @@ SEARCH_CITY = "Saiquyv"
 REKEY_KEY = "900000000000"
 
 
-def event_table(spark: SparkSession, name: str | None = None, home: str | None = None) -> KeyedTable:
+# Key buckets of the event table: a change rewrites only the buckets its keys
+# fall into.  Size it so a bucket holds a few GB at the table's full size.
+EVENT_BUCKETS = 16
+
+
+def event_table(spark: SparkSession, name: str | None = None, home: str | None = None,
+                buckets: int = EVENT_BUCKETS) -> KeyedTable:
     """A (not yet created) keyed event table with a unique name and a fresh home folder."""
     return KeyedTable(
         name=name or unique_name("dangerous_driving"),
         key=EVENT_KEY,
         columns=tuple(KEYED_EVENT_COLUMNS),
         home=home or new_work_dir(spark, "keyed-events"),
+        buckets=buckets,
     )
 
 

@@ -71,8 +71,9 @@ def test_lookup_binds_key_as_value(spark):
     assert keyed.key_lookup(df, "eventId", "4 or true").count() == 0
 
 
-def test_upsert_rules(spark):
-    table = ke.event_table(spark)
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_upsert_rules(spark, buckets):
+    table = ke.event_table(spark, buckets=buckets)
     keyed.upsert(spark, table, _rows(spark, [
         {"eventId": "1", "driverId": "a", "routeName": "P to Q"},
         {"eventId": "2", "driverId": "b", "truckId": "9"},
@@ -103,16 +104,17 @@ def test_broadcast_and_shuffle_merges_agree(spark, odd_dir):
     from fleetlake.sources.parquet import read_table
     extra = read_table(spark, odd_dir, "extra_driving")
     results = []
-    for limit in (0, 10_000_000):
-        table = ke.event_table(spark)
+    for limit, buckets in ((0, 0), (10_000_000, 0), (0, 8), (10_000_000, 8)):
+        table = ke.event_table(spark, buckets=buckets)
         keyed.create_keyed(spark, table, events)
         keyed.upsert(spark, table, extra, on_repeat="reject", broadcast_max_rows=limit)
         results.append(sorted(tuple(r) for r in keyed.keyed_scan(spark, table).collect()))
-    assert results[0] == results[1]
+    assert results[0] == results[1] == results[2] == results[3]
 
 
-def test_update_unknown_key_changes_nothing(spark):
-    table = ke.event_table(spark)
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_update_unknown_key_changes_nothing(spark, buckets):
+    table = ke.event_table(spark, buckets=buckets)
     keyed.upsert(spark, table, _rows(spark, [{"eventId": "1", "routeName": "A to B"}]))
     keyed.update_by_key(spark, table, "01", "routeName", "C to D")
     assert _state(spark, table) == {"1": {c: ("1" if c == "eventId" else "A to B" if c == "routeName" else None)
@@ -154,7 +156,7 @@ def test_numbering_spans_partitions(spark):
                                    st.one_of(st.none(), st.sampled_from(["a", "b"]))),
                          min_size=0, max_size=4), min_size=1, max_size=3))
 def test_upserts_follow_dictionary_model(spark, batches):
-    table = ke.event_table(spark)
+    table = ke.event_table(spark, buckets=len(batches) % 3 * 2)
     model: dict[str, dict] = {}
     for batch in batches:
         dedup = {}
@@ -173,3 +175,27 @@ def test_upserts_follow_dictionary_model(spark, batches):
     if not keyed.table_exists(spark, table.name):
         return
     assert _state(spark, table) == model
+
+
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_other_session_opens_returned_reference(spark, buckets):
+    table = ke.event_table(spark, buckets=buckets)
+    keyed.upsert(spark, table, _rows(spark, [{"eventId": str(i), "driverId": "a"} for i in range(9)]))
+    ref = keyed.upsert(spark, table, _rows(spark, [{"eventId": "3", "driverId": "b"},
+                                                   {"eventId": "30", "driverId": "c"}]))
+    keyed.insert_new_rows(spark, table, _rows(spark, [{"eventId": "31", "driverId": "d"}]))
+    ref = keyed.update_by_key(spark, table, "31", "routeName", "A to B")
+    from dataclasses import replace
+    other = keyed.open_keyed(spark, replace(table, name=table.name + "_copy"), ref)
+    assert _state(spark, other) == _state(spark, table)
+    assert len(_state(spark, table)) == 11
+
+
+def test_bucketed_update_rewrites_one_bucket(spark):
+    table = ke.event_table(spark, buckets=8)
+    keyed.upsert(spark, table, _rows(spark, [{"eventId": str(i)} for i in range(200)]))
+    before = {r[0]: r[1] for r in spark.read.parquet(keyed._manifest(spark, table)).collect()}
+    after_ref = keyed.update_by_key(spark, table, "17", "routeName", "A to B")
+    after = {r[0]: r[1] for r in spark.read.parquet(after_ref).collect()}
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1 and len(after) == len(before) == 8
