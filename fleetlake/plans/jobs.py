@@ -132,9 +132,9 @@ def event_keyed_load_and_search(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 EVENT_KEYED_LOAD_AND_SEARCH_SQL = f"""
-WITH m AS ({ke._MAX_KEY_SQL.strip()[1:-1]}),
+WITH m AS ({ke.MAX_KEY_SQL.strip()[1:-1]}),
 n AS (
-  SELECT * REPLACE (CAST(CAST((SELECT * FROM m) + row_number() OVER (ORDER BY {ke._NEXT_KEY_ORDER_SQL})
+  SELECT * REPLACE (CAST(CAST((SELECT * FROM m) + row_number() OVER (ORDER BY {ke.NEXT_KEY_ORDER_SQL})
                     AS DECIMAL(38,0)) AS VARCHAR) AS eventId)
   FROM (SELECT DISTINCT * FROM extra_driving)),
 a AS (SELECT * FROM dangerous_driving UNION ALL SELECT * FROM n),

@@ -8,7 +8,7 @@ events and search them by route text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.text import route_endpoints
@@ -55,24 +55,26 @@ def load_event_table(spark: SparkSession, events: DataFrame, table: KeyedTable |
     return table
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed event export of a data folder (one row per eventId)."""
     return read_table(spark, data_dir, "dangerous_driving")
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> KeyedTable:
-    return load_event_table(spark, _events(spark, data_dir))
+def load_events(spark: SparkSession, data_dir: str) -> KeyedTable:
+    """A new keyed event table loaded from the export of a data folder."""
+    return load_event_table(spark, read_events(spark, data_dir))
 
 
 # ---------------------------------------------------------------- plain operators
 
 def column_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events as the key plus driver, event, route and truck column groups."""
-    return keyed.to_families(_events(spark, data_dir), EVENT_KEY, EVENT_FAMILIES)
+    return keyed.to_families(read_events(spark, data_dir), EVENT_KEY, EVENT_FAMILIES)
 
 
 def keyed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed table and return the current row of every key, flat."""
-    return keyed.keyed_scan(spark, _loaded(spark, data_dir))
+    return keyed.keyed_scan(spark, load_events(spark, data_dir))
 
 
 KEYED_TABLE_SQL = "SELECT * FROM dangerous_driving"
@@ -80,7 +82,7 @@ KEYED_TABLE_SQL = "SELECT * FROM dangerous_driving"
 
 def preview_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 events with the smallest eventId in text order, values untruncated."""
-    return preview(_events(spark, data_dir), EVENT_KEY, 20)
+    return preview(read_events(spark, data_dir), EVENT_KEY, 20)
 
 
 PREVIEW_SQL = "SELECT * FROM dangerous_driving ORDER BY eventId LIMIT 20"
@@ -88,7 +90,7 @@ PREVIEW_SQL = "SELECT * FROM dangerous_driving ORDER BY eventId LIMIT 20"
 
 def drop_route_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events without the routeName column."""
-    return drop_column(_events(spark, data_dir), "routeName")
+    return drop_column(read_events(spark, data_dir), "routeName")
 
 
 DROP_COLUMN_SQL = "SELECT * EXCLUDE (routeName) FROM dangerous_driving"
@@ -96,7 +98,7 @@ DROP_COLUMN_SQL = "SELECT * EXCLUDE (routeName) FROM dangerous_driving"
 
 def constant_route_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with routeName set to 'X to Y' everywhere."""
-    return set_constant(_events(spark, data_dir), "routeName", "X to Y")
+    return set_constant(read_events(spark, data_dir), "routeName", "X to Y")
 
 
 SET_CONSTANT_SQL = "SELECT * REPLACE ('X to Y' AS routeName) FROM dangerous_driving"
@@ -104,7 +106,7 @@ SET_CONSTANT_SQL = "SELECT * REPLACE ('X to Y' AS routeName) FROM dangerous_driv
 
 def numeric_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events selected by the SQL predicate text 'eventId = 4' (numeric comparison)."""
-    return filter_expr(_events(spark, data_dir), "eventId = 4")
+    return filter_expr(read_events(spark, data_dir), "eventId = 4")
 
 
 FILTER_EXPR_SQL = "SELECT * FROM dangerous_driving WHERE TRY_CAST(eventId AS BIGINT) = 4"
@@ -112,7 +114,7 @@ FILTER_EXPR_SQL = "SELECT * FROM dangerous_driving WHERE TRY_CAST(eventId AS BIG
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table's row for key '4' as an exact string, or nothing."""
-    table = _loaded(spark, data_dir)
+    table = load_events(spark, data_dir)
     return keyed.key_lookup(keyed.keyed_scan(spark, table), EVENT_KEY, LOOKUP_KEY)
 
 
@@ -126,7 +128,7 @@ def search_routes(events: DataFrame, text: str) -> DataFrame:
 
 def route_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed events whose route name contains the search city."""
-    table = _loaded(spark, data_dir)
+    table = load_events(spark, data_dir)
     return search_routes(keyed.keyed_scan(spark, table), SEARCH_CITY)
 
 
@@ -148,7 +150,7 @@ def endpoint_events(events: DataFrame, city: str) -> DataFrame:
 
 def route_endpoint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose route starts or ends at the search city."""
-    return endpoint_events(_events(spark, data_dir), SEARCH_CITY)
+    return endpoint_events(read_events(spark, data_dir), SEARCH_CITY)
 
 
 ROUTE_ENDPOINT_REPORT_SQL = f"""
@@ -165,7 +167,7 @@ WHERE routeName IS NOT NULL AND list_contains(
 
 def keyed_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the table from every event but key '4', then write key '4' into it."""
-    events = _events(spark, data_dir)
+    events = read_events(spark, data_dir)
     table = event_table(spark)
     keyed.upsert(spark, table, events.where(F.col(EVENT_KEY) != F.lit(LOOKUP_KEY)))
     keyed.upsert(spark, table, events.where(F.col(EVENT_KEY) == F.lit(LOOKUP_KEY)))
@@ -187,7 +189,7 @@ def upsert_extra_events(spark: SparkSession, events: DataFrame, extra: DataFrame
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after upserting the extra events batch."""
     table, _ = upsert_extra_events(
-        spark, _events(spark, data_dir), read_table(spark, data_dir, "extra_driving")
+        spark, read_events(spark, data_dir), read_table(spark, data_dir, "extra_driving")
     )
     return keyed.keyed_scan(spark, table)
 
@@ -211,7 +213,7 @@ FROM dangerous_driving b FULL OUTER JOIN ok ON b.eventId = ok.eventId
 
 def keyed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys inserted or updated by the extra-events upsert, with the changed columns."""
-    before = _events(spark, data_dir)
+    before = read_events(spark, data_dir)
     table, _ = upsert_extra_events(spark, before, read_table(spark, data_dir, "extra_driving"))
     return snapshot_diff(before, keyed.keyed_scan(spark, table), EVENT_KEY)
 
@@ -244,7 +246,7 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
 def rekey_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the first extra event under the new key REKEY_KEY."""
-    table = _loaded(spark, data_dir)
+    table = load_events(spark, data_dir)
     extra = read_table(spark, data_dir, "extra_driving")
     first = first_in_key_order(extra).limit(1)
     insert_under_key(spark, table, first, REKEY_KEY)
@@ -285,7 +287,7 @@ SELECT * REPLACE ('{REKEY_KEY}' AS eventId) FROM (
 
 def update_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after setting the route name of key '4'."""
-    table = _loaded(spark, data_dir)
+    table = load_events(spark, data_dir)
     keyed.update_by_key(spark, table, LOOKUP_KEY, "routeName", UPDATE_ROUTE)
     return keyed.keyed_scan(spark, table)
 
@@ -326,18 +328,18 @@ def with_next_keys(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def assign_next_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extra event (repeats included) under a fresh consecutive key."""
-    return with_next_keys(_events(spark, data_dir), read_table(spark, data_dir, "extra_driving"))
+    return with_next_keys(read_events(spark, data_dir), read_table(spark, data_dir, "extra_driving"))
 
 
-_NEXT_KEY_ORDER_SQL = """eventTime NULLS FIRST, eventId NULLS FIRST, driverId NULLS FIRST,
+NEXT_KEY_ORDER_SQL = """eventTime NULLS FIRST, eventId NULLS FIRST, driverId NULLS FIRST,
   driverName NULLS FIRST, eventType NULLS FIRST, latitudeColumn NULLS FIRST,
   longitudeColumn NULLS FIRST, routeId NULLS FIRST, routeName NULLS FIRST, truckId NULLS FIRST"""
 
-_MAX_KEY_SQL = """(SELECT coalesce(max(CASE WHEN regexp_full_match(eventId, '[0-9]+')
+MAX_KEY_SQL = """(SELECT coalesce(max(CASE WHEN regexp_full_match(eventId, '[0-9]+')
                   THEN TRY_CAST(eventId AS DECIMAL(38,0)) END), 0) FROM dangerous_driving)"""
 
 ASSIGN_NEXT_KEYS_SQL = f"""
-SELECT * REPLACE (CAST(CAST({_MAX_KEY_SQL} + row_number() OVER (ORDER BY {_NEXT_KEY_ORDER_SQL})
+SELECT * REPLACE (CAST(CAST({MAX_KEY_SQL} + row_number() OVER (ORDER BY {NEXT_KEY_ORDER_SQL})
                   AS DECIMAL(38,0)) AS VARCHAR) AS eventId)
 FROM extra_driving
 """
@@ -353,7 +355,7 @@ def add_extra_events(spark: SparkSession, table: KeyedTable, extra: DataFrame) -
 
 def extra_events_with_next_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after adding the distinct extra events under fresh keys."""
-    table = _loaded(spark, data_dir)
+    table = load_events(spark, data_dir)
     add_extra_events(spark, table, read_table(spark, data_dir, "extra_driving"))
     return keyed.keyed_scan(spark, table)
 
@@ -361,7 +363,7 @@ def extra_events_with_next_keys(spark: SparkSession, data_dir: str) -> DataFrame
 EXTRA_EVENTS_WITH_NEXT_KEYS_SQL = f"""
 SELECT * FROM dangerous_driving
 UNION ALL
-SELECT * REPLACE (CAST(CAST({_MAX_KEY_SQL} + row_number() OVER (ORDER BY {_NEXT_KEY_ORDER_SQL})
+SELECT * REPLACE (CAST(CAST({MAX_KEY_SQL} + row_number() OVER (ORDER BY {NEXT_KEY_ORDER_SQL})
                   AS DECIMAL(38,0)) AS VARCHAR) AS eventId)
 FROM (SELECT DISTINCT * FROM extra_driving)
 """
@@ -397,7 +399,7 @@ def apply_route_updates(spark: SparkSession, table: KeyedTable, updates: DataFra
 
 def batch_route_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after applying the route-change batch."""
-    table = _loaded(spark, data_dir)
+    table = load_events(spark, data_dir)
     apply_route_updates(spark, table, read_table(spark, data_dir, "route_updates"))
     return keyed.keyed_scan(spark, table)
 
@@ -426,7 +428,7 @@ def route_change_audit(events: DataFrame, updates: DataFrame) -> DataFrame:
 
 def reroute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old route, new route and winning request time per changed event."""
-    return route_change_audit(_events(spark, data_dir), read_table(spark, data_dir, "route_updates"))
+    return route_change_audit(read_events(spark, data_dir), read_table(spark, data_dir, "route_updates"))
 
 
 REROUTE_AUDIT_SQL = f"""

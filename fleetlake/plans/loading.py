@@ -17,7 +17,7 @@ from fleetlake.sources import catalog
 from fleetlake.sources.csv import normalize_headers, read_source_csv
 from fleetlake.sources.parquet import read_table, table_path
 from fleetlake.sources.sinks import append_to_table, replace_load, replace_partitions
-from fleetlake.schemas import DRIVER_COLUMNS, TIMESHEET_COLUMNS
+from fleetlake.schemas import TIMESHEET_COLUMNS, TRUCK_EVENT_COLUMNS
 from fleetlake.workspace import new_work_dir, unique_name
 
 DRIVERS_SQL = "SELECT * FROM drivers"
@@ -195,7 +195,6 @@ def load_events_by_date(spark: SparkSession, table: str, events: DataFrame) -> N
 
 def truck_event_load_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed partitioned by eventDate, then reload its earliest date."""
-    from fleetlake.schemas import TRUCK_EVENT_COLUMNS
     table = unique_name("truck_events_by_date")
     catalog.create_truck_event_table(spark, table, new_work_dir(spark, "truck-events-by-date"),
                                      partition_by=["eventDate"])

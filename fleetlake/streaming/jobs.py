@@ -185,7 +185,7 @@ def stream_upserts(spark: SparkSession, table: KeyedTable, source_dir: str, chec
 
 def streaming_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed event table after streaming the extra events into it as upserts."""
-    table = ke.load_event_table(spark, ke._events(spark, data_dir))
+    table = ke.load_event_table(spark, ke.read_events(spark, data_dir))
     work = new_work_dir(spark, "keyed-upsert-stream")
     stream_upserts(spark, table, data_dir, f"{work}/checkpoint", file_glob="extra_driving.parquet")
     return keyed.keyed_scan(spark, table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.plans import jobs
 from tests.oracle import assert_same
@@ -36,8 +37,7 @@ def test_second_warehouse_run_doubles_rows(spark, small_dir):
 def test_event_job_is_skipped_when_warehouse_fails(spark, small_dir):
     from fleetlake.sources.parquet import read_table
     wh = jobs.new_warehouse(spark)
-    drivers = read_table(spark, small_dir, "drivers").withColumn("unexpected", __import__(
-        "pyspark.sql.functions", fromlist=["lit"]).lit("x"))
+    drivers = read_table(spark, small_dir, "drivers").withColumn("unexpected", F.lit("x"))
     before = {t.name for t in spark.catalog.listTables()}
     with pytest.raises(ValueError, match="not declared"):
         jobs.fleet_job(spark, wh, drivers, read_table(spark, small_dir, "timesheets"),

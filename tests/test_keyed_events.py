@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -53,7 +54,7 @@ def test_column_families_round_trip(spark, odd_dir):
     grouped = ke.column_families(spark, odd_dir)
     assert grouped.columns == ["eventId", "driver", "event", "route", "truck"]
     flat = keyed.from_families(grouped, "eventId", EVENT_FAMILIES)
-    original = ke._events(spark, odd_dir)
+    original = ke.read_events(spark, odd_dir)
     assert flat.columns == original.columns
     assert flat.exceptAll(original).count() == 0 and original.exceptAll(flat).count() == 0
     assert grouped.where("driver IS NULL OR truck IS NULL").count() == 0
@@ -92,7 +93,7 @@ def test_upsert_rules(spark, buckets):
     for bad in (
         _rows(spark, [{"eventId": None, "driverId": "x"}]),
         _rows(spark, [{"eventId": "5", "driverId": "x"}, {"eventId": "5", "driverId": "y"}]),
-        _rows(spark, [{"eventId": "6"}]).withColumn("color", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("red")),
+        _rows(spark, [{"eventId": "6"}]).withColumn("color", F.lit("red")),
     ):
         with pytest.raises(ValueError):
             keyed.upsert(spark, table, bad)
@@ -100,7 +101,7 @@ def test_upsert_rules(spark, buckets):
 
 
 def test_broadcast_and_shuffle_merges_agree(spark, odd_dir):
-    events = ke._events(spark, odd_dir)
+    events = ke.read_events(spark, odd_dir)
     from fleetlake.sources.parquet import read_table
     extra = read_table(spark, odd_dir, "extra_driving")
     results = []

@@ -73,7 +73,7 @@ def test_stream_upserts_follow_table_order(spark, odd_dir, scratch_dir):
     expected = _sequential_upserts(base, extra)
     feed = os.path.join(scratch_dir, "extra")
     _split_feed(extra_file, feed, 3)
-    table = ke.load_event_table(spark, ke._events(spark, odd_dir))
+    table = ke.load_event_table(spark, ke.read_events(spark, odd_dir))
     sj.stream_upserts(spark, table, feed, os.path.join(scratch_dir, "ckpt"),
                       max_files_per_trigger=2)
     got = {r.eventId: r.asDict() for r in keyed.keyed_scan(spark, table).collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.plans import telematics as tm
 from fleetlake.schemas import TRUCK_EVENT_COLUMNS
@@ -106,8 +107,7 @@ def test_late_arrivals_span_blocks(spark):
             "2026-01-01 10:00:00.000", "2026-01-01 12:00:00.000", "2026-01-01 12:30:00.000",
             "2026-01-01 10:30:00.000", "bad", "2026-01-01 11:29:59.999", "2026-01-01 11:30:00.000",
         ])
-    ]).withColumn("_file", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("f"))
-    from pyspark.sql import functions as F
+    ]).withColumn("_file", F.lit("f"))
     feed = feed.withColumn("_row", F.col("CorrelationId").cast("long"))
     rows = feed.select("_file", "_row", "CorrelationId", "driverId", "eventTime")
     from fleetlake.operators.sequence import running_max_before
