@@ -108,10 +108,11 @@ def check_batch(batch: DataFrame, table: KeyedTable, on_repeat: str = "error") -
         raise ValueError(f"columns {undeclared} are not declared by keyed table {table.name}")
     if table.key not in batch.columns:
         raise ValueError(f"batch has no key column {table.key!r}")
+    shared_root(batch.sparkSession)
     aligned = batch.select(
         *[F.col(c) if c in batch.columns else F.lit(None).cast("string").alias(c)
           for c in table.columns]
-    ).distinct()
+    ).distinct().checkpoint(eager=True)
     k = table.key
     stats = aligned.agg(
         F.count(F.when(F.col(k).isNull(), 1)).alias("null_keys"),
@@ -123,9 +124,8 @@ def check_batch(batch: DataFrame, table: KeyedTable, on_repeat: str = "error") -
         if on_repeat == "error":
             raise ValueError(f"batch for {table.name} repeats keys with different values")
         single = aligned.groupBy(k).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1").select(k)
-        aligned = aligned.join(single, k, "left_semi")
-    shared_root(batch.sparkSession)
-    return aligned.checkpoint(eager=True)
+        aligned = aligned.join(single, k, "left_semi").checkpoint(eager=True)
+    return aligned
 
 
 # ---------------------------------------------------------------- storage
