@@ -97,7 +97,13 @@ def number_in_order(df: DataFrame, order: list[Column], start: Column | int = 0,
     """
     mid = "_mid"
     shared_root(df.sparkSession)
-    sorted_rows = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id())
+    # The input position breaks ties last: rows equal in every order column
+    # (interchangeable by definition) then spread over several ranges
+    # instead of all landing in one task.
+    tiebreak = df.withColumn("_tie", F.monotonically_increasing_id())
+    sorted_rows = tiebreak.orderBy(*order, F.col("_tie")).drop("_tie").withColumn(
+        mid, F.monotonically_increasing_id()
+    )
     sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col(mid), 33)
     pos = F.col(mid) - F.shiftleft(part, 33)

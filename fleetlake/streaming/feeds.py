@@ -96,11 +96,19 @@ def snapshot_sink(stream: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
-def read_snapshot(spark: SparkSession, sink: str, schema: StructType | None = None) -> DataFrame:
-    """The newest complete result written by ``snapshot_sink``."""
-    all_batches = spark.read.parquet(sink)
-    newest = all_batches.agg(F.max("batch")).first()[0]
-    return all_batches.where(F.col("batch") == F.lit(newest)).drop("batch")
+def read_snapshot(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest complete result written by ``snapshot_sink``.
+
+    The newest batch folder is found from the file listing alone (no data
+    is read to find it), then only that folder is read.
+    """
+    batches = {
+        int(part.split("=", 1)[1])
+        for path in spark.read.parquet(sink).inputFiles()
+        for part in path.split("/")
+        if part.startswith("batch=")
+    }
+    return spark.read.parquet(f"{sink}/batch={max(batches)}")
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None],

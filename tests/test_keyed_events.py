@@ -144,6 +144,24 @@ def test_next_keys_use_numeric_maximum(spark):
     assert sorted(r.eventId for r in ke.with_next_keys(empty, incoming).collect()) == ["1", "2", "3"]
 
 
+def test_numbering_splits_a_hot_group_of_equal_rows(spark):
+    from fleetlake.operators.sequence import number_in_order
+    df = spark.range(0, 6000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(-1)).alias("v"))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        out = number_in_order(df, [F.col("v")], start=0)
+        rows = out.collect()
+    finally:
+        spark.conf.unset(key)
+    assert sorted(r.seq for r in rows) == list(range(1, 6001))
+    hot = sorted(r.seq for r in rows if r.v == -1)
+    assert hot == list(range(1, 4001))
+    parts = out.where("v = -1").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1
+
+
 def test_numbering_spans_partitions(spark):
     from pyspark.sql import functions as F
     from fleetlake.operators.sequence import number_in_order
