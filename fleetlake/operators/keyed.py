@@ -253,18 +253,18 @@ def create_keyed(spark: SparkSession, table: KeyedTable, rows: DataFrame,
     return _repoint_buckets(spark, table, path, sorted(present), set())
 
 
-def open_keyed(spark: SparkSession, table: KeyedTable, reference: str) -> KeyedTable:
+def open_keyed(spark: SparkSession, table: KeyedTable, handle: str) -> KeyedTable:
     """Register an existing keyed table in this session from a returned location or manifest."""
     if not table.buckets:
-        _declare(spark, table, reference)
+        _declare(spark, table, handle)
         return table
     _declare(spark, table, table.home)
     # The manifest has one row per bucket: bounded by the bucket count.
-    entries = {r.bucket: r.location for r in spark.read.parquet(reference).collect()}
+    entries = {r.bucket: r.location for r in spark.read.parquet(handle).collect()}
     _add_partitions(spark, table, entries)
     spark.sql(
         f"ALTER TABLE {quote_ident(table.name)} SET TBLPROPERTIES "
-        f"({sql_string(MANIFEST_PROPERTY)} = {sql_string(reference)})"
+        f"({sql_string(MANIFEST_PROPERTY)} = {sql_string(handle)})"
     )
     spark.catalog.refreshTable(table.name)
     return table
@@ -275,7 +275,7 @@ def keyed_scan(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return spark.table(table.name).select(*table.columns)
 
 
-def _current_reference(spark: SparkSession, table: KeyedTable) -> str:
+def _current_handle(spark: SparkSession, table: KeyedTable) -> str:
     if table.buckets:
         return _manifest(spark, table) or _write_manifest(spark, table, {})
     return current_location(spark, table)
@@ -336,7 +336,7 @@ def merge_batch(spark: SparkSession, table: KeyedTable, changes: DataFrame, *,
     """
     n = changes.count()
     if n == 0:
-        return _current_reference(spark, table)
+        return _current_handle(spark, table)
     broadcast = n <= broadcast_max_rows
     base = keyed_scan(spark, table)
     if not table.buckets:
@@ -349,7 +349,7 @@ def merge_batch(spark: SparkSession, table: KeyedTable, changes: DataFrame, *,
     existing = _bucket_partitions(spark, table)
     rewrite = [b for b in touched if b in existing or insert_new]
     if not rewrite:
-        return _current_reference(spark, table)
+        return _current_handle(spark, table)
     base = spark.table(table.name).where(F.col(BUCKET).isin(rewrite)).select(*table.columns)
     merged = _merged_rows(base, changes, table, broadcast, null_keeps_old, insert_new)
     path = _new_version_path(table)
@@ -423,7 +423,7 @@ def insert_new_rows(spark: SparkSession, table: KeyedTable, rows: DataFrame,
         if added:
             # New buckets live under the table's home folder.
             return _write_manifest(spark, table, {b: f"{table.home}/{BUCKET}={b}" for b in added})
-        return _current_reference(spark, table)
+        return _current_handle(spark, table)
     batch.write.insertInto(table.name)
     spark.catalog.refreshTable(table.name)
     return current_location(spark, table)

@@ -197,7 +197,7 @@ def test_upserts_follow_dictionary_model(spark, batches):
 
 
 @pytest.mark.parametrize("buckets", [0, 4])
-def test_other_session_opens_returned_reference(spark, buckets):
+def test_other_session_opens_returned_handle(spark, buckets):
     table = ke.event_table(spark, buckets=buckets)
     keyed.upsert(spark, table, _rows(spark, [{"eventId": str(i), "driverId": "a"} for i in range(9)]))
     ref = keyed.upsert(spark, table, _rows(spark, [{"eventId": "3", "driverId": "b"},
