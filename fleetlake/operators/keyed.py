@@ -234,14 +234,15 @@ def create_keyed(spark: SparkSession, table: KeyedTable, rows: DataFrame,
                  on_repeat: str = "error") -> str:
     """Create the keyed table from ``rows``; returns its location (or manifest, if bucketed).
 
-    Rows are range-partitioned and sorted by key (within buckets when
-    bucketed), so files and row groups cover narrow key ranges and key
+    Unbucketed rows are range-partitioned by key; bucketed rows are
+    hash-partitioned by bucket, so each bucket is written by one task.
+    Files are sorted by key, so row groups cover narrow key ranges and key
     lookups skip most of them.
     """
     batch = check_batch(rows, table, on_repeat)
     path = _new_version_path(table)
     if table.buckets:
-        ordered = batch.repartitionByRange(table.bucket_of(), F.col(table.key))
+        ordered = batch.repartition(table.bucket_of())
     else:
         ordered = batch.repartitionByRange(F.col(table.key))
     _write_version(table, ordered.sortWithinPartitions(table.key), path)
