@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark import StorageLevel
@@ -54,21 +54,26 @@ def labelled(events: DataFrame) -> DataFrame:
     )
 
 
-def abnormal_classifier(reg_param: float = 0.05, max_iter: int = 50) -> Pipeline:
-    """Pipeline: index and one-hot categories, impute numbers, logistic regression."""
-    indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in _CATEGORIES]
-    onehot = OneHotEncoder(inputCols=[f"{c}_idx" for c in _CATEGORIES],
-                           outputCols=[f"{c}_vec" for c in _CATEGORIES], handleInvalid="keep")
+def abnormal_classifier(reg_param: float = 0.05, max_iter: int = 50,
+                        hashed_features: int = 1 << 14) -> Pipeline:
+    """Pipeline: hash categories, impute numbers, logistic regression.
+
+    Driver, route and truck ids are hashed into a fixed-width sparse vector
+    (the hashing trick) rather than indexed: an index would collect every
+    distinct id to the Spark driver, which does not scale with the roster.
+    Widen ``hashed_features`` when the number of ids grows far beyond it.
+    """
+    hasher = FeatureHasher(inputCols=[f"{c}_cat" for c in _CATEGORIES],
+                           categoricalCols=[f"{c}_cat" for c in _CATEGORIES],
+                           outputCol="ids_vec", numFeatures=hashed_features)
     imputer = Imputer(inputCols=_NUMBERS, outputCols=[f"{c}_num" for c in _NUMBERS],
                       strategy="median")
-    assemble = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in _CATEGORIES] + [f"{c}_num" for c in _NUMBERS],
-        outputCol="raw_features", handleInvalid="keep")
-    scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False)
+    assemble = VectorAssembler(inputCols=["ids_vec"] + [f"{c}_num" for c in _NUMBERS],
+                               outputCol="features", handleInvalid="keep")
+    # The regression standardizes features internally (standardization=True).
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             elasticNetParam=0.0, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, onehot, imputer, assemble, scale, lr])
+    return Pipeline(stages=[hasher, imputer, assemble, lr])
 
 
 REG_GRID = (0.01, 0.1, 1.0, 10.0)
