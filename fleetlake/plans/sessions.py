@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.time import hour_number, seconds_between
+from fleetlake.functions.time import hour_number
 from fleetlake.operators.sequence import sessions
 from fleetlake.plans.telematics import timed_events
 from fleetlake.plans.timesheets import weekly_hours_per_driver
@@ -47,7 +47,8 @@ def driving_time_per_week(feed: DataFrame, timesheets: DataFrame) -> DataFrame:
         "driverId", F.weekofyear(F.to_date("session_start")).cast("int").alias("week")
     ).agg(
         F.count(F.lit(1)).alias("sessions"),
-        (F.sum(seconds_between("session_start", "session_end")) / 3600.0).alias("driving_hours"),
+        (F.sum(F.timestamp_diff("MICROSECOND", "session_start", "session_end")) / 1e6 / 3600.0)
+        .alias("driving_hours"),
     )
     logged = weekly_hours_per_driver(timesheets).select(
         "driverId", "week", F.col("hours").alias("logged_hours"), F.col("miles").alias("logged_miles")

@@ -218,3 +218,34 @@ def test_bucketed_update_rewrites_one_bucket(spark):
     after = {r[0]: r[1] for r in spark.read.parquet(after_ref).collect()}
     changed = [b for b in after if after[b] != before.get(b)]
     assert len(changed) == 1 and len(after) == len(before) == 8
+
+
+def test_route_search_is_literal_and_case_sensitive(spark):
+    df = _rows(spark, [
+        {"eventId": "1", "routeName": "Saiquyv to Gaigy"},
+        {"eventId": "2", "routeName": "saiquyv to Gaigy"},
+        {"eventId": "3", "routeName": "Gaigy to Saiquyv Junction"},
+        {"eventId": "4", "routeName": None},
+        {"eventId": "5", "routeName": "100% to A_B"},
+    ])
+
+    def ids(text):
+        return sorted(r.eventId for r in ke.search_routes(df, text).collect())
+
+    assert ids("Saiquyv") == ["1", "3"]
+    assert ids("%") == ["5"] and ids("_") == ["5"] and ids("A%B") == []
+    assert ids("") == ["1", "2", "3", "5"]
+
+
+def test_endpoints_match_whole_trimmed_cities(spark):
+    df = _rows(spark, [
+        {"eventId": "1", "routeName": "Saiquyv to Gaigy"},
+        {"eventId": "2", "routeName": "Gaigy to Saiquyv Junction"},
+        {"eventId": "3", "routeName": "Gaigy  to  Saiquyv "},
+        {"eventId": "4", "routeName": "Saiquyv"},
+        {"eventId": "5", "routeName": "Saiquyv to Saiquyv"},
+        {"eventId": "6", "routeName": None},
+        {"eventId": "7", "routeName": "saiquyv to X"},
+    ])
+    got = sorted(r.eventId for r in ke.endpoint_events(df, "Saiquyv").collect())
+    assert got == ["1", "3", "4", "5"]
