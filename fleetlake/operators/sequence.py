@@ -17,21 +17,29 @@ from fleetlake.functions.time import seconds_between
 from fleetlake.workspace import shared_root
 
 
+def _with_bucket(df: DataFrame, bucket: Column | str) -> tuple[DataFrame, str, list[str]]:
+    """The frame with its bucket column, the column's name and what to drop afterwards."""
+    if isinstance(bucket, str):
+        return df, bucket, []
+    return df.withColumn("_bucket", bucket), "_bucket", ["_bucket"]
+
+
 def previous_in_order(
-    df: DataFrame, keys: list[str], ts: str, bucket: Column, out: str = "prev_ts"
+    df: DataFrame, keys: list[str], ts: str, bucket: Column | str, out: str = "prev_ts"
 ) -> DataFrame:
     """Add ``out``: the latest ``ts`` of an earlier row with the same ``keys``.
 
     Rows are ordered by ``ts``; equal times are adjacent in an arbitrary
     order, so their gap is zero.  ``bucket`` must be a monotone function of
-    ``ts`` (for example the hour of the timestamp).  The rows are shuffled
-    once, by ``(keys, bucket)``; the per-bucket summary is aggregated from
-    the already partitioned rows, and only that summary is shuffled by key.
+    ``ts`` (for example the hour of the timestamp), or the name of a column
+    holding one, which is kept.  The rows are shuffled once, by
+    ``(keys, bucket)``; the per-bucket summary is aggregated from the
+    already partitioned rows, and only that summary is shuffled by key.
     """
-    b = "_bucket"
+    framed, b, extra = _with_bucket(df, bucket)
     group = Window.partitionBy(*keys, b)
     rows = (
-        df.withColumn(b, bucket)
+        framed
         .withColumn("_prev_in_bucket", F.lag(ts).over(group.orderBy(F.col(ts))))
         .withColumn("_bucket_last", F.max(ts).over(group))
     )
@@ -43,7 +51,7 @@ def previous_in_order(
     return (
         rows.join(carried, [*keys, b], "left")
         .withColumn(out, F.coalesce("_prev_in_bucket", "_prev_bucket_last"))
-        .drop("_prev_in_bucket", "_prev_bucket_last", "_bucket_last", b)
+        .drop("_prev_in_bucket", "_prev_bucket_last", "_bucket_last", *extra)
     )
 
 
@@ -126,7 +134,7 @@ def number_in_order(df: DataFrame, order: list[Column], start: Column | int = 0,
 
 
 def running_max_per_key(
-    df: DataFrame, keys: list[str], ts: str, value: str, bucket: Column, out: str
+    df: DataFrame, keys: list[str], ts: str, value: str, bucket: Column | str, out: str
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` over rows with the same ``keys`` and ``ts`` <= this row's.
 
@@ -134,10 +142,10 @@ def running_max_per_key(
     windows plus a per-bucket summary carried forward, like
     ``previous_in_order``; ``bucket`` must be a monotone function of ``ts``.
     """
-    b = "_bucket"
+    framed, b, extra = _with_bucket(df, bucket)
     group = Window.partitionBy(*keys, b)
     rows = (
-        df.withColumn(b, bucket)
+        framed
         .withColumn("_in_bucket", F.max(value).over(
             group.orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, Window.currentRow)))
         .withColumn("_bucket_max", F.max(value).over(group))
@@ -151,7 +159,7 @@ def running_max_per_key(
     return (
         rows.join(carried, [*keys, b], "left")
         .withColumn(out, F.greatest("_in_bucket", "_before"))
-        .drop("_in_bucket", "_bucket_max", "_before", b)
+        .drop("_in_bucket", "_bucket_max", "_before", *extra)
     )
 
 
@@ -166,9 +174,12 @@ def sessions(
     scans, so a key holding a large share of rows is still spread over
     many tasks.
     """
-    with_prev = previous_in_order(df, keys, ts, bucket, out="_prev")
+    # One bucket column for both scans, so the second reuses the first's
+    # partitioning by (keys, bucket) instead of shuffling again.
+    with_prev = previous_in_order(df.withColumn("_sb", bucket), keys, ts, "_sb", out="_prev")
     starts = with_prev.withColumn(
         "_start",
         F.when(F.col("_prev").isNull() | (seconds_between("_prev", ts) > gap_seconds), F.col(ts)),
     ).drop("_prev")
-    return running_max_per_key(starts, keys, ts, "_start", bucket, "session_start").drop("_start")
+    return running_max_per_key(starts, keys, ts, "_start", "_sb", "session_start").drop(
+        "_start", "_sb")
