@@ -176,10 +176,10 @@ def sessions(
     """
     # One bucket column for both scans, so the second reuses the first's
     # partitioning by (keys, bucket) instead of shuffling again.
-    with_prev = previous_in_order(df.withColumn("_sb", bucket), keys, ts, "_sb", out="_prev")
+    with_prev = previous_in_order(df.withColumn("_bucket", bucket), keys, ts, "_bucket", out="_prev")
     starts = with_prev.withColumn(
         "_start",
         F.when(F.col("_prev").isNull() | (seconds_between("_prev", ts) > gap_seconds), F.col(ts)),
     ).drop("_prev")
-    return running_max_per_key(starts, keys, ts, "_start", "_sb", "session_start").drop(
-        "_start", "_sb")
+    return running_max_per_key(starts, keys, ts, "_start", "_bucket", "session_start").drop(
+        "_start", "_bucket")
