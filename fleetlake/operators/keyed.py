@@ -430,6 +430,19 @@ def insert_new_rows(spark: SparkSession, table: KeyedTable, rows: DataFrame,
     return current_location(spark, table)
 
 
+def lookup(spark: SparkSession, table: KeyedTable, value: str) -> DataFrame:
+    """The table's row whose key equals ``value`` exactly, or no row.
+
+    In the bucketed layout the key's bucket is computed from the value and
+    becomes a partition filter, so only that bucket's files are listed and
+    read; within them the key equality is pushed to the Parquet scan.
+    """
+    rows = spark.table(table.name)
+    if table.buckets:
+        rows = rows.where(F.col(BUCKET) == table.bucket_of(F.lit(value)))
+    return key_lookup(rows, table.key, value).select(*table.columns)
+
+
 def key_lookup(df: DataFrame, key: str, value: str) -> DataFrame:
     """The row whose ``key`` equals ``value`` as an exact string, or no row.
 

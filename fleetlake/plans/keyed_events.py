@@ -114,8 +114,7 @@ FILTER_EXPR_SQL = "SELECT * FROM dangerous_driving WHERE TRY_CAST(eventId AS BIG
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table's row for key '4' as an exact string, or nothing."""
-    table = load_events(spark, data_dir)
-    return keyed.key_lookup(keyed.keyed_scan(spark, table), EVENT_KEY, LOOKUP_KEY)
+    return keyed.lookup(spark, load_events(spark, data_dir), LOOKUP_KEY)
 
 
 KEY_LOOKUP_SQL = f"SELECT * FROM dangerous_driving WHERE eventId = '{LOOKUP_KEY}'"

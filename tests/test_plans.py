@@ -24,6 +24,7 @@ def test_join_report_reads_only_needed_columns(spark, small_dir):
 def test_lookup_and_contains_are_pushed_to_the_scan(spark, small_dir):
     lookup = _plan(ke.key_lookup(spark, small_dir))
     assert "PushedFilters: [IsNotNull(eventId), EqualTo(eventId,4)]" in lookup
+    assert re.search(r"PartitionFilters: \[isnotnull\(_bucket#\d+\), \(_bucket#\d+ = \d+\)\]", lookup)
     contains = _plan(loading.locations_containing(spark, small_dir))
     assert "StringContains(location,#1)" in contains
 
