@@ -220,8 +220,9 @@ def keyed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """eventId, change ('inserted' or 'updated') and the changed column names in order.
 
-    Columns compare null-safely.  One full outer join on the key; unchanged
-    keys are dropped.  Keys deleted between the snapshots are not reported.
+    Columns compare null-safely.  One left join of the new snapshot with the
+    old one on the key; unchanged keys are dropped.  Keys deleted between the
+    snapshots are not reported (upserts never delete).
     """
     values = [c for c in after.columns if c != key]
     b = before.select(key, F.lit(True).alias("_in_before"),
@@ -345,9 +346,12 @@ FROM extra_driving
 
 
 def add_extra_events(spark: SparkSession, table: KeyedTable, extra: DataFrame) -> DataFrame:
-    """Insert the distinct extra rows under fresh keys; returns the inserted rows."""
+    """Insert the distinct extra rows under fresh keys; returns the inserted rows.
+
+    The numbering is checkpointed by ``number_in_order``, so the returned
+    rows are the ones inserted, however often they are read again.
+    """
     fresh = with_next_keys(keyed.keyed_scan(spark, table), extra.distinct())
-    fresh = fresh.checkpoint(eager=True)
     keyed.insert_new_rows(spark, table, fresh, check_absent=False)
     return fresh
 
