@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per distinct ``key`` (an arbitrary row of each key's rows).
 
-    Use ``collapse_copies`` instead when rows sharing a key are identical
-    copies: it plans as a hash aggregate, whereas keeping whole rows per key
-    needs a sort-based aggregate.
+    In a stream this keeps one state entry per key.  In batch, prefer
+    ``collapse_copies`` when rows sharing a key are identical copies: it
+    plans as a hash aggregate, whereas keeping whole rows per key needs a
+    sort-based aggregate.
     """
     return df.dropDuplicates([key])
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.events import event_type_key
 from fleetlake.functions.time import parse_event_time
 from fleetlake.operators import keyed
+from fleetlake.operators.dedup import dedupe_by_key
 from fleetlake.operators.keyed import KeyedTable
 from fleetlake.plans import keyed_events as ke
 from fleetlake.schemas import TRUCK_EVENT_COLUMNS, string_schema
@@ -35,8 +36,12 @@ SESSION_GAP = "30 minutes"
 # ---------------------------------------------------------------- plans
 
 def distinct_feed(stream: DataFrame) -> DataFrame:
-    """The feed with repeated deliveries (equal CorrelationId) dropped, however late."""
-    return stream.dropDuplicates(["CorrelationId"])
+    """The feed with repeated deliveries (equal CorrelationId) dropped, however late.
+
+    State is keyed by the event id alone (not the whole row), which keeps
+    the de-duplication state as small as it can be without a watermark.
+    """
+    return dedupe_by_key(stream, "CorrelationId")
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
