@@ -96,6 +96,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "driver_risk_clusters": models.driver_risk_clusters,
     "driver_sessions": sessions.driver_sessions,
     "driver_driving_hours": sessions.driver_driving_hours,
+    "truck_sharing_report": telematics.truck_sharing_report,
 }
 
 

@@ -536,3 +536,42 @@ def late_arrivals(feed_in_order: DataFrame, max_lag_seconds: int = 3600) -> Data
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truck events that arrived more than an hour behind the feed."""
     return late_arrivals(read_in_arrival_order(spark, data_dir, "truck_events"))
+
+
+# ---------------------------------------------------------------- truck sharing
+
+def shared_trucks(feed: DataFrame) -> DataFrame:
+    """Trucks driven by two or more drivers, with each driver's share of the truck's events.
+
+    Distinct events with a truck are counted per (truck, driver); the
+    per-truck totals and driver counts come from those counts with a window
+    over each truck's drivers (a few rows per truck), never over events.
+    """
+    per_pair = (
+        distinct_events(feed, "truckId", "driverId")
+        .where(F.col("truckId").isNotNull())
+        .groupBy("truckId", "driverId")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    truck = Window.partitionBy("truckId")
+    return (
+        per_pair.withColumn("drivers", F.count(F.lit(1)).over(truck))
+        .withColumn("share", F.col("events") / F.sum("events").over(truck))
+        .where(F.col("drivers") >= 2)
+        .select("truckId", "driverId", "events", "share", "drivers")
+    )
+
+
+def truck_sharing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trucks shared by several drivers and each driver's share of their events."""
+    return shared_trucks(_feed(spark, data_dir))
+
+
+TRUCK_SHARING_REPORT_SQL = _DISTINCT_EVENTS_CTE + """
+, p AS (SELECT truckId, driverId, count(*) AS events FROM t WHERE truckId IS NOT NULL
+        GROUP BY truckId, driverId)
+SELECT truckId, driverId, events,
+       events / sum(events) OVER (PARTITION BY truckId) AS share,
+       count(*) OVER (PARTITION BY truckId) AS drivers
+FROM p QUALIFY count(*) OVER (PARTITION BY truckId) >= 2
+"""

@@ -25,6 +25,7 @@ CASES = [
     (tm.driver_week_activity, tm.DRIVER_WEEK_ACTIVITY_SQL),
     (tm.uncertified_driver_events, tm.UNCERTIFIED_DRIVER_EVENTS_SQL),
     (tm.event_name_mismatch, tm.EVENT_NAME_MISMATCH_SQL),
+    (tm.truck_sharing_report, tm.TRUCK_SHARING_REPORT_SQL),
 ]
 
 
