@@ -5,19 +5,21 @@
   to a Parquet table.
 * Hourly counts: distinct events per hour window and event type; late rows
   are never dropped (no watermark), so the result is kept in complete mode.
-* Driver sessions: session windows per driver with a 30-minute gap; late
-  rows may join or merge sessions, so the result is kept in complete mode.
+* Driver sessions: session windows per driver and day with a 30-minute gap
+  (so the busiest driver is spread over its days), joined across midnight
+  per micro-batch; late rows may join or merge sessions, so the result is
+  kept in complete mode.
 * Keyed upserts: every micro-batch of extra events is collapsed in table
   order and upserted into the keyed event table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.events import event_type_key
-from fleetlake.functions.time import parse_event_time
+from fleetlake.functions.time import parse_event_time, seconds_between
 from fleetlake.operators import keyed
 from fleetlake.operators.dedup import dedupe_by_key
 from fleetlake.operators.keyed import KeyedTable
@@ -31,6 +33,7 @@ from fleetlake.workspace import new_work_dir
 
 
 SESSION_GAP = "30 minutes"
+SESSION_GAP_SECONDS = 30 * 60
 
 
 # ---------------------------------------------------------------- plans
@@ -60,17 +63,71 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def driver_sessions(stream: DataFrame) -> DataFrame:
-    """Sessions per driver: events at most SESSION_GAP apart belong together."""
+def driver_day_sessions(stream: DataFrame) -> DataFrame:
+    """Sessions per driver and calendar day: events at most SESSION_GAP apart belong together.
+
+    Keying the session state by (driver, day) spreads a driver holding a
+    large share of the feed over its active days instead of one task.  A
+    session crossing midnight comes out as two pieces, which
+    ``join_across_midnight`` puts back together.
+    """
     events = (
         distinct_feed(stream.select("CorrelationId", "driverId", "eventTime"))
         .withColumn("ts", parse_event_time("eventTime"))
         .where(F.col("ts").isNotNull())
     )
     return (
-        events.groupBy("driverId", F.session_window("ts", SESSION_GAP).alias("s"))
+        events.groupBy("driverId", F.to_date("ts").alias("day"),
+                       F.session_window("ts", SESSION_GAP).alias("s"))
         .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
              F.count(F.lit(1)).alias("events"))
+        .select("driverId", "day", "session_start", "session_end", "events")
+    )
+
+
+def join_across_midnight(pieces: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
+    """Whole sessions from per-day session pieces.
+
+    Only a day's last piece and the next day's first piece can belong to one
+    session (when at most ``gap_seconds`` apart); a chain can run through
+    days holding a single piece.  A per-(driver, day) summary finds each
+    day's link to the day before and, with a running maximum over the
+    driver's days (a few hundred rows per driver per year), the start of the
+    session each first piece continues.  Pieces then group by that start.
+    """
+    day = Window.partitionBy("driverId").orderBy("day")
+    days = (
+        pieces.groupBy("driverId", "day")
+        .agg(F.min("session_start").alias("first_start"),
+             F.max("session_start").alias("last_start"),
+             F.max("session_end").alias("last_end"))
+        .withColumn(
+            "linked",
+            F.coalesce(
+                (F.lag("day").over(day) == F.date_sub("day", 1))
+                & (seconds_between(F.lag("last_end").over(day), F.col("first_start"))
+                   <= gap_seconds),
+                F.lit(False),
+            ),
+        )
+    )
+    through = F.col("linked") & (F.col("first_start") == F.col("last_start"))
+    heads = (
+        days.withColumn("_anchor", F.when(~through, F.col("last_start")))
+        .withColumn("last_head", F.max("_anchor").over(
+            day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("first_head", F.when(F.col("linked"), F.lag("last_head").over(day))
+                    .otherwise(F.col("first_start")))
+        .select("driverId", "day", "first_start", "first_head")
+    )
+    return (
+        pieces.join(heads, ["driverId", "day"])
+        .withColumn("head", F.when(F.col("session_start") == F.col("first_start"),
+                                   F.col("first_head")).otherwise(F.col("session_start")))
+        .groupBy("driverId", "head")
+        .agg(F.min("session_start").alias("session_start"),
+             F.max("session_end").alias("session_end"),
+             F.sum("events").alias("events"))
         .select("driverId", "session_start", "session_end", "events")
     )
 
@@ -138,11 +195,27 @@ FROM t WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 
 def sessionize(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the feed into driver sessions kept in a snapshot sink; returns the newest result."""
+    """Drain the feed into driver sessions kept in a snapshot sink; returns the newest result.
+
+    The stream keeps per-day session pieces in state (complete mode); every
+    micro-batch joins the pieces across midnight and writes whole sessions
+    as that batch's snapshot.
+    """
     prefer_rocksdb_state(spark)
     stream = parquet_feed(spark, source_dir, string_schema(TRUCK_EVENT_COLUMNS), file_glob,
                           max_files_per_trigger)
-    run_to_end(snapshot_sink(driver_sessions(stream), sink, checkpoint))
+
+    def write(pieces: DataFrame, batch_id: int) -> None:
+        join_across_midnight(pieces).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    query = (
+        driver_day_sessions(stream).writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
     return read_snapshot(spark, sink)
 
 

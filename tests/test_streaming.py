@@ -107,3 +107,53 @@ def test_sessions_merge_late_rows(spark, scratch_dir):
                         max_files_per_trigger=1).collect()
     assert [(r.events, str(r.session_start), str(r.session_end)) for r in out] == [
         (3, "2026-01-01 10:00:00", "2026-01-01 11:00:00")]
+
+
+def test_sessions_join_across_midnight(spark, scratch_dir):
+    from fleetlake.schemas import TRUCK_EVENT_COLUMNS
+    import pyarrow as pa
+    times = [
+        # d1: one session crossing two midnights through a single-piece day.
+        "2026-03-01 23:50:00.000", "2026-03-02 00:10:00.000", "2026-03-02 00:35:00.000",
+        "2026-03-02 23:45:00.000", "2026-03-03 00:05:00.000",
+        # d1: a separate session on 03-03 (gap > 30 minutes).
+        "2026-03-03 02:00:00.000",
+        # d1: exactly 30 minutes across midnight joins; 30 min + 1 ms does not.
+        "2026-03-04 23:45:00.000", "2026-03-05 00:15:00.000",
+        "2026-03-06 23:50:00.000", "2026-03-07 00:20:00.001",
+    ]
+    rows = [dict.fromkeys(TRUCK_EVENT_COLUMNS) | {"CorrelationId": str(i), "driverId": "d1",
+                                                   "eventTime": t} for i, t in enumerate(times)]
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    pq.write_table(pa.table({c: [r[c] for r in rows] for c in TRUCK_EVENT_COLUMNS}),
+                   os.path.join(feed, "a.parquet"))
+    out = sj.sessionize(spark, feed, os.path.join(scratch_dir, "s"), os.path.join(scratch_dir, "c"))
+    got = sorted((str(r.session_start), str(r.session_end), r.events) for r in out.collect())
+    assert got == [
+        ("2026-03-01 23:50:00", "2026-03-02 00:35:00", 3),
+        ("2026-03-02 23:45:00", "2026-03-03 00:05:00", 2),
+        ("2026-03-03 02:00:00", "2026-03-03 02:00:00", 1),
+        ("2026-03-04 23:45:00", "2026-03-05 00:15:00", 2),
+        ("2026-03-06 23:50:00", "2026-03-06 23:50:00", 1),
+        ("2026-03-07 00:20:00.001000", "2026-03-07 00:20:00.001000", 1),
+    ]
+
+
+def test_sessions_chain_through_whole_days(spark):
+    rows = []
+    # Made-up continuous driving: an event every 20 minutes for three days.
+    import datetime as dt
+    t0 = dt.datetime(2026, 5, 1, 22, 0)
+    for i in range(3 * 72):
+        t = t0 + dt.timedelta(minutes=20 * i)
+        rows.append(("d", t.date(), t, t, 1))
+    pieces = spark.createDataFrame(
+        rows, "driverId string, day date, session_start timestamp_ntz, "
+              "session_end timestamp_ntz, events bigint")
+    from pyspark.sql import functions as F
+    merged_days = pieces.groupBy("driverId", "day").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"))
+    out = sj.join_across_midnight(merged_days).collect()
+    assert len(out) == 1 and out[0].events == 216
