@@ -92,6 +92,42 @@ def from_families(df: DataFrame, key: str, families: dict[str, list[str]]) -> Da
 
 # ---------------------------------------------------------------- validation
 
+def _aligned(batch: DataFrame, table: KeyedTable) -> DataFrame:
+    """Declared columns in order (missing ones null), exact repeats collapsed."""
+    undeclared = [c for c in batch.columns if c not in table.columns]
+    if undeclared:
+        raise ValueError(f"columns {undeclared} are not declared by keyed table {table.name}")
+    if table.key not in batch.columns:
+        raise ValueError(f"batch has no key column {table.key!r}")
+    return batch.select(
+        *[F.col(c) if c in batch.columns else F.lit(None).cast("string").alias(c)
+          for c in table.columns]
+    ).distinct()
+
+
+def _key_problems(rows: DataFrame, table: KeyedTable) -> tuple[int, int]:
+    """(null keys, rows beyond one per key) of distinct rows; reads the key column only."""
+    k = table.key
+    stats = rows.select(k).agg(
+        F.count(F.when(F.col(k).isNull(), 1)).alias("null_keys"),
+        (F.count(F.lit(1)) - F.countDistinct(k)).alias("repeats"),
+    ).first()
+    return stats["null_keys"], stats["repeats"]
+
+
+def _single_keys(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1").select(key)
+
+
+def _raise_or_reject(table: KeyedTable, null_keys: int, repeats: int, on_repeat: str) -> bool:
+    """Raise for null keys, or for repeats unless they are to be rejected; True to reject."""
+    if null_keys:
+        raise ValueError(f"batch for {table.name} has {null_keys} null keys")
+    if repeats and on_repeat == "error":
+        raise ValueError(f"batch for {table.name} repeats keys with different values")
+    return bool(repeats)
+
+
 def check_batch(batch: DataFrame, table: KeyedTable, on_repeat: str = "error") -> DataFrame:
     """Validate a change batch; returns it with the table's columns in declared order.
 
@@ -103,28 +139,12 @@ def check_batch(batch: DataFrame, table: KeyedTable, on_repeat: str = "error") -
     merge steps that follow (size check, broadcast, new-key detection) read
     one consistent copy instead of recomputing it.
     """
-    undeclared = [c for c in batch.columns if c not in table.columns]
-    if undeclared:
-        raise ValueError(f"columns {undeclared} are not declared by keyed table {table.name}")
-    if table.key not in batch.columns:
-        raise ValueError(f"batch has no key column {table.key!r}")
+    aligned = _aligned(batch, table)
     shared_root(batch.sparkSession)
-    aligned = batch.select(
-        *[F.col(c) if c in batch.columns else F.lit(None).cast("string").alias(c)
-          for c in table.columns]
-    ).distinct().checkpoint(eager=True)
-    k = table.key
-    stats = aligned.agg(
-        F.count(F.when(F.col(k).isNull(), 1)).alias("null_keys"),
-        (F.count(F.lit(1)) - F.countDistinct(k)).alias("repeats"),
-    ).first()
-    if stats["null_keys"]:
-        raise ValueError(f"batch for {table.name} has {stats['null_keys']} null keys")
-    if stats["repeats"]:
-        if on_repeat == "error":
-            raise ValueError(f"batch for {table.name} repeats keys with different values")
-        single = aligned.groupBy(k).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1").select(k)
-        aligned = aligned.join(single, k, "left_semi").checkpoint(eager=True)
+    aligned = aligned.checkpoint(eager=True)
+    if _raise_or_reject(table, *_key_problems(aligned, table), on_repeat):
+        aligned = aligned.join(_single_keys(aligned, table.key), table.key, "left_semi")
+        aligned = aligned.checkpoint(eager=True)
     return aligned
 
 
@@ -234,24 +254,40 @@ def create_keyed(spark: SparkSession, table: KeyedTable, rows: DataFrame,
                  on_repeat: str = "error") -> str:
     """Create the keyed table from ``rows``; returns its location (or manifest, if bucketed).
 
+    The rows are written once, straight to the first version folder, and
+    validated from that folder's key column; the table is declared only
+    when they pass, so a bad load leaves no table (and a batch with
+    ambiguous keys to reject is written a second time without them).
     Unbucketed rows are range-partitioned by key; bucketed rows are
     hash-partitioned by bucket, so each bucket is written by one task.
     Files are sorted by key, so row groups cover narrow key ranges and key
     lookups skip most of them.
     """
-    batch = check_batch(rows, table, on_repeat)
-    path = _new_version_path(table)
+    def write(df: DataFrame) -> str:
+        path = _new_version_path(table)
+        if table.buckets:
+            ordered = df.repartition(table.bucket_of())
+        else:
+            ordered = df.repartitionByRange(F.col(table.key))
+        _write_version(table, ordered.sortWithinPartitions(table.key), path)
+        return path
+
+    layout = ", ".join(f"`{c}` string" for c in table.columns)
     if table.buckets:
-        ordered = batch.repartition(table.bucket_of())
-    else:
-        ordered = batch.repartitionByRange(F.col(table.key))
-    _write_version(table, ordered.sortWithinPartitions(table.key), path)
+        layout += f", `{BUCKET}` int"
+    path = write(_aligned(rows, table))
+    written = spark.read.schema(layout).parquet(path).select(*table.columns)
+    if _raise_or_reject(table, *_key_problems(written, table), on_repeat):
+        path = write(written.join(_single_keys(written, table.key), table.key, "left_semi"))
     if not table.buckets:
         _declare(spark, table, path)
         return path
     _declare(spark, table, table.home)
-    present = [r[0] for r in batch.select(table.bucket_of().alias("b")).distinct().collect()]
-    return _repoint_buckets(spark, table, path, sorted(present), set())
+    # One row per written bucket folder: at most the bucket count.
+    present = sorted(
+        r[0] for r in spark.read.schema(layout).parquet(path).select(BUCKET).distinct().collect()
+    )
+    return _repoint_buckets(spark, table, path, present, set())
 
 
 def open_keyed(spark: SparkSession, table: KeyedTable, handle: str) -> KeyedTable:
