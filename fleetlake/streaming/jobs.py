@@ -5,17 +5,18 @@
   to a Parquet table.
 * Hourly counts: distinct events per hour window and event type; late rows
   are never dropped (no watermark), so the result is kept in complete mode.
-* Driver sessions: session windows per driver and day with a 30-minute gap
-  (so the busiest driver is spread over its days), joined across midnight
-  per micro-batch; late rows may join or merge sessions, so the result is
-  kept in complete mode.
+* Driver sessions: session windows per driver and week with a 30-minute gap
+  (so the busiest driver is spread over its weeks), joined across week
+  boundaries per micro-batch; late rows may join or merge sessions, so the
+  result is kept in complete mode.
 * Keyed upserts: every micro-batch of extra events is collapsed in table
   order and upserted into the keyed event table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.events import event_type_key
@@ -63,13 +64,19 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def driver_day_sessions(stream: DataFrame) -> DataFrame:
-    """Sessions per driver and calendar day: events at most SESSION_GAP apart belong together.
+def week_start(ts: str) -> Column:
+    """Monday of the week of a zone-less timestamp, as a date."""
+    day = F.to_date(ts)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
 
-    Keying the session state by (driver, day) spreads a driver holding a
-    large share of the feed over its active days instead of one task.  A
-    session crossing midnight comes out as two pieces, which
-    ``join_across_midnight`` puts back together.
+
+def driver_week_sessions(stream: DataFrame) -> DataFrame:
+    """Session pieces per driver and week: events at most SESSION_GAP apart belong together.
+
+    Keying the session state by (driver, week) spreads a driver holding a
+    large share of the feed over the weeks it drives instead of one task.
+    A session crossing midnight between Sunday and Monday comes out as two
+    pieces, which ``join_across_weeks`` puts back together.
     """
     events = (
         distinct_feed(stream.select("CorrelationId", "driverId", "eventTime"))
@@ -77,35 +84,36 @@ def driver_day_sessions(stream: DataFrame) -> DataFrame:
         .where(F.col("ts").isNotNull())
     )
     return (
-        events.groupBy("driverId", F.to_date("ts").alias("day"),
+        events.groupBy("driverId", week_start("ts").alias("week"),
                        F.session_window("ts", SESSION_GAP).alias("s"))
         .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
              F.count(F.lit(1)).alias("events"))
-        .select("driverId", "day", "session_start", "session_end", "events")
+        .select("driverId", "week", "session_start", "session_end", "events")
     )
 
 
-def join_across_midnight(pieces: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
-    """Whole sessions from per-day session pieces.
+def join_across_weeks(pieces: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
+    """Whole sessions from per-week session pieces.
 
-    Only a day's last piece and the next day's first piece can belong to one
-    session (when at most ``gap_seconds`` apart); a chain can run through
-    days holding a single piece.  A per-(driver, day) summary finds each
-    day's link to the day before and, with a running maximum over the
-    driver's days (a few hundred rows per driver per year), the start of the
-    session each first piece continues.  Pieces then group by that start.
+    Only a week's last piece and the next week's first piece can belong to
+    one session (when at most ``gap_seconds`` apart); a chain can run
+    through weeks holding a single piece.  A per-(driver, week) summary
+    finds each week's link to the week before and, with a running maximum
+    over the driver's weeks (about fifty rows per driver per year), the
+    start of the session each first piece continues.  Pieces then group by
+    that start.
     """
-    day = Window.partitionBy("driverId").orderBy("day")
-    days = (
-        pieces.groupBy("driverId", "day")
+    week = Window.partitionBy("driverId").orderBy("week")
+    weeks = (
+        pieces.groupBy("driverId", "week")
         .agg(F.min("session_start").alias("first_start"),
              F.max("session_start").alias("last_start"),
              F.max("session_end").alias("last_end"))
         .withColumn(
             "linked",
             F.coalesce(
-                (F.lag("day").over(day) == F.date_sub("day", 1))
-                & (seconds_between(F.lag("last_end").over(day), F.col("first_start"))
+                (F.lag("week").over(week) == F.date_sub("week", 7))
+                & (seconds_between(F.lag("last_end").over(week), F.col("first_start"))
                    <= gap_seconds),
                 F.lit(False),
             ),
@@ -113,15 +121,15 @@ def join_across_midnight(pieces: DataFrame, gap_seconds: float = SESSION_GAP_SEC
     )
     through = F.col("linked") & (F.col("first_start") == F.col("last_start"))
     heads = (
-        days.withColumn("_anchor", F.when(~through, F.col("last_start")))
+        weeks.withColumn("_anchor", F.when(~through, F.col("last_start")))
         .withColumn("last_head", F.max("_anchor").over(
-            day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("first_head", F.when(F.col("linked"), F.lag("last_head").over(day))
+            week.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("first_head", F.when(F.col("linked"), F.lag("last_head").over(week))
                     .otherwise(F.col("first_start")))
-        .select("driverId", "day", "first_start", "first_head")
+        .select("driverId", "week", "first_start", "first_head")
     )
     return (
-        pieces.join(heads, ["driverId", "day"])
+        pieces.join(heads, ["driverId", "week"])
         .withColumn("head", F.when(F.col("session_start") == F.col("first_start"),
                                    F.col("first_head")).otherwise(F.col("session_start")))
         .groupBy("driverId", "head")
@@ -197,19 +205,25 @@ def sessionize(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the feed into driver sessions kept in a snapshot sink; returns the newest result.
 
-    The stream keeps per-day session pieces in state (complete mode); every
-    micro-batch joins the pieces across midnight and writes whole sessions
-    as that batch's snapshot.
+    The stream keeps per-week session pieces in state (complete mode); every
+    micro-batch joins the pieces across week boundaries and writes whole
+    sessions as that batch's snapshot.
     """
     prefer_rocksdb_state(spark)
     stream = parquet_feed(spark, source_dir, string_schema(TRUCK_EVENT_COLUMNS), file_glob,
                           max_files_per_trigger)
 
     def write(pieces: DataFrame, batch_id: int) -> None:
-        join_across_midnight(pieces).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        # The pieces are read twice (summary and join); keep them rather than
+        # re-running the micro-batch's stateful plan.
+        pieces.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            join_across_weeks(pieces).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        finally:
+            pieces.unpersist()
 
     query = (
-        driver_day_sessions(stream).writeStream.outputMode("complete")
+        driver_week_sessions(stream).writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.operators import keyed
 from fleetlake.plans import keyed_events as ke
@@ -109,18 +110,18 @@ def test_sessions_merge_late_rows(spark, scratch_dir):
         (3, "2026-01-01 10:00:00", "2026-01-01 11:00:00")]
 
 
-def test_sessions_join_across_midnight(spark, scratch_dir):
+def test_sessions_join_across_week_boundaries(spark, scratch_dir):
     from fleetlake.schemas import TRUCK_EVENT_COLUMNS
     import pyarrow as pa
     times = [
-        # d1: one session crossing two midnights through a single-piece day.
+        # d1: 2026-03-01 is a Sunday, so sessions cross the week boundary.
         "2026-03-01 23:50:00.000", "2026-03-02 00:10:00.000", "2026-03-02 00:35:00.000",
         "2026-03-02 23:45:00.000", "2026-03-03 00:05:00.000",
         # d1: a separate session on 03-03 (gap > 30 minutes).
         "2026-03-03 02:00:00.000",
-        # d1: exactly 30 minutes across midnight joins; 30 min + 1 ms does not.
-        "2026-03-04 23:45:00.000", "2026-03-05 00:15:00.000",
-        "2026-03-06 23:50:00.000", "2026-03-07 00:20:00.001",
+        # d1: exactly 30 minutes across a week boundary joins; 30 min + 1 ms does not.
+        "2026-03-08 23:45:00.000", "2026-03-09 00:15:00.000",
+        "2026-03-15 23:50:00.000", "2026-03-16 00:20:00.001",
     ]
     rows = [dict.fromkeys(TRUCK_EVENT_COLUMNS) | {"CorrelationId": str(i), "driverId": "d1",
                                                    "eventTime": t} for i, t in enumerate(times)]
@@ -134,26 +135,36 @@ def test_sessions_join_across_midnight(spark, scratch_dir):
         ("2026-03-01 23:50:00", "2026-03-02 00:35:00", 3),
         ("2026-03-02 23:45:00", "2026-03-03 00:05:00", 2),
         ("2026-03-03 02:00:00", "2026-03-03 02:00:00", 1),
-        ("2026-03-04 23:45:00", "2026-03-05 00:15:00", 2),
-        ("2026-03-06 23:50:00", "2026-03-06 23:50:00", 1),
-        ("2026-03-07 00:20:00.001000", "2026-03-07 00:20:00.001000", 1),
+        ("2026-03-08 23:45:00", "2026-03-09 00:15:00", 2),
+        ("2026-03-15 23:50:00", "2026-03-15 23:50:00", 1),
+        ("2026-03-16 00:20:00.001000", "2026-03-16 00:20:00.001000", 1),
     ]
 
 
-def test_sessions_chain_through_whole_days(spark):
-    rows = []
-    # Made-up continuous driving: an event every 20 minutes for three days.
+def test_sessions_chain_through_whole_weeks(spark):
     import datetime as dt
-    t0 = dt.datetime(2026, 5, 1, 22, 0)
-    for i in range(3 * 72):
-        t = t0 + dt.timedelta(minutes=20 * i)
-        rows.append(("d", t.date(), t, t, 1))
-    pieces = spark.createDataFrame(
-        rows, "driverId string, day date, session_start timestamp_ntz, "
-              "session_end timestamp_ntz, events bigint")
     from pyspark.sql import functions as F
-    merged_days = pieces.groupBy("driverId", "day").agg(
+    rows = []
+    # Made-up continuous driving: an event every 20 minutes for three weeks.
+    t0 = dt.datetime(2026, 5, 3, 22, 0)
+    for i in range(21 * 72):
+        t = t0 + dt.timedelta(minutes=20 * i)
+        rows.append(("d", t, t, 1))
+    events = spark.createDataFrame(
+        rows, "driverId string, session_start timestamp_ntz, session_end timestamp_ntz, "
+              "events bigint")
+    pieces = events.withColumn("week", sj.week_start("session_start")).groupBy(
+        "driverId", "week").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("events").alias("events"))
-    out = sj.join_across_midnight(merged_days).collect()
-    assert len(out) == 1 and out[0].events == 216
+    assert pieces.count() == 4
+    out = sj.join_across_weeks(pieces).collect()
+    assert len(out) == 1 and out[0].events == 21 * 72
+
+
+def test_week_start_is_monday(spark):
+    df = spark.createDataFrame([("2026-03-01 10:00:00",), ("2026-03-02 00:00:00",),
+                                ("2026-03-08 23:59:59",)], "t string")
+    got = [str(r.w) for r in df.select(
+        sj.week_start(F.col("t").cast("timestamp_ntz")).alias("w")).collect()]
+    assert got == ["2026-02-23", "2026-03-02", "2026-03-02"]
