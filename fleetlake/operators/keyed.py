@@ -447,7 +447,12 @@ def insert_new_rows(spark: SparkSession, table: KeyedTable, rows: DataFrame,
     """
     batch = check_batch(rows, table, "error")
     if check_absent:
-        clash = keyed_scan(spark, table).select(table.key).join(
+        stored = spark.table(table.name)
+        if table.buckets:
+            # Only the buckets of the new keys can hold them: at most the bucket count.
+            hit = [r[0] for r in batch.select(table.bucket_of().alias("b")).distinct().collect()]
+            stored = stored.where(F.col(BUCKET).isin(hit))
+        clash = stored.select(table.key).join(
             batch.select(table.key), table.key, "left_semi"
         ).limit(1).count()
         if clash:

@@ -213,17 +213,26 @@ FROM dangerous_driving b FULL OUTER JOIN ok ON b.eventId = ok.eventId
 def keyed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys inserted or updated by the extra-events upsert, with the changed columns."""
     before = read_events(spark, data_dir)
-    table, _ = upsert_extra_events(spark, before, read_table(spark, data_dir, "extra_driving"))
-    return snapshot_diff(before, keyed.keyed_scan(spark, table), EVENT_KEY)
+    extra = read_table(spark, data_dir, "extra_driving")
+    table, _ = upsert_extra_events(spark, before, extra)
+    return snapshot_diff(before, keyed.keyed_scan(spark, table), EVENT_KEY,
+                         candidates=extra.select(EVENT_KEY).distinct())
 
 
-def snapshot_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+def snapshot_diff(before: DataFrame, after: DataFrame, key: str,
+                  candidates: DataFrame | None = None) -> DataFrame:
     """eventId, change ('inserted' or 'updated') and the changed column names in order.
 
     Columns compare null-safely.  One left join of the new snapshot with the
     old one on the key; unchanged keys are dropped.  Keys deleted between the
-    snapshots are not reported (upserts never delete).
+    snapshots are not reported (upserts never delete).  When ``candidates``
+    holds every key a change batch could have touched, both snapshots are
+    first cut down to those keys with a semi-join, so the comparison moves
+    only the batch's keys instead of both whole tables.
     """
+    if candidates is not None:
+        before = before.join(candidates, key, "left_semi")
+        after = after.join(candidates, key, "left_semi")
     values = [c for c in after.columns if c != key]
     b = before.select(key, F.lit(True).alias("_in_before"),
                       *[F.col(c).alias(f"_b_{c}") for c in values])

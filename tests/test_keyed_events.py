@@ -249,3 +249,15 @@ def test_endpoints_match_whole_trimmed_cities(spark):
     ])
     got = sorted(r.eventId for r in ke.endpoint_events(df, "Saiquyv").collect())
     assert got == ["1", "3", "4", "5"]
+
+
+def test_snapshot_diff_with_candidate_keys_equals_full_diff(spark, odd_dir):
+    from fleetlake.sources.parquet import read_table
+    before = ke.read_events(spark, odd_dir)
+    extra = read_table(spark, odd_dir, "extra_driving")
+    table, _ = ke.upsert_extra_events(spark, before, extra)
+    after = keyed.keyed_scan(spark, table)
+    full = ke.snapshot_diff(before, after, "eventId")
+    cut = ke.snapshot_diff(before, after, "eventId", candidates=extra.select("eventId").distinct())
+    rows = lambda df: sorted((r.eventId, r.change, tuple(r.changed)) for r in df.collect())
+    assert rows(full) == rows(cut) and len(rows(full)) > 0
