@@ -81,3 +81,8 @@ def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     splitting skewed key partitions.
     """
     return left.join(right, on=key, how="inner")
+
+
+def print_preview(df: DataFrame, order_by: str, n: int = 20) -> None:
+    """Print the first ``n`` rows in text order of ``order_by``, values never truncated."""
+    preview(df, order_by, n).show(n, truncate=False)

@@ -261,3 +261,14 @@ def test_snapshot_diff_with_candidate_keys_equals_full_diff(spark, odd_dir):
     cut = ke.snapshot_diff(before, after, "eventId", candidates=extra.select("eventId").distinct())
     rows = lambda df: sorted((r.eventId, r.change, tuple(r.changed)) for r in df.collect())
     assert rows(full) == rows(cut) and len(rows(full)) > 0
+
+
+def test_print_preview_shows_full_values(spark, capsys):
+    from fleetlake.operators.basic import print_preview
+    long_route = "A" * 60 + " to " + "B" * 60
+    df = _rows(spark, [{"eventId": str(i), "routeName": long_route} for i in range(25)])
+    print_preview(df.select("eventId", "routeName"), "eventId", 20)
+    out = capsys.readouterr().out
+    assert long_route in out
+    assert out.count(long_route) == 20
+    assert "| 10 " in out or "|10 " in out
