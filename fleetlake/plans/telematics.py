@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from fleetlake.functions.events import event_type_key, is_abnormal
 from fleetlake.functions.text import clean_name, route_endpoints
 from fleetlake.functions.time import hour_number, parse_event_time, seconds_between
-from fleetlake.operators.dedup import collapse_copies
+from fleetlake.operators.dedup import collapse_copies, dedupe_by_key
 from fleetlake.operators.sequence import previous_in_order, running_max_before
 from fleetlake.plans.timesheets import ranked_top, weekly_hours_per_driver
+from fleetlake.schemas import TRUCK_EVENT_COLUMNS
 from fleetlake.sources.parquet import read_in_arrival_order, read_table
 
 
@@ -575,3 +576,24 @@ SELECT truckId, driverId, events,
        count(*) OVER (PARTITION BY truckId) AS drivers
 FROM p QUALIFY count(*) OVER (PARTITION BY truckId) >= 2
 """
+
+
+# ---------------------------------------------------------------- stored feed
+
+def store_distinct_feed(feed: DataFrame, table: str, location: str, buckets: int = 64) -> DataFrame:
+    """Write the feed once with repeats collapsed, as a table bucketed by CorrelationId.
+
+    Every report over the stored table collapses repeats again (it must not
+    assume its input is clean), but on a table bucketed by CorrelationId that
+    collapse needs no shuffle: the bucketed scan is already partitioned by a
+    column of the rows being compared.  Bucketing by driver instead would
+    put the busiest driver in one task.  Write cost: one de-duplication
+    (map-side combined) and one shuffle into the buckets.
+    """
+    distinct = dedupe_by_key(feed.select(*TRUCK_EVENT_COLUMNS), "CorrelationId")
+    (
+        distinct.repartition(buckets, "CorrelationId")
+        .write.bucketBy(buckets, "CorrelationId").sortBy("CorrelationId")
+        .option("path", location).saveAsTable(table)
+    )
+    return feed.sparkSession.table(table)

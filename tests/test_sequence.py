@@ -55,3 +55,20 @@ def test_sessions_match_model(spark, rows, gap):
                 start = t
             expected.append((k, t, start))
     assert got == sorted(expected)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=50)), min_size=1,
+                max_size=40),
+       st.integers(min_value=1, max_value=7))
+def test_running_max_before_matches_model(spark, values, block_rows):
+    from fleetlake.operators.sequence import running_max_before
+    data = [("f1" if i < len(values) // 2 else "f2", i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(data, "file string, row long, v long")
+    got = {r.row: r.max_before for r in
+           running_max_before(df, ["file", "row"], "v", block_rows=block_rows).collect()}
+    best = None
+    for _, i, v in data:
+        assert got[i] == best
+        if v is not None and (best is None or v > best):
+            best = v

@@ -150,3 +150,16 @@ def test_route_top_k_within_bounds(spark, mid_dir):
     for k, v in exact.items():
         if v > t + slack:
             assert k in got
+
+
+def test_reports_over_stored_feed_skip_the_dedupe_shuffle(spark, odd_dir, scratch_dir):
+    from fleetlake.sources.parquet import read_table
+    from fleetlake.workspace import unique_name
+    feed = read_table(spark, odd_dir, "truck_events")
+    stored = tm.store_distinct_feed(feed, unique_name("events"), scratch_dir + "/events", 8)
+    for report in (tm.daily_events_per_driver, tm.hourly_profile, tm.route_abnormal_shares):
+        a = sorted(tuple(r) for r in report(stored).collect())
+        b = sorted(tuple(r) for r in report(feed).collect())
+        assert a == b
+    plan = tm.distinct_events(stored, "driverId")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
