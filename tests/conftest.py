@@ -57,7 +57,11 @@ def mid_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    return os.path.join(data_root, "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"no odd-rows copy of the tables at {path}")
+    return path
 
 
 @pytest.fixture()
