@@ -20,3 +20,12 @@ def test_runs_a_job_and_writes_parquet(spark, small_dir, scratch_dir):
 def test_unknown_job_is_refused(spark, small_dir, scratch_dir):
     with pytest.raises(SystemExit):
         cli.run(spark, "no_such_job", small_dir, os.path.join(scratch_dir, "x"))
+
+
+def test_command_line_arguments(spark, small_dir, scratch_dir):
+    out = os.path.join(scratch_dir, "rows")
+    cli.main(["row_count", small_dir, out])
+    assert [r.n for r in spark.read.parquet(out).collect()] == [
+        cli.JOBS["row_count"](spark, small_dir).first().n]
+    cli.main(["row_count", small_dir, out, "--mode", "overwrite"])
+    assert spark.read.parquet(out).count() == 1
