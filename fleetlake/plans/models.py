@@ -28,6 +28,7 @@ from fleetlake.functions.text import digits_number
 from fleetlake.functions.time import parse_event_time
 from fleetlake.plans.telematics import distinct_events
 from fleetlake.sources.parquet import read_table
+from fleetlake.workspace import new_work_dir
 
 _CATEGORIES = ["driverId", "routeId", "truckId"]
 _NUMBERS = ["hour", "weekday", "latitude", "longitude"]
@@ -110,9 +111,21 @@ def score_events(model: PipelineModel, events: DataFrame) -> DataFrame:
     )
 
 
+def save_model(model: PipelineModel, path: str) -> str:
+    """Write a fitted pipeline (stages and coefficients) to ``path`` for later scoring."""
+    model.write().save(path)
+    return path
+
+
+def load_model(path: str) -> PipelineModel:
+    """A fitted pipeline written by ``save_model``."""
+    return PipelineModel.load(path)
+
+
 def abnormal_event_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the keyed events and score every extra event."""
+    """Train on the keyed events, keep the model in the shared folder, score every extra event."""
     model = train_abnormal_classifier(read_table(spark, data_dir, "dangerous_driving"))
+    save_model(model, new_work_dir(spark, "abnormal-classifier"))
     return score_events(model, read_table(spark, data_dir, "extra_driving"))
 
 
