@@ -514,7 +514,7 @@ def late_arrivals(feed_in_order: DataFrame, max_lag_seconds: int = 3600) -> Data
 
     ``feed_in_order`` carries ``_file`` and ``_row`` (storage position).  The
     newest earlier time is a running maximum in table order, computed in
-    blocks so no task holds more than one block.  Each delivery is judged on
+    blocks so no task holds more than one block.  Each delivery is assessed on
     its own; the first late delivery of each CorrelationId is kept.
     """
     rows = feed_in_order.select(
