@@ -15,7 +15,8 @@ def csv_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
     are both accepted, so no carriage return leaks into the last column.
     Quoted fields may hold commas and doubled quotes.  Large files are split
     across tasks; pass ``multi_line=True`` only for files whose quoted fields
-    hold line breaks, which makes each file a single task.
+    hold line breaks, which makes each file a single task (a line break
+    inside a quoted field then reads as ``\n``, whatever its form in the file).
     """
     return (
         spark.read.option("header", True)

@@ -94,3 +94,11 @@ def test_replace_load_is_idempotent(spark):
         "driverId string, week string, hours_logged string, miles_logged string")
     even, odd = week_parity_batches(df)
     assert even.count() == 1 and odd.count() == 3
+
+
+def test_csv_scan_reads_quoted_line_breaks_when_asked(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "m.csv")
+    # Made-up address with a line break inside a quoted field.
+    _write(path, 'driverId,location\r\n1,"12 Main St\r\nApt 4"\r\n2,x')
+    rows = csv_scan(spark, path, multi_line=True).collect()
+    assert [tuple(r) for r in rows] == [("1", "12 Main St\nApt 4"), ("2", "x")]
