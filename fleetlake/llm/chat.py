@@ -80,7 +80,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         higher = paths.join(jump, "node").select(
             "leaf", F.col("up").alias("node"), (F.col("height") + 2**power).alias("height")
         )
-        paths = paths.unionByName(higher)
+        paths = paths.unionByName(higher).checkpoint()
     return paths
 
 

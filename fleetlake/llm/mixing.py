@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.corpus import WORD_PATTERN, read_corpus_table, text_or_empty
+from fleetlake.workspace import shared_root
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -73,6 +74,7 @@ def sized_rows(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def with_copies(rows: DataFrame, seed: int = 0) -> DataFrame:
     """``row`` and ``size`` of :func:`sized_rows`, with source_size, target and copies to take."""
+    shared_root(rows.sparkSession)
     blocks = max(1, -(-rows.count() // ROWS_PER_BLOCK))
     rows = rows.withColumn("class", F.floor(4 * F.log2(F.col("size") + 1)).cast("int")).withColumn(
         "block", F.pmod("tie", F.lit(blocks))
