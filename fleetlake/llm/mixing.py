@@ -24,7 +24,7 @@ from fleetlake.workspace import shared_root
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-ROWS_PER_BLOCK = 20_000
+ROWS_PER_BLOCK = 200_000
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
