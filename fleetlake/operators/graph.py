@@ -8,43 +8,33 @@ from pyspark.sql import functions as F
 from fleetlake.workspace import shared_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (either
-    direction).  Each round every node takes the smallest label among itself
-    and its neighbours, then jumps to its label's label (pointer jumping, so
-    long chains collapse in logarithmically many rounds).  Labels only
-    decrease and stay inside the component, so when a round changes nothing
-    every label is its component's minimum.  Labels are checkpointed each
-    round to cut the lineage; each round costs one small count to test
-    convergence.
+    direction, between known nodes).  Each round offers every neighbour's label
+    to the node and to the node that its present label names, takes the
+    smallest, and then jumps to the label's own label.  Whole trees of labels
+    are hooked together this way, so long chains need few rounds in any order.
+    Labels only decrease and stay inside the component; when a round changes
+    nothing, every label is its component's minimum.  Labels are checkpointed
+    each round to cut the lineage.
     """
     shared_root(nodes.sparkSession)
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    und = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
-        F.col("a") != F.col("b")
-    ).distinct()
-    und = und.checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = und.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
+    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
+    und = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    while True:
+        own = labels.select(F.col("node").alias("a"), F.col("label").alias("own"))
+        near = labels.select(F.col("node").alias("b"), F.col("label").alias("offer"))
+        offers = und.join(near, "b").join(own, "a").where(F.col("offer") < F.col("own")).select(
+            F.explode(F.array("a", "own")).alias("node"), F.col("offer").alias("label")
         )
-        step = (
-            labels.join(offered, "node", "left")
-            .groupBy("node")
-            .agg(F.least(F.min("label"), F.coalesce(F.min("offer"), F.min("label"))).alias("label"))
-        )
-        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = step.join(hop, "label", "left").select(
-            "node", F.coalesce(F.least("label", "label2"), F.col("label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
+        hooked = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        hooked = hooked.checkpoint()
+        up = hooked.select(F.col("node").alias("label"), F.col("label").alias("above"))
+        jumped = hooked.join(up, "label").select("node", F.col("above").alias("label")).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where("label != old")
         labels = jumped
-        if not changed:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        if changed.isEmpty():
+            return labels.withColumnRenamed("label", "component")
