@@ -9,11 +9,13 @@ out gives one signature.  Linked sets share a signature, because ``k``
 differences cannot touch more than ``SPARED`` partitions of every group.
 
 Documents with the same set are one node.  The members of a signature's
-bucket are compared with one pivot; where this leaves several components in a
-bucket, members of different components are compared with each other, except
-those whose distances to the pivot differ too much for a link (Jaccard
-distance is a metric).  No link is lost, and no bucket is expanded into all
-its pairs.
+bucket are compared with one pivot, the member that shares signatures with
+the most others (the text that the others were copied from, if it is there);
+where this leaves several components in a
+bucket, members of different components are paired if their sketches allow a
+link: a set's sketch is the parity of its shingles in each of ``SKETCH_BITS``
+cells, and two sketches never differ in more cells than the sets in shingles.
+No link is lost, and no bucket is expanded into all its pairs.
 
 Shingles and sets are told apart by 64-bit hashes.  A document of one or two
 words has one shingle; one without words (or with a null text) links with
@@ -40,6 +42,7 @@ SIMILAR_PERCENT = 90
 # Partitions of a group, and how many of them a signature leaves out.
 GROUP_PARTITIONS, SPARED = 2, 1
 ROWS_AT_ONCE = 512
+SKETCH_BITS = 512
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -90,8 +93,19 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return signed[kept != 0] if np.count_nonzero(kept == 0) <= 1 else signed
 
 
+def set_hash(shingles: np.ndarray) -> int:
+    """A 64-bit name of the set."""
+    return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles in each cell, as 64-bit words."""
+    cells = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((cells & 1).astype(bool)).view(np.int64)
+
+
 def _sets(docs: DataFrame, columns: list[str], words: int, percent: int, with_shingles: bool) -> DataFrame:
-    """``columns`` of each row with its set's node, size and signatures (or shingles)."""
+    """``columns`` of each row with its set's node, size, sketch and signatures (or shingles)."""
     kept = docs.select(*columns).schema
     arrays = "shingles" if with_shingles else "signatures"
 
@@ -100,19 +114,20 @@ def _sets(docs: DataFrame, columns: list[str], words: int, percent: int, with_sh
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 sets = list(shingle_sets(part.column(part.num_columns - 1), words))
-                nodes = [int(mix(mix(s).sum(dtype=np.uint64) + np.uint64(len(s))).astype(np.int64)) for s in sets]
+                nodes = [set_hash(s) for s in sets]
                 listed = sets if with_shingles else [signatures(s, percent) if len(s) else s for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     part.columns[:-1] + [
                         pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
                         pa.array([x.view(np.int64) for x in listed], pa.list_(pa.int64())),
                     ],
-                    names=[*part.schema.names[:-1], "node", "size", arrays],
+                    names=[*part.schema.names[:-1], "node", "size", "sketch", arrays],
                 )
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
     return docs.select(*columns, text_or_empty().alias("text")).mapInArrow(
-        run, f"{fields}node long, size long, {arrays} array<long>"
+        run, f"{fields}node long, size long, sketch array<long>, {arrays} array<long>"
     )
 
 
@@ -145,40 +160,43 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_
     bucket = Window.partitionBy("signature")
     shared = stored(
         signed.select("node", "size", F.explode("signatures").alias("signature"))
-        .withColumn("pivot", F.min("node").over(bucket)).withColumn("last", F.max("node").over(bucket))
-        .where("pivot != last").drop("last"),
+        .withColumn("sharing", F.count(F.lit(1)).over(bucket)).where("sharing > 1"),
         "shared",
     )
-    members = shared.select("node").distinct()
-    texts = _sets(docs.select("doc_id", "text"), [], words, percent, True)
+    members = stored(shared.groupBy("node").agg(F.sum("sharing").alias("sharing")), "members")
+    shared = stored(
+        shared.drop("sharing").join(members, "node")
+        .withColumn("pivot", F.max(F.struct("sharing", "node")).over(bucket)["node"]).drop("sharing"),
+        "pivoted",
+    )
+    # One document stands for each node; ids that repeat only bring sets that no pair asks for.
+    chosen = members.join(nodes, "node").select("first_id").distinct()
+    texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     shingles = stored(
-        texts.join(members, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "shingles"
+        _sets(texts, [], words, percent, True).groupBy("node").agg(
+            F.first("shingles").alias("shingles"), F.first("sketch").alias("sketch")), "shingles"
     )
+    members = members.select("node")
 
     def linked(compared: DataFrame) -> DataFrame:
         return compared.where(100 * F.col("common") >= percent * F.col("united")).select(
             F.col("a").alias("src"), F.col("b").alias("dst"))
 
     stars = shared.where("pivot != node").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    compared = stored(_similarities(stars, shingles), "compared")
-    links = linked(compared)
+    links = linked(stored(_similarities(stars, shingles), "compared"))
     found = stored(connected_components(members, links), "found")
 
-    distance = compared.select(
-        F.col("a").alias("pivot"), F.col("b").alias("node"), (1 - F.col("common") / F.col("united")).alias("away"))
     placed = stored(
-        shared.join(distance, ["pivot", "node"], "left").join(found, "node").select(
-            "signature", "node", "size", "component", F.coalesce("away", F.lit(0.0)).alias("away"))
-        .withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
-        .where("low != high").drop("low", "high"),
+        shared.join(found, "node").withColumn("low", F.min("component").over(bucket))
+        .withColumn("high", F.max("component").over(bucket)).where("low != high AND node != pivot")
+        .select("signature", "node", "size", "component").join(shingles.select("node", "sketch"), "node"),
         "placed",
     )
-    one = placed.select("signature", *[F.col(c).alias(f"a_{c}") for c in ("node", "size", "component", "away")])
+    one = placed.select("signature", *[F.col(c).alias(f"a_{c}") for c in ("node", "size", "component", "sketch")])
+    cells = [F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("sketch")[i])) for i in range(SKETCH_BITS // 64)]
     apart = one.join(placed, "signature").where(
         (F.col("a_node") < F.col("node")) & (F.col("a_component") != F.col("component"))
-        & (F.col("a_away") > 0) & (F.col("away") > 0)
-        & (100 * F.least("a_size", "size") >= percent * F.greatest("a_size", "size"))
-        & (100 * F.abs(F.col("a_away") - F.col("away")) <= 100 - percent + 1e-6)
+        & ((100 + percent) * sum(cells[1:], cells[0]) <= (100 - percent) * (F.col("a_size") + F.col("size")))
     ).select(F.col("a_node").alias("a"), F.col("node").alias("b")).distinct()
     more = linked(stored(_similarities(apart, shingles), "apart"))
     components = connected_components(members, links.unionByName(more))
