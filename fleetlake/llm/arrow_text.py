@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlake.llm.corpus import text_or_empty
+from fleetlake.llm.words import text_bytes
 
-# Rows handled at once within an Arrow batch, so that results of long texts stay small in memory.
-ROWS_AT_ONCE = 256
+# Bytes of text handled at once within an Arrow batch, so that arrays made from them stay small.
+BYTES_AT_ONCE = 2 << 20
+
+
+def by_size(batch: pa.RecordBatch, column: int = -1, most: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``most`` bytes in its text column; a longer text is one slice."""
+    _, bounds = text_bytes(batch.column(column % batch.num_columns))
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most, side="right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def map_texts(docs: DataFrame, schema: str, rows_of: Callable[[list, list], list[list]]) -> DataFrame:
@@ -25,8 +37,7 @@ def map_texts(docs: DataFrame, schema: str, rows_of: Callable[[list, list], list
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in by_size(batch):
                 columns = rows_of(part.column(0).to_pylist(), part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, type=f.type) for c, f in zip(columns, out_schema)], schema=out_schema

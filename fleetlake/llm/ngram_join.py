@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.arrow_text import by_size
 from fleetlake.llm.corpus import read_corpus_table, text_or_empty
 from fleetlake.llm.words import mix, word_hashes
 from fleetlake.operators.graph import connected_components
@@ -41,7 +42,6 @@ WORDS = 3
 SIMILAR_PERCENT = 90
 # Partitions of a group, and how many of them a signature leaves out.
 GROUP_PARTITIONS, SPARED = 2, 1
-ROWS_AT_ONCE = 512
 SKETCH_BITS = 512
 
 
@@ -111,8 +111,7 @@ def _sets(docs: DataFrame, columns: list[str], words: int, percent: int, with_sh
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in by_size(batch):
                 sets = list(shingle_sets(part.column(part.num_columns - 1), words))
                 nodes = [set_hash(s) for s in sets]
                 listed = sets if with_shingles else [signatures(s, percent) if len(s) else s for s in sets]
@@ -142,10 +141,11 @@ def _similarities(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """doc_id, n_shingles, component_id and node of every row of ``docs``.
+    """doc_id, n_shingles, component_id, component and text_key of every row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links reach, itself included
-    (null only if all of them are null); rows with equal sets share ``node``.
+    (null only if all of them are null); ``component`` names the group also then, and
+    ``text_key`` is a hash of the text.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "shingle-signatures")
@@ -154,7 +154,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = stored(_sets(docs, ["doc_id"], words, percent, False), "rows")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    rows = stored(_sets(keyed, ["doc_id", "text_key"], words, percent, False), "rows")
     nodes = rows.where("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.min("doc_id").alias("first_id"))
     signed = rows.where("size > 0").groupBy("node", "size").agg(F.first("signatures").alias("signatures"))
     bucket = Window.partitionBy("signature")
@@ -204,10 +205,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_
     smallest = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = stored(smallest.select("node", "component", "first_id"), "components")
     ids = smallest.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = smallest.join(ids, "component").select("node", "component_id")
-    return rows.select("doc_id", "node", "size").join(named, "node", "left").select(
+    named = smallest.join(ids, "component").select("node", "component", "component_id")
+    return rows.select("doc_id", "text_key", "node", "size").join(named, "node", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "node",
+        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "component", "text_key",
     )
 
 
@@ -215,3 +217,19 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus' documents with the group of near duplicates each belongs to."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``docs`` that are the first of their group, all columns unchanged.
+
+    The first row is the one with the smallest doc_id (null last).  Documents
+    without words are no near duplicates and stay, and so do repeats of the
+    first row that have its id and text.
+    """
+    rows = near_duplicates(docs, words, percent)
+    group = F.coalesce(F.col("component"), F.xxhash64("doc_id", "text_key"))
+    first = rows.groupBy(group, F.col("n_shingles") > 0).agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    ).select(F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key"))
+    return docs.join(first, same, "left_semi")

@@ -37,12 +37,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, A-Z in lower case, and the offsets of each text's first word.
+    """A 64-bit hash of every word, A-Z in lower case, and the offsets of each text's first word."""
+    data, bounds = text_bytes(texts)
+    hashes, starts = hash_words(data, bounds)
+    return hashes, np.searchsorted(starts, bounds)
+
+
+def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the first byte of every word in ``data``, which is cut at ``bounds``.
 
     Different words of a corpus share a hash with a probability below 2^-20
     even among millions of distinct words.
     """
-    data, bounds = text_bytes(texts)
     solid = ~_BLANK[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[bounds] = True
@@ -55,4 +61,4 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes, starts
