@@ -185,17 +185,17 @@ def covered_stretches(docs: DataFrame, shards: int, blocks: int) -> DataFrame:
 
     def match(frame: pd.DataFrame) -> pd.DataFrame:
         rows = [unpack(s, *SEGMENT) for s in frame["segments"]]
-        texts = frame["text"].tolist()
+        texts = [unpack(t, np.uint8)[0] for t in frame["text"]]
         del frame
         found: dict[int, list] = {}
         for piece in range(PARTS):
             fields, text = [], []
-            for row, packed in zip(rows, texts):
+            for row, data in zip(rows, texts):
                 first, last = np.searchsorted(row[4], [piece, piece + 1])
                 if first < last:
                     fields.append([a[first:last] for a in row[:4]])
                     begin = int(row[3][:first].sum())
-                    text.append(unpack(packed, np.uint8)[0][begin:begin + int(row[3][first:last].sum())].copy())
+                    text.append(data[begin:begin + int(row[3][first:last].sum())])
             if not fields:
                 continue
             ids, tag, begin, length = (np.concatenate(a) for a in zip(*fields))
