@@ -5,8 +5,9 @@ retained if the words that follow it diverge from those of the corpus at
 large: two random followers are the same word ``DIVERGENCE`` times as often
 (a Renyi divergence of order 2).  Contexts that hold more than one in
 ``FREQUENT`` training tokens are always retained.  The next word's probability
-under a state is its count, smoothed with ``SMOOTHING`` counts spread like the
-prediction of the next shorter state; the root smooths word counts with a
+under a state is its count, smoothed with as many more counts as the state has
+distinct followers (a frequent state: a quarter of its own count), spread like
+the prediction of the next shorter state; the root smooths word counts with a
 tenth each.  A word is predicted by the longest retained suffix of what
 precedes it in its text.
 
@@ -37,7 +38,6 @@ from fleetlake.workspace import new_work_dir, unique_name
 CONTEXT_WORDS = 2
 DIVERGENCE = 10.0
 FREQUENT = 1_000
-SMOOTHING = 1.0
 FOLDS = 10
 BLOCK_BYTES = 8 << 20
 END = np.uint64(0x5851F42D4C957F2D)
@@ -69,7 +69,7 @@ class Block:
         self.training = np.repeat(~texts["held_out"].to_numpy(dtype=bool), self.lengths)
         self.shards, self.total = shards, total
         self.answers = {(r.length, r.shard): r.answer for r in answers.itertuples()}
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.context = np.zeros(len(self.tokens), dtype=np.uint64)
 
     def questions(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +80,7 @@ class Block:
             spread = np.ones(len(at), dtype=bool)
         else:
             # The count of a context is that of its last word after the words before.
-            _, counts, _, _ = self.levels[length - 1]
+            counts = self.levels[length - 1][0]
             at = np.flatnonzero(self.place >= length)
             at = at[counts[at - 1] > 1]
             seen = counts[at - 1]
@@ -103,11 +103,10 @@ class Block:
         for number in np.flatnonzero(np.diff(ends)).tolist():
             answer = unpack(self.answers[length, number], False).view(np.int64)
             value[order[ends[number]:ends[number + 1]]] = answer
-        counts, retained = np.zeros(len(self.tokens), np.int64), np.zeros(len(self.tokens), bool)
-        contexts = np.zeros(len(self.tokens), np.int64)
-        counts[at], contexts[at] = value[of] >> 1, seen
-        retained[at] = (value[of] & 1 == 1) | (seen * FREQUENT > self.total)
-        self.levels.append((at, counts, contexts, retained))
+        counts, contexts, followers = np.zeros((3, len(self.tokens)))
+        counts[at], contexts[at] = value[of] >> 32, seen
+        followers[at] = np.where(seen * FREQUENT > self.total, seen / 4, value[of] & 0xFFFFFFFF)
+        self.levels.append((counts, contexts, followers))
 
     def ask(self, length: int) -> pd.DataFrame:
         asked, shard, of, at, _ = self.questions(length)
@@ -133,20 +132,21 @@ def _ask(length: int, shards: int, total: int):
 
 
 def _answer(length: int, repeats: float):
-    """A shard's answers: for every pair asked, twice its training count, plus one if its context is retained."""
+    """A shard's answers: for every pair asked, its training count, and its context's distinct followers if retained."""
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         asked = [unpack(a, True) for a in rows["asked"]]
         counts = np.concatenate([unpack(c, False) for c in rows["counts"]]).astype(np.float64)
         pairs, of = np.unique(np.concatenate(asked), return_inverse=True)
         total = np.bincount(of, weights=counts)
-        retained = np.zeros(len(pairs), dtype=np.int64)
+        followers = np.zeros(len(pairs), dtype=np.int64)
         if length:
             _, group = np.unique(pairs & ~_FOLLOWER, return_inverse=True)
             seen = np.bincount(group, weights=total)
             same = np.bincount(group, weights=total * (total - 1))
-            retained = (same > DIVERGENCE * repeats * seen * (seen - 1))[group].astype(np.int64)
-        value = (2 * total.astype(np.int64) + retained)[of]
+            distinct = np.bincount(group, weights=total > 0).astype(np.int64)
+            followers = np.where(same > DIVERGENCE * repeats * seen * (seen - 1), distinct, 0)[group]
+        value = ((total.astype(np.int64) << 32) + followers)[of]
         parts = np.split(value, np.cumsum([len(a) for a in asked])[:-1])
         out = pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "length": length,
                             "answer": [pack(p.view(np.uint64), False) for p in parts]})
@@ -194,12 +194,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
         block = Block(own, shards, answered, total)
         for length in range(CONTEXT_WORDS + 1):
             block.read(length)
-        counts = block.levels[0][1]
+        counts = block.levels[0][0]
         base = (counts + 0.1) / (total + 0.1 * (known + 1))
         chance = base.copy()
-        for _, joint, contexts, retained in block.levels[1:]:
-            better = (joint + SMOOTHING * chance) / (contexts + SMOOTHING)
-            chance = np.where(retained, better, chance)
+        for joint, contexts, followers in block.levels[1:]:
+            better = (joint + followers * chance) / np.maximum(contexts + followers, 1)
+            chance = np.where(followers > 0, better, chance)
         add = lambda x: np.add.reduceat(x, block.bounds[:-1])
         return pd.DataFrame({
             "doc_id": own["doc_id"].astype("Int64"), "held_out": own["held_out"], "n_tokens": block.lengths,
