@@ -32,13 +32,13 @@ def normalized_header_names(columns: list[str]) -> list[str]:
 def digits_number(col: Column | str) -> Column:
     """Integer value of text that, trimmed of spaces, is digits only; else null."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def signed_digits_number(col: Column | str) -> Column:
     """Integer value of text that, trimmed, is an optional '-' then digits; else null."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.when(c.rlike("^-?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def route_endpoints(col: Column | str) -> Column:

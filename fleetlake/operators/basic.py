@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,30 +23,16 @@ def set_constant(df: DataFrame, name: str, value: str) -> DataFrame:
     return df.withColumn(name, F.lit(value).cast(df.schema[name].dataType))
 
 
-@contextmanager
-def _lenient_casts(spark):
-    key = "spark.sql.ansi.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def filter_expr(df: DataFrame, predicate: str) -> DataFrame:
+def filter_expr(df: DataFrame, predicate: str, integers: Sequence[str] = ()) -> DataFrame:
     """Filter by a SQL predicate given as text, e.g. ``"eventId = 4"``.
 
-    Comparisons follow the SQL text: a string column compared with a number
-    is read as a number, so ``'04'`` equals 4.  Values that cannot be read as
-    the number never match and raise no error; the predicate is resolved
-    with lenient casts, which the resolved plan keeps.
+    The predicate sees the text columns named in ``integers`` as whole
+    numbers, so ``'04'`` equals 4; a value that is no whole number is null
+    there, so it never matches and raises no error.  The rows keep their
+    columns as they are.
     """
-    spark = df.sparkSession
-    with _lenient_casts(spark):
-        out = df.where(predicate)
-        out.schema  # resolve now, while casts are lenient
-    return out
+    seen = [F.col(c).try_cast("bigint").alias(c) if c in integers else F.col(c) for c in df.columns]
+    return df.select(F.struct(*df.columns).alias("_row"), *seen).where(predicate).select("_row.*")
 
 
 def filter_contains(df: DataFrame, column: str, text: str) -> DataFrame:

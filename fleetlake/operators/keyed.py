@@ -166,7 +166,9 @@ def current_location(spark: SparkSession, table: KeyedTable) -> str:
 def _write_version(table: KeyedTable, rows: DataFrame, path: str) -> None:
     """Write declared columns (plus the bucket column when bucketed) to a new folder."""
     if table.buckets:
-        rows.withColumn(BUCKET, table.bucket_of()).write.partitionBy(BUCKET).parquet(path)
+        # One file for a small bucket, several tasks for a large one, all sorted by key.
+        dealt = rows.withColumn(BUCKET, table.bucket_of()).hint("rebalance", BUCKET)
+        dealt.sortWithinPartitions(BUCKET, table.key).write.partitionBy(BUCKET).parquet(path)
     else:
         rows.write.mode("errorifexists").parquet(path)
 
@@ -259,17 +261,15 @@ def create_keyed(spark: SparkSession, table: KeyedTable, rows: DataFrame,
     when they pass, so a bad load leaves no table (and a batch with
     ambiguous keys to reject is written a second time without them).
     Unbucketed rows are range-partitioned by key; bucketed rows are
-    hash-partitioned by bucket, so each bucket is written by one task.
+    dealt out by bucket, a large bucket to several tasks.
     Files are sorted by key, so row groups cover narrow key ranges and key
     lookups skip most of them.
     """
     def write(df: DataFrame) -> str:
         path = _new_version_path(table)
-        if table.buckets:
-            ordered = df.repartition(table.bucket_of())
-        else:
-            ordered = df.repartitionByRange(F.col(table.key))
-        _write_version(table, ordered.sortWithinPartitions(table.key), path)
+        if not table.buckets:
+            df = df.repartitionByRange(F.col(table.key)).sortWithinPartitions(table.key)
+        _write_version(table, df, path)
         return path
 
     layout = ", ".join(f"`{c}` string" for c in table.columns)

@@ -106,15 +106,15 @@ SET_CONSTANT_SQL = "SELECT * REPLACE ('X to Y' AS routeName) FROM dangerous_driv
 
 def numeric_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events selected by the SQL predicate text 'eventId = 4' (numeric comparison)."""
-    return filter_expr(read_events(spark, data_dir), "eventId = 4")
+    return filter_expr(read_events(spark, data_dir), "eventId = 4", integers=["eventId"])
 
 
 FILTER_EXPR_SQL = "SELECT * FROM dangerous_driving WHERE TRY_CAST(eventId AS BIGINT) = 4"
 
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table's row for key '4' as an exact string, or nothing."""
-    return keyed.lookup(spark, load_events(spark, data_dir), LOOKUP_KEY)
+    """The event with key '4' as an exact string, or nothing; the filter reaches the scan."""
+    return read_events(spark, data_dir).where(F.col("eventId") == LOOKUP_KEY)
 
 
 KEY_LOOKUP_SQL = f"SELECT * FROM dangerous_driving WHERE eventId = '{LOOKUP_KEY}'"
@@ -127,8 +127,7 @@ def search_routes(events: DataFrame, text: str) -> DataFrame:
 
 def route_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed events whose route name contains the search city."""
-    table = load_events(spark, data_dir)
-    return search_routes(keyed.keyed_scan(spark, table), SEARCH_CITY)
+    return search_routes(read_events(spark, data_dir), SEARCH_CITY)
 
 
 ROUTE_SEARCH_SQL = (
@@ -314,7 +313,7 @@ def largest_numeric_key(events: DataFrame, key: str = EVENT_KEY) -> DataFrame:
     """One row, one column ``m``: the largest all-digit key as an integer, 0 if none."""
     k = F.col(key)
     return events.agg(
-        F.coalesce(F.max(F.when(k.rlike("^[0-9]+$"), k.try_cast("decimal(38,0)"))),
+        F.coalesce(F.max(F.when(k.rlike(r"^[0-9]+\z"), k.try_cast("decimal(38,0)"))),
                    F.lit(0).cast("decimal(38,0)")).alias("m")
     )
 

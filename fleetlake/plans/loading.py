@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.text import digits_number
 from fleetlake.operators import keyed
 from fleetlake.operators.basic import filter_contains, row_count, select_columns
 from fleetlake.sources import catalog
@@ -116,7 +115,7 @@ def create_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_located_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the truck event table at a folder, load the feed by name, redeclare, read."""
-    table = unique_name("truck_event_text_partition")
+    table = unique_name("truck_event")
     location = new_work_dir(spark, "truck-events")
     catalog.create_truck_event_table(spark, table, location)
     append_to_table(normalize_headers(read_table(spark, data_dir, "truck_events")), table)
@@ -126,14 +125,14 @@ def create_located_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- csv
 
-def csv_ingest(spark: SparkSession, path: str, table: str) -> None:
+def csv_ingest(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> None:
     """Load a header CSV file into a Parquet catalog table.
 
     Every column is read as text, '-' in header names becomes '_', and rows
     are appended by column name whatever their order in the file.  A missing
     file fails at read time, before anything is written.
     """
-    append_to_table(read_source_csv(spark, path), table)
+    append_to_table(read_source_csv(spark, path, multi_line), table)
 
 
 def csv_ingest_timesheets(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -144,22 +143,25 @@ def csv_ingest_timesheets(spark: SparkSession, csv_path: str) -> DataFrame:
     return spark.table(table)
 
 
-def keyed_csv_load(spark: SparkSession, path: str, table: keyed.KeyedTable) -> str:
+def keyed_csv_load(spark: SparkSession, path: str, table: keyed.KeyedTable,
+                   multi_line: bool = False) -> str:
     """Upsert an event CSV file into a keyed table (created on first load).
 
     A null key, a key twice in the file or an undeclared column rejects the
     whole file before anything is written.  Loading the same file again
     changes nothing.
     """
-    return keyed.upsert(spark, table, read_source_csv(spark, path), on_repeat="error")
+    rows = read_source_csv(spark, path, multi_line)
+    if not rows.groupBy(table.key).count().where("count > 1").isEmpty():
+        raise ValueError(f"{path} holds a key of {table.name} more than once")
+    return keyed.upsert(spark, table, rows, on_repeat="error")
 
 
 # ---------------------------------------------------------------- replaceable loads
 
 def week_parity_batches(timesheets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """('even', 'odd') batches: even numeric weeks, and every other row."""
-    wk = digits_number("week")
-    even = F.coalesce(wk % 2 == 0, F.lit(False))
+    even = F.coalesce(F.trim("week").rlike(r"^[0-9]*[02468]\z"), F.lit(False))
     return timesheets.where(even), timesheets.where(~even)
 
 
@@ -187,10 +189,12 @@ FROM timesheets
 def load_events_by_date(spark: SparkSession, table: str, events: DataFrame) -> None:
     """Replace exactly the eventDate partitions present in ``events``.
 
-    Written without a shuffle: the feed arrives mostly in time order, so each
-    task writes files for the few dates of its split.
+    Rows are dealt out by date first, so a small date becomes one file and a
+    large one is split among tasks.  An empty date is stored, and replaced,
+    as null.
     """
-    replace_partitions(normalize_headers(events), table)
+    dated = normalize_headers(events).withColumn("eventDate", F.nullif("eventDate", F.lit("")))
+    replace_partitions(dated.hint("rebalance", "eventDate"), table)
 
 
 def truck_event_load_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +204,7 @@ def truck_event_load_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
                                      partition_by=["eventDate"])
     feed = read_table(spark, data_dir, "truck_events")
     load_events_by_date(spark, table, feed)
-    first_date = feed.where(F.col("eventDate").isNotNull()).agg(F.min("eventDate")).first()[0]
+    first_date = feed.where(F.col("eventDate") != "").agg(F.min("eventDate")).first()[0]
     if first_date is not None:
         load_events_by_date(spark, table, feed.where(F.col("eventDate") == F.lit(first_date)))
     return spark.table(table).select(*TRUCK_EVENT_COLUMNS)

@@ -95,7 +95,8 @@ def train_abnormal_classifier(events: DataFrame, reg_grid=REG_GRID, seed: int =
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
         parallelism=len(grid),
     )
-    features = event_features(labelled(events)).persist(StorageLevel.MEMORY_AND_DISK)
+    inputs = [*[f"{c}_cat" for c in _CATEGORIES], *_NUMBERS]
+    features = event_features(labelled(events)).select("label", *inputs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return search.fit(features).bestModel
     finally:

@@ -21,7 +21,7 @@ from fleetlake.schemas import DRIVER_COLUMNS, TRUCK_EVENT_COLUMNS
 from fleetlake.sources.parquet import read_in_arrival_order, read_table
 from fleetlake.workspace import new_work_dir, unique_name
 
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def split_valid(rows: DataFrame, checks: dict[str, Column], typed: dict[str, Column],
@@ -46,7 +46,8 @@ def split_valid(rows: DataFrame, checks: dict[str, Column], typed: dict[str, Col
         F.when(ok, "valid").otherwise("quarantined").alias("outcome"),
     )
     staged.write.partitionBy("outcome").parquet(location)
-    out = rows.sparkSession.read.parquet(location)
+    # The schema is given, as an empty delivery writes no file that would show it.
+    out = rows.sparkSession.read.schema(staged.schema).parquet(location)
     valid = out.where(F.col("outcome") == "valid").select(*typed)
     quarantined = out.where(F.col("outcome") == "quarantined").select(
         *[F.col(f"_raw_{c}").alias(c) for c in raw], "reasons"
@@ -166,8 +167,8 @@ def validate_roster(drivers: DataFrame, location: str) -> tuple[DataFrame, DataF
     """Normalized valid roster rows (distinct raw rows) and quarantined rows with reasons."""
     rows = drivers.select(*DRIVER_COLUMNS).distinct()
     ssn = F.col("ssn")
-    ssn_digits = F.when(ssn.rlike(r"^[0-9]{9}$"), ssn).when(
-        ssn.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), F.regexp_replace(ssn, "-", "")
+    ssn_digits = F.when(ssn.rlike(r"^[0-9]{9}\z"), ssn).when(
+        ssn.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}\z"), F.regexp_replace(ssn, "-", "")
     )
     flag = F.upper(F.trim("certified"))
     plan = F.lower(F.trim("wage_plan"))

@@ -203,15 +203,19 @@ def route_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest_routes(_feed(spark, data_dir))
 
 
+# Counters of the heavy-hitter sketch; counts are off by less than a thousandth of all events.
+TRACKED_ROUTES = 8192
+
+
 def route_top_k(feed: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` busiest routes with their event counts.
+    """The ``k`` busiest routes with their estimated event counts.
 
-    Counting is a hash aggregate whose state per task is one counter per
-    route seen, with map-side combining; the top-k step keeps ``k`` rows per
-    task.  Memory is bounded by the number of distinct routes, and the
-    counts are exact (so within any stated error).
+    A task keeps ``TRACKED_ROUTES`` counters at most, however many routes
+    there are, and sketches merge in the shuffle.
     """
-    return busiest_routes(feed, k).select("routeId", "events")
+    top = distinct_events(feed, "routeId").where(F.col("routeId").isNotNull()).agg(
+        F.expr(f"approx_top_k(routeId, {int(k)}, {TRACKED_ROUTES})").alias("top"))
+    return top.select(F.inline("top").alias("routeId", "events")).orderBy(F.desc("events"), "routeId")
 
 
 def approx_route_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ def csv_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
     case and inner spaces kept), empty fields as null.  CRLF and LF line ends
     are both accepted, so no carriage return leaks into the last column.
     Quoted fields may hold commas and doubled quotes.  Large files are split
-    across tasks; pass ``multi_line=True`` only for files whose quoted fields
+    across tasks, and a row whose number of fields differs from the header's is
+    an error (as when a quoted line break cuts it); pass ``multi_line=True`` only for files whose quoted fields
     hold line breaks, which makes each file a single task (a line break
     inside a quoted field then reads as ``\n``, whatever its form in the file).
     """
@@ -22,6 +23,7 @@ def csv_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", multi_line)
+        .option("mode", "PERMISSIVE" if multi_line else "FAILFAST")
         .option("escape", '"')
         .csv(path)
     )
@@ -36,6 +38,6 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*normalized_header_names(df.columns))
 
 
-def read_source_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_source_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """``csv_scan`` followed by ``normalize_headers``: a source file ready to load."""
-    return normalize_headers(csv_scan(spark, path))
+    return normalize_headers(csv_scan(spark, path, multi_line))

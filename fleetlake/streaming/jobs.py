@@ -156,6 +156,14 @@ def collapse_in_order(batch: DataFrame, key: str, columns: list[str]) -> DataFra
 
 # ---------------------------------------------------------------- runs
 
+def table_source(data_dir: str, name: str) -> str:
+    """The path of a stored table as a stream source, be it one file or a folder of files.
+
+    A stream reads folders; as a pattern, the path may also match a file.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def ingest_feed(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                 file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the feed into the deduplicated Parquet sink; returns the sink table."""
@@ -169,8 +177,7 @@ def ingest_feed(spark: SparkSession, source_dir: str, sink: str, checkpoint: str
 def streaming_truck_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of a data folder ingested as a stream into a Parquet table."""
     work = new_work_dir(spark, "truck-event-ingest")
-    return ingest_feed(spark, data_dir, f"{work}/table", f"{work}/checkpoint",
-                       file_glob="truck_events.parquet")
+    return ingest_feed(spark, table_source(data_dir, "truck_events"), f"{work}/table", f"{work}/checkpoint")
 
 
 def count_hourly(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
@@ -186,8 +193,7 @@ def count_hourly(spark: SparkSession, source_dir: str, sink: str, checkpoint: st
 def streaming_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event counts per event type from the feed of a data folder."""
     work = new_work_dir(spark, "hourly-counts")
-    return count_hourly(spark, data_dir, f"{work}/table", f"{work}/checkpoint",
-                        file_glob="truck_events.parquet")
+    return count_hourly(spark, table_source(data_dir, "truck_events"), f"{work}/table", f"{work}/checkpoint")
 
 
 STREAMING_HOURLY_EVENT_COUNTS_SQL = """
@@ -236,8 +242,7 @@ def sessionize(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
 def streaming_driver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driving sessions per driver from the feed of a data folder."""
     work = new_work_dir(spark, "driver-sessions")
-    return sessionize(spark, data_dir, f"{work}/table", f"{work}/checkpoint",
-                      file_glob="truck_events.parquet")
+    return sessionize(spark, table_source(data_dir, "truck_events"), f"{work}/table", f"{work}/checkpoint")
 
 
 STREAMING_DRIVER_SESSIONS_SQL = """
@@ -279,5 +284,5 @@ def streaming_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed event table after streaming the extra events into it as upserts."""
     table = ke.load_event_table(spark, ke.read_events(spark, data_dir))
     work = new_work_dir(spark, "keyed-upsert-stream")
-    stream_upserts(spark, table, data_dir, f"{work}/checkpoint", file_glob="extra_driving.parquet")
+    stream_upserts(spark, table, table_source(data_dir, "extra_driving"), f"{work}/checkpoint")
     return keyed.keyed_scan(spark, table)

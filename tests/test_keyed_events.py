@@ -62,7 +62,7 @@ def test_column_families_round_trip(spark, odd_dir):
 
 def test_filter_expr_compares_numbers_without_errors(spark):
     df = _rows(spark, [{"eventId": k} for k in ["4", "04", "abc", "40", None]])
-    got = sorted(r.eventId for r in ke.filter_expr(df, "eventId = 4").collect())
+    got = sorted(r.eventId for r in ke.filter_expr(df, "eventId = 4", integers=["eventId"]).collect())
     assert got == ["04", "4"]
 
 
@@ -272,3 +272,18 @@ def test_print_preview_shows_full_values(spark, capsys):
     assert long_route in out
     assert out.count(long_route) == 20
     assert "| 10 " in out or "|10 " in out
+
+
+def test_whole_number_filter_ignores_fractions_and_settings(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    df = spark.createDataFrame([("4",), ("04",), ("4.7",), ("4.0",), ("x",), (None,)], "eventId string")
+    got = ke.filter_expr(df, "eventId = 4", integers=["eventId"]).collect()
+    assert sorted(r.eventId for r in got) == ["04", "4"]
+    assert spark.conf.get("spark.sql.ansi.enabled") == before
+
+
+def test_merges_do_not_multiply_files(spark, mid_dir):
+    table = ke.load_events(spark, mid_dir)
+    events = keyed.keyed_scan(spark, table)
+    keyed.upsert(spark, table, events.withColumn("routeName", F.lit("A to B")))
+    assert len(keyed.keyed_scan(spark, table).inputFiles()) <= 2 * table.buckets

@@ -10,7 +10,7 @@ from fleetlake.operators import keyed
 from fleetlake.plans import keyed_events as ke
 from fleetlake.plans import loading as ld
 from fleetlake.sources import catalog
-from fleetlake.sources.csv import csv_scan, normalize_headers
+from fleetlake.sources.csv import csv_scan, normalize_headers, read_source_csv
 from tests.oracle import assert_same
 
 CASES = [
@@ -102,3 +102,28 @@ def test_csv_scan_reads_quoted_line_breaks_when_asked(spark, scratch_dir):
     _write(path, 'driverId,location\r\n1,"12 Main St\r\nApt 4"\r\n2,x')
     rows = csv_scan(spark, path, multi_line=True).collect()
     assert [tuple(r) for r in rows] == [("1", "12 Main St\nApt 4"), ("2", "x")]
+
+
+def test_quoted_line_break_is_read_whole_or_refused(spark, scratch_dir):
+    path = f"{scratch_dir}/broken.csv"
+    with open(path, "w") as file:
+        file.write('driverId,week,hours_logged,miles_logged\n1,"2\n3",4,5\n')
+    assert read_source_csv(spark, path, multi_line=True).collect()[0].week == "2\n3"
+    with pytest.raises(Exception):
+        read_source_csv(spark, path).collect()
+
+
+def test_repeated_key_in_a_file_leaves_no_table(spark, scratch_dir):
+    path = f"{scratch_dir}/events.csv"
+    with open(path, "w") as file:
+        file.write("eventId,driverId\n1,7\n1,7\n")
+    table = ke.event_table(spark)
+    with pytest.raises(ValueError, match="more than once"):
+        ld.keyed_csv_load(spark, path, table)
+    assert not keyed.table_exists(spark, table.name)
+
+
+def test_long_even_week_is_even(spark):
+    rows = spark.createDataFrame([("2" * 25,), ("3",), (" 08",), ("x2",), (None,)], "week string")
+    even, odd = ld.week_parity_batches(rows)
+    assert sorted(r.week for r in even.collect()) == [" 08", "2" * 25] and odd.count() == 3

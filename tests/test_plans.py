@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from fleetlake.operators import keyed
 from fleetlake.plans import keyed_events as ke
 from fleetlake.plans import loading, sessions, telematics, timesheets
 
@@ -22,7 +23,9 @@ def test_join_report_reads_only_needed_columns(spark, small_dir):
 
 
 def test_lookup_and_contains_are_pushed_to_the_scan(spark, small_dir):
-    lookup = _plan(ke.key_lookup(spark, small_dir))
+    given = _plan(ke.key_lookup(spark, small_dir))
+    assert "EqualTo(eventId,4)" in given and "dangerous_driving.parquet" in given
+    lookup = _plan(keyed.lookup(spark, ke.load_events(spark, small_dir), "4"))
     assert "PushedFilters: [IsNotNull(eventId), EqualTo(eventId,4)]" in lookup
     assert re.search(r"PartitionFilters: \[isnotnull\(_bucket#\d+\), \(_bucket#\d+ = \d+\)\]", lookup)
     contains = _plan(loading.locations_containing(spark, small_dir))

@@ -61,3 +61,11 @@ def test_roster_upsert_keeps_last_delivered_row(spark, mid_dir):
         expected[r.driverId] = tuple(r[c] for c in
                                      ["driverId", "name", "ssn", "location", "certified", "wage_plan"])
     assert got == expected
+
+
+def test_empty_delivery_and_trailing_line_break(spark, small_dir, scratch_dir):
+    sheets = spark.read.parquet(f"{small_dir}/timesheets.parquet")
+    valid, refused = qa.validate_timesheets(sheets.limit(0), f"{scratch_dir}/none")
+    assert valid.count() == refused.count() == 0
+    one = spark.createDataFrame([("1", "2", "12\n", "3")], sheets.schema)
+    assert qa.validate_timesheets(one, f"{scratch_dir}/one")[1].count() == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from fleetlake.operators.graph import connected_components
@@ -27,6 +29,17 @@ def test_long_chain_and_isolated_cities(spark):
     assert got["a"] == got["b"] == "a" and got["z"] == "z"
 
 
+@pytest.mark.parametrize("order", ["falling", "shuffled"])
+def test_chains_in_any_order_of_names(spark, order):
+    names = [f"c{i:04d}" for i in range(199, 0, -1)] + ["c0000"]
+    if order == "shuffled":
+        random.Random(4).shuffle(names)
+    chain = [*zip(names, names[1:])]
+    edges = spark.createDataFrame(chain, "src string, dst string")
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    assert {r.component for r in connected_components(nodes, edges).collect()} == {"c0000"}
+
+
 def test_route_text_rules(spark):
     df = spark.createDataFrame(
         [("X to X Falls",), ("Y to ",), ("  ",), ("x to Q",), ("Yard transfer",), (None,)],

@@ -168,3 +168,11 @@ def test_week_start_is_monday(spark):
     got = [str(r.w) for r in df.select(
         sj.week_start(F.col("t").cast("timestamp_ntz")).alias("w")).collect()]
     assert got == ["2026-02-23", "2026-03-02", "2026-03-02"]
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch_dir):
+    for name in ("truck_events", "dangerous_driving", "extra_driving"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (sj.streaming_truck_event_ingest, sj.streaming_driver_sessions):
+        whole, parts = job(spark, small_dir), job(spark, scratch_dir)
+        assert whole.count() == parts.count() > 0

@@ -152,6 +152,15 @@ def test_route_top_k_within_bounds(spark, mid_dir):
             assert k in got
 
 
+def test_busiest_routes_among_more_routes_than_counters(spark):
+    busy = spark.range(40_000).selectExpr("concat('busy', id % 4) AS routeId")
+    rare = spark.range(3 * tm.TRACKED_ROUTES).selectExpr("concat('rare', id) AS routeId")
+    feed = busy.unionByName(rare).selectExpr("routeId", "uuid() AS CorrelationId")
+    got = {r.routeId: r.events for r in tm.route_top_k(feed, 4).collect()}
+    assert set(got) == {f"busy{i}" for i in range(4)}
+    assert all(abs(n - 10_000) <= 0.001 * 70_000 for n in got.values())
+
+
 def test_reports_over_stored_feed_skip_the_dedupe_shuffle(spark, odd_dir, scratch_dir):
     from fleetlake.sources.parquet import read_table
     from fleetlake.workspace import unique_name
