@@ -130,7 +130,10 @@ class LineField:
 
 def train(texts: list[str], labels: list[int]) -> LineField:
     """Fit a field by gradient ascent on the likelihood of the lines' labels."""
-    features, visible, bounds = line_features(pa.array(texts, pa.large_string()))
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], names=["text"])
+    parts = [line_features(part.column(0)) for part in by_size(batch)] or [line_features(batch.column(0))]
+    features = np.concatenate([own for own, _, _ in parts])
+    bounds = np.append(0, np.cumsum(np.concatenate([np.diff(lines) for _, _, lines in parts])))
     base_rate = float(np.mean(labels)) if labels else 1.0
     mean = features.mean(axis=0) if len(features) else np.zeros(features.shape[1])
     scale = (features.std(axis=0) if len(features) else np.zeros(features.shape[1])) + 1e-3
