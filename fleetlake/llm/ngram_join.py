@@ -8,14 +8,19 @@ partitions, and for each group every subset that leaves ``SPARED`` partitions
 out gives one signature.  Linked sets share a signature, because ``k``
 differences cannot touch more than ``SPARED`` partitions of every group.
 
-Documents with the same set are one node.  The members of a signature's
-bucket are compared with one pivot, the member that shares signatures with
-the most others (the text that the others were copied from, if it is there);
-where this leaves several components in a
-bucket, members of different components are paired if their sketches allow a
-link: a set's sketch is the parity of its shingles in each of ``SKETCH_BITS``
-cells, and two sketches never differ in more cells than the sets in shingles.
-No link is lost, and no bucket is expanded into all its pairs.
+Documents with the same set are one node.  Signatures
+travel packed, many to a row, to the shard that tells which of them several
+nodes have; an Arrow batch sends each signature there only once, however many
+of its nodes have it.
+
+The members of a signature's bucket are compared with one pivot, the member
+that shares signatures with the most others (the text that the others were
+copied from, if it is there); where this leaves several components in a
+bucket, members of different components are paired.  Shingles are only
+fetched for pairs whose sketches allow a link: a set's sketch is the parity of
+its shingles in each of ``SKETCH_BITS`` cells, and two sketches never differ in
+more cells than the sets in shingles.  No link is lost, and no bucket is
+expanded into all its pairs.
 
 Shingles and sets are told apart by 64-bit hashes.  A document of one or two
 words has one shingle; one without words (or with a null text) links with
@@ -28,12 +33,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.arrow_text import by_size
 from fleetlake.llm.corpus import read_corpus_table, text_or_empty
+from fleetlake.llm.packing import pack, unpack
 from fleetlake.llm.words import mix, word_hashes
 from fleetlake.operators.graph import connected_components
 from fleetlake.workspace import new_work_dir
@@ -43,6 +50,8 @@ SIMILAR_PERCENT = 90
 # Partitions of a group, and how many of them a signature leaves out.
 GROUP_PARTITIONS, SPARED = 2, 1
 SKETCH_BITS = 512
+# Bytes of text whose signatures one shard holds.
+SHARD_BYTES = 32 << 20
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -104,40 +113,105 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((cells & 1).astype(bool)).view(np.int64)
 
 
-def _sets(docs: DataFrame, columns: list[str], words: int, percent: int, with_shingles: bool) -> DataFrame:
-    """``columns`` of each row with its set's node, size, sketch and signatures (or shingles)."""
-    kept = docs.select(*columns).schema
-    arrays = "shingles" if with_shingles else "signatures"
+def _nodes(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id, text_key and the set's node, size and sketch for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_size(batch):
-                sets = list(shingle_sets(part.column(part.num_columns - 1), words))
-                nodes = [set_hash(s) for s in sets]
-                listed = sets if with_shingles else [signatures(s, percent) if len(s) else s for s in sets]
+                sets = list(shingle_sets(part.column(2), words))
                 yield pa.RecordBatch.from_arrays(
-                    part.columns[:-1] + [
-                        pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                    part.columns[:2] + [
+                        pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
-                        pa.array([x.view(np.int64) for x in listed], pa.list_(pa.int64())),
                     ],
-                    names=[*part.schema.names[:-1], "node", "size", "sketch", arrays],
+                    names=["doc_id", "text_key", "node", "size", "sketch"],
                 )
 
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
-    return docs.select(*columns, text_or_empty().alias("text")).mapInArrow(
-        run, f"{fields}node long, size long, sketch array<long>, {arrays} array<long>"
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), text_or_empty().alias("text")).mapInArrow(
+        run, f"doc_id {key}, text_key long, node long, size long, sketch array<long>"
     )
 
 
-def _similarities(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the number of shingles they share and the size of their union."""
-    one = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
-    two = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.join(one, "a").join(two, "b").select(
-        "a", "b", both.alias("common"), (F.size("a_set") + F.size("b_set") - both).alias("united")
-    )
+def _shingles(docs: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) of the texts of ``docs``, each node once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_size(batch):
+                sets = list(shingle_sets(part.column(0), words))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([set_hash(s) for s in sets], pa.int64()),
+                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "shingles"])
+
+    sets = docs.select(text_or_empty().alias("text")).mapInArrow(run, "node long, shingles array<long>")
+    return sets.groupBy("node").agg(F.first("shingles").alias("shingles"))
+
+
+def _packed(signed: np.ndarray, owners: np.ndarray, shards: int) -> pa.RecordBatch:
+    """The signatures of one batch of nodes, one row per shard.
+
+    A signature's first node goes to the signature's shard.  Its other nodes
+    need no further look, as the signature is known to be shared, and go to
+    shards of their own (negative numbers).  An owner's lowest bit tells that
+    the signature is known to be shared.
+    """
+    order = np.lexsort((owners, signed))
+    signed, owners = signed[order], owners[order]
+    again = np.append(False, signed[1:] == signed[:-1])
+    known = again | np.append(again[1:], False)
+    shard = (signed % np.uint64(shards)).astype(np.int64)
+    shard = np.where(again, -1 - (owners % np.uint64(shards)).astype(np.int64), shard)
+    order = np.argsort(shard, kind="stable")
+    rows = []
+    for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+        nodes, of = np.unique(owners[part], return_inverse=True)
+        rows.append((shard[part[0]], pack(signed[part], True),
+                     pack(of.astype(np.uint64) * np.uint64(2) + known[part].astype(np.uint64), False), pack(nodes, True)))
+    types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["shard", "signatures", "owners", "nodes"])
+
+
+def _meet(rows: pd.DataFrame) -> pd.DataFrame:
+    """(signature, node) of a shard's signatures that several nodes have."""
+    marks = [unpack(o, False) for o in rows["owners"]]
+    signed = np.concatenate([unpack(s, True) for s in rows["signatures"]])
+    owners = np.concatenate([unpack(n, True)[m >> np.uint64(1)] for n, m in zip(rows["nodes"], marks)])
+    known = np.concatenate(marks) & np.uint64(1)
+    order = np.lexsort((owners, signed))
+    signed, owners, known = signed[order], owners[order], known[order]
+    starts = np.flatnonzero(np.append(True, signed[1:] != signed[:-1]))
+    fresh = np.append(True, owners[1:] != owners[:-1])
+    fresh[starts] = True
+    shared = (np.add.reduceat(fresh.astype(np.int64), starts) > 1) | (np.maximum.reduceat(known, starts) > 0)
+    kept = fresh & np.repeat(shared, np.diff(np.append(starts, len(signed))))
+    return pd.DataFrame({"signature": signed[kept].view(np.int64), "node": owners[kept].view(np.int64)})
+
+
+def shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(signature, node) of all signatures that several nodes have; a row may repeat."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(1, -(-size // SHARD_BYTES))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[int, np.ndarray] = {}
+            for part in by_size(batch):
+                for shingles in shingle_sets(part.column(0), words):
+                    node = set_hash(shingles)
+                    if len(shingles) and node not in found:
+                        # 48 bits do: signatures that are equal by chance only cost a comparison.
+                        found[node] = signatures(shingles, percent) >> np.uint64(16)
+            if found:
+                owners = np.array(list(found), dtype=np.int64).view(np.uint64)
+                yield _packed(np.concatenate(list(found.values())),
+                              np.repeat(owners, [len(s) for s in found.values()]), shards)
+
+    sent = docs.select(text_or_empty().alias("text")).mapInArrow(
+        send, "shard long, signatures binary, owners binary, nodes binary")
+    return sent.groupBy("shard").applyInPandas(_meet, "signature long, node long")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -154,56 +228,64 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    rows = stored(_sets(keyed, ["doc_id", "text_key"], words, percent, False), "rows")
-    nodes = rows.where("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.min("doc_id").alias("first_id"))
-    signed = rows.where("size > 0").groupBy("node", "size").agg(F.first("signatures").alias("signatures"))
+    def links_among(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (a, b) of nodes that are similar enough."""
+        # One document stands for each node; ids that repeat only bring sets that no pair asks for.
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        asked = stored(asked.join(nodes, "node").select("first_id").distinct(), f"{name}-asked")
+        texts = docs.select("doc_id", "text").join(asked, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+        shingles = stored(_shingles(texts, words), f"{name}-shingles")
+        one = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
+        two = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
+        compared = pairs.join(one, "a").join(two, "b").select(
+            "a", "b", F.size(F.array_intersect("a_set", "b_set")).alias("common"),
+            (F.size("a_set") + F.size("b_set")).alias("sizes"),
+        )
+        return stored(compared.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select(
+            F.col("a").alias("src"), F.col("b").alias("dst")), name)
+
+    # Two sketches that differ in more cells than linked sets can differ in shingles rule a link out.
+    cells = [F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("sketch")[i])) for i in range(SKETCH_BITS // 64)]
+    may_link = (100 + percent) * sum(cells[1:], cells[0]) <= (100 - percent) * (F.col("a_size") + F.col("size"))
+
+    rows = stored(_nodes(docs, words), "rows")
+    nodes = stored(rows.where("size > 0").groupBy("node").agg(
+        F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("first_id")), "nodes")
+    shared = stored(shared_signatures(docs, words, percent), "shared")
     bucket = Window.partitionBy("signature")
-    shared = stored(
-        signed.select("node", "size", F.explode("signatures").alias("signature"))
-        .withColumn("sharing", F.count(F.lit(1)).over(bucket)).where("sharing > 1"),
-        "shared",
+    members = stored(
+        shared.withColumn("sharing", F.count(F.lit(1)).over(bucket)).groupBy("node").agg(F.sum("sharing").alias("sharing")),
+        "members",
     )
-    members = stored(shared.groupBy("node").agg(F.sum("sharing").alias("sharing")), "members")
-    shared = stored(
-        shared.drop("sharing").join(members, "node")
-        .withColumn("pivot", F.max(F.struct("sharing", "node")).over(bucket)["node"]).drop("sharing"),
+    pivoted = stored(
+        shared.join(members, "node").withColumn("pivot", F.max(F.struct("sharing", "node")).over(bucket)["node"])
+        .where("pivot != node").select("signature", "node", "pivot"),
         "pivoted",
     )
-    # One document stands for each node; ids that repeat only bring sets that no pair asks for.
-    chosen = members.join(nodes, "node").select("first_id").distinct()
-    texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    shingles = stored(
-        _sets(texts, [], words, percent, True).groupBy("node").agg(
-            F.first("shingles").alias("shingles"), F.first("sketch").alias("sketch")), "shingles"
-    )
     members = members.select("node")
-
-    def linked(compared: DataFrame) -> DataFrame:
-        return compared.where(100 * F.col("common") >= percent * F.col("united")).select(
-            F.col("a").alias("src"), F.col("b").alias("dst"))
-
-    stars = shared.where("pivot != node").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = linked(stored(_similarities(stars, shingles), "compared"))
+    sketched = nodes.select("node", "size", "sketch")
+    pivots = sketched.select(*[F.col(c).alias(f"a_{c}") for c in sketched.columns])
+    stars = pivoted.select(F.col("pivot").alias("a_node"), "node").distinct().join(sketched, "node").join(
+        pivots, "a_node").where(may_link).select(F.col("a_node").alias("a"), F.col("node").alias("b"))
+    links = links_among(stored(stars, "stars"), "links")
     found = stored(connected_components(members, links), "found")
 
     placed = stored(
-        shared.join(found, "node").withColumn("low", F.min("component").over(bucket))
-        .withColumn("high", F.max("component").over(bucket)).where("low != high AND node != pivot")
-        .select("signature", "node", "size", "component").join(shingles.select("node", "sketch"), "node"),
+        pivoted.join(found, "node").withColumn("low", F.min("component").over(bucket))
+        .withColumn("high", F.max("component").over(bucket)).where("low != high")
+        .select("signature", "node", "component").join(sketched, "node"),
         "placed",
     )
     one = placed.select("signature", *[F.col(c).alias(f"a_{c}") for c in ("node", "size", "component", "sketch")])
-    cells = [F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("sketch")[i])) for i in range(SKETCH_BITS // 64)]
     apart = one.join(placed, "signature").where(
-        (F.col("a_node") < F.col("node")) & (F.col("a_component") != F.col("component"))
-        & ((100 + percent) * sum(cells[1:], cells[0]) <= (100 - percent) * (F.col("a_size") + F.col("size")))
+        (F.col("a_node") < F.col("node")) & (F.col("a_component") != F.col("component")) & may_link
     ).select(F.col("a_node").alias("a"), F.col("node").alias("b")).distinct()
-    more = linked(stored(_similarities(apart, shingles), "apart"))
+    more = links_among(stored(apart, "apart"), "more")
     components = connected_components(members, links.unionByName(more))
 
-    smallest = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = stored(smallest.select("node", "component", "first_id"), "components")
+    smallest = nodes.select("node", "first_id").join(components, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    smallest = stored(smallest, "components")
     ids = smallest.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = smallest.join(ids, "component").select("node", "component", "component_id")
     return rows.select("doc_id", "text_key", "node", "size").join(named, "node", "left").select(

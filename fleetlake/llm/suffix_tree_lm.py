@@ -27,11 +27,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.corpus import held_out, read_corpus_table, text_or_empty
+from fleetlake.llm.packing import pack, unpack
 from fleetlake.llm.words import mix, word_hashes
 from fleetlake.workspace import new_work_dir, unique_name
 
@@ -44,19 +44,6 @@ END = np.uint64(0x5851F42D4C957F2D)
 _FOLLOWER = np.uint64(0xFFFFFF)
 
 
-def pack(values: np.ndarray, sorted_: bool) -> bytes:
-    """64-bit values compressed byte plane by byte plane, sorted ones as differences."""
-    values = np.diff(values, prepend=values.dtype.type(0)) if sorted_ else values
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def unpack(packed: bytes, sorted_: bool) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), dtype=np.uint8)
-    values = np.ascontiguousarray(planes.reshape(8, -1).T).reshape(-1).view(np.uint64)
-    return np.cumsum(values, dtype=np.uint64) if sorted_ else values
-
-
 class Block:
     """A block of texts as tokens, with what the tree has answered so far."""
 
