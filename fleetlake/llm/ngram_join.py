@@ -18,8 +18,8 @@ that shares signatures with the most others (the text that the others were
 copied from, if it is there); where this leaves several components in a
 bucket, members of different components are paired.  Shingles are only
 fetched for pairs whose sketches allow a link: a set's sketch is the parity of
-its shingles in each of ``SKETCH_BITS`` cells, and two sketches never differ in
-more cells than the sets in shingles.  No link is lost, and no bucket is
+its shingles in each of as many cells as it has shingles, and two sketches
+never differ in more cells than the sets in shingles.  No link is lost, and no bucket is
 expanded into all its pairs.
 
 Shingles and sets are told apart by 64-bit hashes.  A document of one or two
@@ -35,7 +35,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.arrow_text import by_size
@@ -49,7 +49,7 @@ WORDS = 3
 SIMILAR_PERCENT = 90
 # Partitions of a group, and how many of them a signature leaves out.
 GROUP_PARTITIONS, SPARED = 2, 1
-SKETCH_BITS = 512
+SKETCH_BITS = 512  # at least
 # Bytes of text whose signatures one shard holds.
 SHARD_BYTES = 32 << 20
 
@@ -108,11 +108,32 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The parity of the number of shingles in each cell, as 64-bit words."""
-    cells = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    """The parity of the number of shingles in each cell, as 64-bit words.
+
+    The number of cells is a power of two, so that a longer sketch folds into a shorter one.
+    """
+    length = max(SKETCH_BITS, 1 << len(shingles).bit_length())
+    cells = np.bincount((shingles % np.uint64(length)).astype(np.int64), minlength=length)
     return np.packbits((cells & 1).astype(bool)).view(np.int64)
 
 
+def may_link(percent: int) -> Column:
+    """Whether sizes and sketches (size, sketch, a_size, a_sketch) allow two sets to be similar enough.
+
+    Sizes that allow it differ by less than twice, and their sketches by one folding at most.
+    """
+    length = F.least(F.size("a_sketch"), F.size("sketch"))
+
+    def folded(name: str) -> Column:
+        halves = F.slice(name, F.lit(1), length), F.slice(name, length + 1, length)
+        return F.when(F.size(name) > length, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(name))
+
+    cells = F.zip_with(folded("a_sketch"), folded("sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(cells, F.lit(0), lambda total, x: total + x)
+    near = 100 * F.least("a_size", "size") >= percent * F.greatest("a_size", "size")
+    return F.when(near, (100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("size")))
+
+
 def _nodes(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, text_key and the set's node, size and sketch for every row."""
 
@@ -244,10 +265,6 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_
         return stored(compared.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select(
             F.col("a").alias("src"), F.col("b").alias("dst")), name)
 
-    # Two sketches that differ in more cells than linked sets can differ in shingles rule a link out.
-    cells = [F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("sketch")[i])) for i in range(SKETCH_BITS // 64)]
-    may_link = (100 + percent) * sum(cells[1:], cells[0]) <= (100 - percent) * (F.col("a_size") + F.col("size"))
-
     rows = stored(_nodes(docs, words), "rows")
     nodes = stored(rows.where("size > 0").groupBy("node").agg(
         F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("first_id")), "nodes")
@@ -266,7 +283,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_
     sketched = nodes.select("node", "size", "sketch")
     pivots = sketched.select(*[F.col(c).alias(f"a_{c}") for c in sketched.columns])
     stars = pivoted.select(F.col("pivot").alias("a_node"), "node").distinct().join(sketched, "node").join(
-        pivots, "a_node").where(may_link).select(F.col("a_node").alias("a"), F.col("node").alias("b"))
+        pivots, "a_node").where(may_link(percent)).select(F.col("a_node").alias("a"), F.col("node").alias("b"))
     links = links_among(stored(stars, "stars"), "links")
     found = stored(connected_components(members, links), "found")
 
@@ -278,7 +295,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_
     )
     one = placed.select("signature", *[F.col(c).alias(f"a_{c}") for c in ("node", "size", "component", "sketch")])
     apart = one.join(placed, "signature").where(
-        (F.col("a_node") < F.col("node")) & (F.col("a_component") != F.col("component")) & may_link
+        (F.col("a_node") < F.col("node")) & (F.col("a_component") != F.col("component")) & may_link(percent)
     ).select(F.col("a_node").alias("a"), F.col("node").alias("b")).distinct()
     more = links_among(stored(apart, "apart"), "more")
     components = connected_components(members, links.unionByName(more))

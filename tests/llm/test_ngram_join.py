@@ -38,10 +38,10 @@ def brute_force(rows, words=3, percent=90):
     return sorted((str(d), len(s), ids.get(top(i))) for i, ((d, _), s) in enumerate(zip(rows, sets)))
 
 
-def check(docs):
-    got = ngram_join.near_duplicates(docs).collect()
+def check(docs, words=3, percent=90):
+    got = ngram_join.near_duplicates(docs, words, percent).collect()
     rows = [(r.doc_id, r.text) for r in docs.collect()]
-    assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in got) == brute_force(rows)
+    assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in got) == brute_force(rows, words, percent)
 
 
 def test_small_tables(spark, small_dir, odd_dir):
@@ -52,7 +52,7 @@ def test_small_tables(spark, small_dir, odd_dir):
 def test_chains_of_edits_and_odd_rows(spark):
     random.seed(5)
     rows = [None, "", "  ", "One", "one", "one two", "ONE  two", "one two three", "long " * 9_000, (3, "x y z"), (None, "x y z")]
-    for length in (12, 25, 60, 200):
+    for length in (12, 25, 60, 200, 510, 1_030):
         said = [f"w{i}" for i in range(length)]
         for step in range(40):
             said[random.randrange(length)] = f"new{length}-{step}"
@@ -60,5 +60,18 @@ def test_chains_of_edits_and_odd_rows(spark):
     check(documents(spark, rows))
 
 
+def test_five_words_and_lower_similarity_around_a_change_of_sketch_length(spark):
+    random.seed(6)
+    said = [f"w{i}" for i in range(460)]
+    rows = []
+    for step in range(60):
+        said[random.randrange(len(said))] = f"new{step}"
+        said.insert(random.randrange(len(said)), f"more{step}")
+        said.append(f"last{step}")
+        rows.append(" ".join(said))
+    rows += [" ".join(f"v{i}" for i in range(n)) for n in (1_000, 1_020, 1_040, 1_240, 1_290)]
+    check(documents(spark, rows), 5, 80)
+
+
 def test_empty_table(spark):
     assert ngram_join.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
