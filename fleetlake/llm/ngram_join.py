@@ -3,15 +3,17 @@
 Two documents link when their sets of distinct three-word shingles have a
 Jaccard similarity of at least ``SIMILAR_PERCENT``.  Set sizes fall into bands
 so that linked sets are in the same or in neighbouring bands, where at most
-``k`` shingles can differ.  The shingle domain is partitioned into groups of
-partitions, and for each group every subset that leaves ``SPARED`` partitions
-out gives one signature.  Linked sets share a signature, because ``k``
-differences cannot touch more than ``SPARED`` partitions of every group.
+``k`` shingles can differ.  The shingle domain is partitioned into pairs of
+partitions, and each subset that leaves one partition of a pair out gives one
+signature.  With ``k + m`` partitions, linked sets share at least ``m``
+signatures.  So every set can do without its ``m - 1`` most frequent ones: the
+rarest signature that two linked sets share is never among them.  This spares
+comparing unrelated texts that only have some common passages.
 
 Documents with the same set are one node.  Signatures
 travel packed, many to a row, to the shard that tells which of them several
-nodes have; an Arrow batch sends each signature there only once, however many
-of its nodes have it.
+nodes have; a batch sends each signature there only once, however many of its
+nodes have it.
 
 The members of a signature's bucket are compared with one pivot, the member
 that shares signatures with the most others (the text that the others were
@@ -47,11 +49,13 @@ from fleetlake.workspace import new_work_dir
 
 WORDS = 3
 SIMILAR_PERCENT = 90
-# Partitions of a group, and how many of them a signature leaves out.
-GROUP_PARTITIONS, SPARED = 2, 1
+# Frequent signatures that a set can do without, for each shingle that may differ (and two more).
+SPARED = 0.25
 SKETCH_BITS = 512  # at least
 # Bytes of text whose signatures one shard holds.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
+# Signatures that are sent together, so that the arrays made from them stay small.
+SENT_AT_ONCE = 400_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -75,31 +79,44 @@ def band_of(size: int, percent: int) -> tuple[int, int, int]:
     return number, top, (top + 1) * 100 // percent
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The set's signatures in its own band and in the next one.
+def bands(size: int, percent: int) -> Iterator[tuple[int, int, int]]:
+    """(number, pairs of partitions, signatures to do without) of a set's own band and of the next.
 
-    A subset of partitions without any shingle is shared by unrelated sets,
-    so there is one group more than needed: linked sets agree in two groups,
-    and an empty signature is only kept by sets with several of them.
+    A band whose sets are too small to differ in any shingle needs no signatures.
     """
-    number, *tops = band_of(len(shingles), percent)
-    out = []
+    number, *tops = band_of(size, percent)
     for band, top in enumerate(tops, number):
         differing = (100 - percent) * 2 * top // (100 + percent)
-        groups = differing // (SPARED + 1) + 2
+        if differing:
+            pairs = (differing + 4 + int(SPARED * differing)) // 2
+            yield band, pairs, 2 * pairs - differing - 1
+
+
+def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The set's signatures, 48 bits each, of which the lowest is that of the band's number.
+
+    Signatures that are equal by chance only cost a comparison.
+    """
+    out = [np.empty(0, dtype=np.uint64)]
+    for band, pairs, _ in bands(len(shingles), percent):
         salted = mix(shingles + np.uint64(band + 1))
-        place = (salted % np.uint64(groups * GROUP_PARTITIONS)).astype(np.int64)
+        place = (salted % np.uint64(2 * pairs)).astype(np.int64)
         order = np.argsort(place, kind="stable")
         sums = np.zeros(len(order) + 1, dtype=np.uint64)
         np.cumsum(mix(salted)[order], out=sums[1:])
-        ends = np.searchsorted(place[order], np.arange(groups * GROUP_PARTITIONS + 1))
-        content = (sums[ends[1:]] - sums[ends[:-1]]).reshape(groups, GROUP_PARTITIONS)
-        for spared in range(GROUP_PARTITIONS):  # all subsets that leave one partition out
-            kept = content.sum(axis=1, dtype=np.uint64) - content[:, spared]
-            names = np.arange(groups, dtype=np.uint64) * np.uint64(GROUP_PARTITIONS) + np.uint64(spared)
-            out.append((kept, mix(mix(kept) + names + np.uint64(band << 32))))
-    kept, signed = (np.concatenate(x) for x in zip(*out))
-    return signed[kept != 0] if np.count_nonzero(kept == 0) <= 1 else signed
+        ends = np.searchsorted(place[order], np.arange(2 * pairs + 1))
+        content = sums[ends[1:]] - sums[ends[:-1]]
+        signed = mix(mix(content) + np.arange(2 * pairs, dtype=np.uint64) + np.uint64(band << 32))
+        out.append((signed >> np.uint64(17) << np.uint64(1)) + np.uint64(band & 1))
+    return np.concatenate(out)
+
+
+def spared(size: int, percent: int) -> list[int]:
+    """How many frequent signatures a set can do without in its even and in its odd band."""
+    out = [0, 0]
+    for band, _, count in bands(size, percent):
+        out[band & 1] = count
+    return out
 
 
 def set_hash(shingles: np.ndarray) -> int:
@@ -134,8 +151,8 @@ def may_link(percent: int) -> Column:
     return F.when(near, (100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("size")))
 
 
-def _nodes(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, text_key and the set's node, size and sketch for every row."""
+def _nodes(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, text_key and the set's node, size, sketch and spared signatures for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,13 +162,14 @@ def _nodes(docs: DataFrame, words: int) -> DataFrame:
                     part.columns[:2] + [
                         pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
+                        pa.array([spared(len(s), percent) for s in sets], pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "text_key", "node", "size", "sketch"],
+                    names=["doc_id", "text_key", "node", "size", "sketch", "spared"],
                 )
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), text_or_empty().alias("text")).mapInArrow(
-        run, f"doc_id {key}, text_key long, node long, size long, sketch array<long>"
+        run, f"doc_id {key}, text_key long, node long, size long, sketch array<long>, spared array<long>"
     )
 
 
@@ -170,14 +188,16 @@ def _shingles(docs: DataFrame, words: int) -> DataFrame:
     return sets.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def _packed(signed: np.ndarray, owners: np.ndarray, shards: int) -> pa.RecordBatch:
-    """The signatures of one batch of nodes, one row per shard.
+def _packed(found: dict[int, np.ndarray], shards: int) -> pa.RecordBatch:
+    """The signatures of a batch of nodes, one row per shard.
 
     A signature's first node goes to the signature's shard.  Its other nodes
     need no further look, as the signature is known to be shared, and go to
     shards of their own (negative numbers).  An owner's lowest bit tells that
     the signature is known to be shared.
     """
+    signed = np.concatenate(list(found.values()))
+    owners = np.repeat(np.array(list(found), dtype=np.int64).view(np.uint64), [len(s) for s in found.values()])
     order = np.lexsort((owners, signed))
     signed, owners = signed[order], owners[order]
     again = np.append(False, signed[1:] == signed[:-1])
@@ -217,18 +237,20 @@ def shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     shards = max(1, -(-size // SHARD_BYTES))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        waiting = 0
         for batch in batches:
-            found: dict[int, np.ndarray] = {}
             for part in by_size(batch):
                 for shingles in shingle_sets(part.column(0), words):
                     node = set_hash(shingles)
                     if len(shingles) and node not in found:
-                        # 48 bits do: signatures that are equal by chance only cost a comparison.
-                        found[node] = signatures(shingles, percent) >> np.uint64(16)
-            if found:
-                owners = np.array(list(found), dtype=np.int64).view(np.uint64)
-                yield _packed(np.concatenate(list(found.values())),
-                              np.repeat(owners, [len(s) for s in found.values()]), shards)
+                        found[node] = signatures(shingles, percent)
+                        waiting += len(found[node])
+                if waiting > SENT_AT_ONCE:
+                    yield _packed(found, shards)
+                    found, waiting = {}, 0
+        if waiting:
+            yield _packed(found, shards)
 
     sent = docs.select(text_or_empty().alias("text")).mapInArrow(
         send, "shard long, signatures binary, owners binary, nodes binary")
@@ -265,17 +287,22 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_
         return stored(compared.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select(
             F.col("a").alias("src"), F.col("b").alias("dst")), name)
 
-    rows = stored(_nodes(docs, words), "rows")
+    rows = stored(_nodes(docs, words, percent), "rows")
     nodes = stored(rows.where("size > 0").groupBy("node").agg(
-        F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("first_id")), "nodes")
+        F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("spared").alias("spared"),
+        F.min("doc_id").alias("first_id")), "nodes")
     shared = stored(shared_signatures(docs, words, percent), "shared")
     bucket = Window.partitionBy("signature")
-    members = stored(
-        shared.withColumn("sharing", F.count(F.lit(1)).over(bucket)).groupBy("node").agg(F.sum("sharing").alias("sharing")),
-        "members",
+    frequent_first = Window.partitionBy("node", F.col("signature") % 2).orderBy(F.desc("sharing"), "signature")
+    shared = stored(
+        shared.withColumn("sharing", F.count(F.lit(1)).over(bucket)).join(nodes.select("node", "spared"), "node")
+        .withColumn("place", F.row_number().over(frequent_first))
+        .where(F.col("place") > F.get("spared", (F.col("signature") % 2).cast("int"))).select("signature", "node", "sharing"),
+        "rare",
     )
+    members = stored(shared.groupBy("node").agg(F.sum("sharing").alias("sharing")), "members")
     pivoted = stored(
-        shared.join(members, "node").withColumn("pivot", F.max(F.struct("sharing", "node")).over(bucket)["node"])
+        shared.drop("sharing").join(members, "node").withColumn("pivot", F.max(F.struct("sharing", "node")).over(bucket)["node"])
         .where("pivot != node").select("signature", "node", "pivot"),
         "pivoted",
     )
