@@ -2,7 +2,8 @@
 
     spark-submit fleetlake/cli.py JOB DATA_DIR OUTPUT [--mode overwrite]
 
-``DATA_DIR`` holds the fleet tables as ``<name>.parquet``; ``OUTPUT`` is the
+``DATA_DIR`` holds the fleet tables as ``<name>.parquet`` (for the jobs named
+``..._from_csv``: as ``<name>.csv`` with a header line); ``OUTPUT`` is the
 folder for the result.  Jobs that write tables of their own put them below
 the session's ``spark.checkpoint.dir``, which must name shared storage.
 """
@@ -86,6 +87,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dangerous_event_driver_report": quality.dangerous_event_driver_report,
     "warehouse_load_and_report": jobs.warehouse_load_and_report,
     "event_keyed_load_and_search": jobs.event_keyed_load_and_search,
+    "warehouse_load_from_csv": jobs.warehouse_load_from_csv,
+    "event_load_from_csv": jobs.event_load_from_csv,
     "fleet_entry": jobs.fleet_entry,
     "streaming_truck_event_ingest": streaming.streaming_truck_event_ingest,
     "streaming_hourly_event_counts": streaming.streaming_hourly_event_counts,
@@ -110,7 +113,7 @@ def run(spark: SparkSession, job: str, data_dir: str, output: str, mode: str = "
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one fleet job and write its result.")
     parser.add_argument("job", help="job name, e.g. driver_totals")
-    parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
+    parser.add_argument("data_dir", help="folder holding <table>.parquet (or .csv) inputs")
     parser.add_argument("output", help="folder for the Parquet result")
     parser.add_argument("--mode", default="errorifexists",
                         choices=["errorifexists", "overwrite", "append", "ignore"])

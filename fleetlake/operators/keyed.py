@@ -25,11 +25,9 @@ Merging a change batch:
 * The batch is validated first (null keys, undeclared columns, repeated
   keys) and checkpointed, so a bad batch is rejected before anything is
   written.
-* A batch whose row count is at most ``broadcast_max_rows`` is broadcast:
-  the (touched part of the) table streams through a broadcast hash join in
-  a map-only job, and new keys are found with a semi-join of the table's
-  key column against the broadcast batch keys.
-* A larger batch is merged with a sort-merge full outer join on the key.
+* The (touched part of the) table is joined with the batch on the key: an
+  outer join where new keys are inserted, else a left join.  Spark picks the
+  join from the measured bytes of both sides.
 
 One writer per table is assumed.  A merge interrupted between repointing
 buckets leaves each bucket consistent; applying the same batch again
@@ -47,7 +45,6 @@ from pyspark.sql import functions as F
 from fleetlake.sources.catalog import quote_ident, sql_string
 from fleetlake.workspace import shared_root
 
-DEFAULT_BROADCAST_MAX_ROWS = 200_000
 BUCKET = "_bucket"
 MANIFEST_PROPERTY = "fleetlake.manifest"
 
@@ -136,7 +133,7 @@ def check_batch(batch: DataFrame, table: KeyedTable, on_repeat: str = "error") -
     (``on_repeat="error"``) or is dropped from the batch (``"reject"``).
     Declared columns missing from the batch are treated as null values.  The
     validated batch is checkpointed to the shared checkpoint folder, so the
-    merge steps that follow (size check, broadcast, new-key detection) read
+    merge steps that follow (size check, touched buckets, join) read
     one consistent copy instead of recomputing it.
     """
     aligned = _aligned(batch, table)
@@ -320,7 +317,7 @@ def _current_handle(spark: SparkSession, table: KeyedTable) -> str:
 
 # ---------------------------------------------------------------- merge plans
 
-def _merged_rows(base: DataFrame, changes: DataFrame, table: KeyedTable, broadcast: bool,
+def _merged_rows(base: DataFrame, changes: DataFrame, table: KeyedTable,
                  null_keeps_old: bool, insert_new: bool) -> DataFrame:
     """Base rows with the batch applied; ``changes`` holds the key and the columns it sets."""
     k = table.key
@@ -339,18 +336,6 @@ def _merged_rows(base: DataFrame, changes: DataFrame, table: KeyedTable, broadca
     def fresh(c: str) -> Column:
         return F.col(f"_new_{c}") if c in setting else F.lit(None).cast("string")
 
-    if broadcast:
-        updated = base.join(F.broadcast(new), k, "left").select(
-            k, *[pick(c).alias(c) for c in table.value_columns]
-        )
-        if not insert_new:
-            return updated
-        existing = base.select(k).join(F.broadcast(changes.select(k)), k, "left_semi")
-        inserted = new.join(existing, k, "left_anti").select(
-            k, *[fresh(c).alias(c) for c in table.value_columns]
-        )
-        return updated.unionByName(inserted)
-
     how = "full" if insert_new else "left"
     joined = base.withColumn("_old", F.lit(True)).join(new, k, how)
     return joined.select(
@@ -361,8 +346,7 @@ def _merged_rows(base: DataFrame, changes: DataFrame, table: KeyedTable, broadca
 
 
 def merge_batch(spark: SparkSession, table: KeyedTable, changes: DataFrame, *,
-                null_keeps_old: bool = True, insert_new: bool = True,
-                broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> str:
+                null_keeps_old: bool = True, insert_new: bool = True) -> str:
     """Apply a validated change batch; returns the new location (or manifest, if bucketed).
 
     ``changes`` holds the key and the columns to write, one row per key.
@@ -371,13 +355,11 @@ def merge_batch(spark: SparkSession, table: KeyedTable, changes: DataFrame, *,
     ``insert_new``: keys absent from the table are inserted; otherwise they
     are ignored.  Columns not in ``changes`` keep their stored values.
     """
-    n = changes.count()
-    if n == 0:
+    if changes.isEmpty():
         return _current_handle(spark, table)
-    broadcast = n <= broadcast_max_rows
     base = keyed_scan(spark, table)
     if not table.buckets:
-        merged = _merged_rows(base, changes, table, broadcast, null_keeps_old, insert_new)
+        merged = _merged_rows(base, changes, table, null_keeps_old, insert_new)
         path = _new_version_path(table)
         _write_version(table, merged, path)
         return _point_at(spark, table, path)
@@ -388,14 +370,13 @@ def merge_batch(spark: SparkSession, table: KeyedTable, changes: DataFrame, *,
     if not rewrite:
         return _current_handle(spark, table)
     base = spark.table(table.name).where(F.col(BUCKET).isin(rewrite)).select(*table.columns)
-    merged = _merged_rows(base, changes, table, broadcast, null_keeps_old, insert_new)
+    merged = _merged_rows(base, changes, table, null_keeps_old, insert_new)
     path = _new_version_path(table)
     _write_version(table, merged, path)
     return _repoint_buckets(spark, table, path, rewrite, existing)
 
 
-def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, on_repeat: str = "error",
-           broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> str:
+def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, on_repeat: str = "error") -> str:
     """Insert new keys, overwrite existing ones column by column, leave the rest alone.
 
     A null batch value keeps the stored value.  Applying the same batch
@@ -404,12 +385,10 @@ def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, on_repeat:
     """
     if not table_exists(spark, table.name):
         return create_keyed(spark, table, batch, on_repeat)
-    changes = check_batch(batch, table, on_repeat)
-    return merge_batch(spark, table, changes, broadcast_max_rows=broadcast_max_rows)
+    return merge_batch(spark, table, check_batch(batch, table, on_repeat))
 
 
-def set_values(spark: SparkSession, table: KeyedTable, changes: DataFrame,
-               broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> str:
+def set_values(spark: SparkSession, table: KeyedTable, changes: DataFrame) -> str:
     """Set the given columns of existing keys to the batch values, nulls included.
 
     ``changes`` holds the key and the columns to set, one row per key; keys
@@ -421,7 +400,7 @@ def set_values(spark: SparkSession, table: KeyedTable, changes: DataFrame,
         raise ValueError(f"columns {undeclared} are not declared by keyed table {table.name}")
     shared_root(changes.sparkSession)
     return merge_batch(spark, table, changes.checkpoint(eager=True), null_keeps_old=False,
-                       insert_new=False, broadcast_max_rows=broadcast_max_rows)
+                       insert_new=False)
 
 
 def update_by_key(spark: SparkSession, table: KeyedTable, key_value: str, column: str,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import keyed
 from fleetlake.plans import keyed_events as ke
+from fleetlake.plans.loading import keyed_csv_load
 from fleetlake.plans.timesheets import report_driver_timesheets
 from fleetlake.sources import catalog
 from fleetlake.sources.csv import normalize_headers, read_source_csv
@@ -48,7 +49,7 @@ class Warehouse:
 
     @property
     def truck_events(self) -> str:
-        return f"{self.database}.truck_event_text_partition"
+        return f"{self.database}.truck_event"
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -91,6 +92,12 @@ def warehouse_job_from_csv(spark: SparkSession, wh: Warehouse, driver_csv: str,
                          read_source_csv(spark, truck_event_csv))
 
 
+def warehouse_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse job over drivers.csv, timesheets.csv and truck_events.csv of a folder."""
+    return warehouse_job_from_csv(spark, new_warehouse(spark), f"{data_dir}/drivers.csv",
+                                  f"{data_dir}/timesheets.csv", f"{data_dir}/truck_events.csv")
+
+
 def warehouse_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse job over the roster, timesheet and truck event tables of a folder."""
     return warehouse_job(
@@ -115,6 +122,12 @@ def event_job(spark: SparkSession, events: DataFrame, extra: DataFrame, new_rout
     current location are in ``table`` and in the session catalog.
     """
     table = ke.load_event_table(spark, events, table)
+    return extend_and_search(spark, table, extra, new_route, search)
+
+
+def extend_and_search(spark: SparkSession, table: keyed.KeyedTable, extra: DataFrame,
+                      new_route: str, search: str) -> DataFrame:
+    """Add extras to a loaded event table, reroute the first added key, search routes."""
     added = ke.add_extra_events(spark, table, extra)
     first_key = added.agg(
         F.min(F.col(ke.EVENT_KEY).cast("decimal(38,0)")).cast("string").alias("k")
@@ -131,6 +144,18 @@ def event_keyed_load_and_search(spark: SparkSession, data_dir: str) -> DataFrame
                      ke.NEW_ROUTE, ke.SEARCH_CITY)
 
 
+def event_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event job over dangerous_driving.csv and extra_driving.csv of a folder.
+
+    A key that is twice in dangerous_driving.csv is an error.
+    """
+    path = f"{data_dir}/dangerous_driving.csv"
+    table = ke.event_table(spark, buckets=ke.buckets_for(read_source_csv(spark, path).count()))
+    keyed_csv_load(spark, path, table)
+    return extend_and_search(spark, table, read_source_csv(spark, f"{data_dir}/extra_driving.csv"),
+                             ke.NEW_ROUTE, ke.SEARCH_CITY)
+
+
 EVENT_KEYED_LOAD_AND_SEARCH_SQL = f"""
 WITH m AS ({ke.MAX_KEY_SQL.strip()[1:-1]}),
 n AS (

@@ -32,12 +32,19 @@ REKEY_KEY = "900000000000"
 
 
 # Key buckets of the event table: a change rewrites only the buckets its keys
-# fall into.  Size it so a bucket holds a few GB at the table's full size.
-EVENT_BUCKETS = 16
+# fall into.  Small tables have this many, larger ones as many as keep a
+# bucket at this number of events (a few GB).
+LEAST_BUCKETS = 16
+EVENTS_PER_BUCKET = 20_000_000
+
+
+def buckets_for(events: int) -> int:
+    """Key buckets of a table that holds so many events."""
+    return max(LEAST_BUCKETS, -(-events // EVENTS_PER_BUCKET))
 
 
 def event_table(spark: SparkSession, name: str | None = None, home: str | None = None,
-                buckets: int = EVENT_BUCKETS) -> KeyedTable:
+                buckets: int = LEAST_BUCKETS) -> KeyedTable:
     """A (not yet created) keyed event table with a unique name and a fresh home folder."""
     return KeyedTable(
         name=name or unique_name("dangerous_driving"),
@@ -49,8 +56,8 @@ def event_table(spark: SparkSession, name: str | None = None, home: str | None =
 
 
 def load_event_table(spark: SparkSession, events: DataFrame, table: KeyedTable | None = None) -> KeyedTable:
-    """Create a keyed event table from an export with one row per eventId."""
-    table = table or event_table(spark)
+    """Create a keyed event table, bucketed by its size, from an export with one row per eventId."""
+    table = table or event_table(spark, buckets=buckets_for(events.count()))
     keyed.upsert(spark, table, events)
     return table
 
@@ -166,7 +173,7 @@ WHERE routeName IS NOT NULL AND list_contains(
 def keyed_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the table from every event but key '4', then write key '4' into it."""
     events = read_events(spark, data_dir)
-    table = event_table(spark)
+    table = event_table(spark, buckets=buckets_for(events.count()))
     keyed.upsert(spark, table, events.where(F.col(EVENT_KEY) != F.lit(LOOKUP_KEY)))
     keyed.upsert(spark, table, events.where(F.col(EVENT_KEY) == F.lit(LOOKUP_KEY)))
     return keyed.keyed_scan(spark, table)

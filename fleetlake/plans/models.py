@@ -62,7 +62,7 @@ def abnormal_classifier(reg_param: float = 0.05, max_iter: int = 50,
     Driver, route and truck ids are hashed into a fixed-width sparse vector
     (the hashing trick) rather than indexed: an index would collect every
     distinct id to the Spark driver, which does not scale with the roster.
-    Widen ``hashed_features`` when the number of ids grows far beyond it.
+    Training sizes ``hashed_features`` by the number of ids.
     """
     hasher = FeatureHasher(inputCols=[f"{c}_cat" for c in _CATEGORIES],
                            categoricalCols=[f"{c}_cat" for c in _CATEGORIES],
@@ -77,6 +77,12 @@ def abnormal_classifier(reg_param: float = 0.05, max_iter: int = 50,
     return Pipeline(stages=[hasher, imputer, assemble, lr])
 
 
+def hashed_width(features: DataFrame) -> int:
+    """Slots for the hashed ids: at least four for each distinct id, so that few of them collide."""
+    ids = features.agg(*[F.approx_count_distinct(f"{c}_cat") for c in _CATEGORIES]).first()
+    return max(1 << 14, 1 << (4 * sum(ids)).bit_length())
+
+
 REG_GRID = (0.01, 0.1, 1.0, 10.0)
 
 
@@ -87,17 +93,17 @@ def train_abnormal_classifier(events: DataFrame, reg_grid=REG_GRID, seed: int =
     training rows by log-loss, so weak or absent signal yields probabilities
     close to the base rate instead of an overfitted model.
     """
-    pipeline = abnormal_classifier()
-    lr = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_grid)).build()
-    search = TrainValidationSplit(
-        estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
-        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
-        parallelism=len(grid),
-    )
     inputs = [*[f"{c}_cat" for c in _CATEGORIES], *_NUMBERS]
     features = event_features(labelled(events)).select("label", *inputs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        pipeline = abnormal_classifier(hashed_features=hashed_width(features))
+        lr = pipeline.getStages()[-1]
+        grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_grid)).build()
+        search = TrainValidationSplit(
+            estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+            evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
+            parallelism=len(grid),
+        )
         return search.fit(features).bestModel
     finally:
         features.unpersist()

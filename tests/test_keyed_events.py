@@ -105,14 +105,25 @@ def test_broadcast_and_shuffle_merges_agree(spark, odd_dir):
     from fleetlake.sources.parquet import read_table
     extra = read_table(spark, odd_dir, "extra_driving")
     results = []
-    for limit, buckets in ((0, 0), (10_000_000, 0), (0, 8), (10_000_000, 8)):
-        table = ke.event_table(spark, buckets=buckets)
-        keyed.create_keyed(spark, table, events)
-        keyed.upsert(spark, table, extra, on_repeat="reject", broadcast_max_rows=limit)
-        results.append(sorted(tuple(r) for r in keyed.keyed_scan(spark, table).collect()))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    try:
+        for limit, buckets in (("-1", 0), ("100m", 0), ("-1", 8), ("100m", 8)):
+            spark.conf.set(threshold, limit)
+            table = ke.event_table(spark, buckets=buckets)
+            keyed.create_keyed(spark, table, events)
+            keyed.upsert(spark, table, extra, on_repeat="reject")
+            results.append(sorted(tuple(r) for r in keyed.keyed_scan(spark, table).collect()))
+    finally:
+        spark.conf.set(threshold, before)
     assert results[0] == results[1] == results[2] == results[3]
 
 
+def test_buckets_grow_with_the_table():
+    assert ke.buckets_for(0) == ke.buckets_for(1000) == ke.LEAST_BUCKETS
+    assert ke.buckets_for(100 * ke.EVENTS_PER_BUCKET + 1) == 101
+
+
 @pytest.mark.parametrize("buckets", [0, 4])
 def test_update_unknown_key_changes_nothing(spark, buckets):
     table = ke.event_table(spark, buckets=buckets)
