@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -44,6 +45,17 @@ def test_repeated_phrases_are_predicted(spark):
     assert phrased and all(r.score > 0.7 * r.base_score for r in phrased)
 
 
+def test_varied_followers_that_differ_from_the_corpus_are_predicted(spark):
+    # Made-up text: one word fills most of it, and each cue is followed by any of six words of its own.
+    random.seed(3)
+    cues = [i for i in range(300) for _ in range(12)]
+    random.shuffle(cues)
+    texts = [" ".join(f"the the the the cue{i} w{i}-{random.randrange(6)}" for i in cues[at:at + 12])
+             for at in range(0, len(cues), 12)]
+    held = check(documents(spark, texts))
+    assert held and all(r.score > 0.9 * r.base_score for r in held)
+
+
 def test_empty_table(spark):
     docs = documents(spark, ["x"]).limit(0).selectExpr("doc_id", "text", "false AS held_out")
     assert suffix_tree_lm.score_texts(docs).count() == 0
