@@ -13,14 +13,15 @@ array of the rest.  Runs of suffixes with common prefixes of at least
 ``PASSAGE`` bytes are the repeated strings.  Only the covered stretches go
 back to the documents.
 
-Shards work through their segments in ``PARTS`` parts, so memory is bounded
-by the shard size, which does not depend on the size of the corpus.  Rows that
-repeat an id are told apart by a hash of their text and never remove each other.
+Documents are stored in blocks of about ``SHARD_BYTES``.  A block sends each
+distinct segment once, with the smallest id that it has there, and spreads the
+answer over all occurrences itself.  So a passage that many documents hold
+reaches its shard once a block, not once a document; shards work through their
+segments in ``PARTS`` parts.  Rows that repeat an id never remove each other.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +31,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrow_text import by_size
 from fleetlake.llm.corpus import read_corpus_table, text_or_empty
 from fleetlake.llm.suffix_array import common_prefixes, suffix_array
 from fleetlake.llm.words import _BASE, _INVERSE, mix, powers, text_bytes
+from fleetlake.workspace import new_work_dir, unique_name
 
 PASSAGE = 50
 GRAM = 12
@@ -41,7 +42,8 @@ SHARD_BYTES = 12 << 20
 PARTS = 16
 NO_ID = np.iinfo(np.int64).max
 SLICE_BYTES = 3 << 20
-SEGMENT = (np.int64, np.uint16, np.uint32, np.uint32, np.uint8)  # id, tag, begin, length, part
+SEGMENT = (np.int64, np.uint32, np.uint8)  # smallest id, length, part
+COVERED = (np.uint32, np.uint32, np.uint32)  # segment, first byte, bytes
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -95,10 +97,12 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, ends - starts + PASSAGE - 1, least[starts]
 
 
-def tags(texts: pa.Array) -> np.ndarray:
-    """16 bits of each text's digest, to tell rows with the same id apart."""
-    digests = [hashlib.blake2b(t.as_py().encode(), digest_size=2).digest() for t in texts]
-    return np.frombuffer(b"".join(digests), dtype=np.uint16)
+def contents(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each stretch."""
+    sums = np.zeros(len(text) + 1, dtype=np.uint64)
+    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(text)), out=sums[1:])
+    stretch = (sums[starts + lengths] - sums[starts]) * powers(_INVERSE, len(text) + 1)[starts]
+    return mix(stretch) + lengths.astype(np.uint64)
 
 
 def repeated(ids: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -113,11 +117,7 @@ def repeated(ids: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> Iterator
     if len(met) == 0:
         return
     # Equal segments are sorted once, for the smallest id that has them.
-    sums = np.zeros(len(text) + 1, dtype=np.uint64)
-    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(text)), out=sums[1:])
-    ends = starts[met] + lengths[met]
-    content = mix((sums[ends] - sums[starts[met]]) * powers(_INVERSE, len(text) + 1)[starts[met]]) + lengths[met].astype(np.uint64)
-    del sums
+    content = contents(text, starts[met], lengths[met])
     order = np.lexsort((ids[met], content))
     met, content = met[order], content[order]
     heads = np.flatnonzero(np.append(True, np.diff(content) != 0))
@@ -156,99 +156,115 @@ def _least_of_each(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return np.minimum.reduceat(hashes, edges)[::2]
 
 
-def covered_stretches(docs: DataFrame, shards: int, blocks: int) -> DataFrame:
-    """(block, covered): for each block of document ids, packed (id, tag, begin, length) to remove."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in by_size(batch, most=SLICE_BYTES):
-                data, bounds = text_bytes(part.column(1))
-                ids = part.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-                starts, lengths, least = segments(data, bounds)
-                of = np.searchsorted(bounds, starts, side="right") - 1
-                shard = (least % np.uint64(shards)).astype(np.int64)
-                piece = (least >> np.uint64(40)) % np.uint64(PARTS)
-                order = np.lexsort((piece, shard))
-                tag = tags(part.column(1))
-                ends = np.searchsorted(shard[order], np.arange(shards + 1))
-                out = {"shard": [], "segments": [], "text": []}
-                for number in np.flatnonzero(np.diff(ends)).tolist():
-                    own = order[ends[number]:ends[number + 1]]
-                    out["shard"].append(number)
-                    out["segments"].append(pack(
-                        ids[of[own]], tag[of[own]], (starts[own] - bounds[of[own]]).astype(np.uint32),
-                        lengths[own].astype(np.uint32), piece[own].astype(np.uint8)))
-                    out["text"].append(pack(data[stretches(starts[own], lengths[own])]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out["shard"], pa.int64()), pa.array(out["segments"], pa.binary()),
-                     pa.array(out["text"], pa.binary())], names=list(out))
-
-    def match(frame: pd.DataFrame) -> pd.DataFrame:
-        rows = [unpack(s, *SEGMENT) for s in frame["segments"]]
-        texts = [unpack(t, np.uint8)[0] for t in frame["text"]]
-        del frame
-        found: dict[int, list] = {}
-        for piece in range(PARTS):
-            fields, text = [], []
-            for row, data in zip(rows, texts):
-                first, last = np.searchsorted(row[4], [piece, piece + 1])
-                if first < last:
-                    fields.append([a[first:last] for a in row[:4]])
-                    begin = int(row[3][:first].sum())
-                    text.append(data[begin:begin + int(row[3][first:last].sum())])
-            if not fields:
-                continue
-            ids, tag, begin, length = (np.concatenate(a) for a in zip(*fields))
-            for segment, start, size in repeated(ids, length.astype(np.int64), np.concatenate(text)):
-                target = ids[segment] % blocks
-                order = np.argsort(target, kind="stable")
-                ends = np.searchsorted(target[order], np.arange(blocks + 1))
-                for block in np.flatnonzero(np.diff(ends)).tolist():
-                    own = order[ends[block]:ends[block + 1]]
-                    at = segment[own]
-                    found.setdefault(block, []).append(
-                        (ids[at], tag[at], begin[at] + start[own].astype(np.uint32), size[own].astype(np.uint32)))
-        return pd.DataFrame({
-            "block": list(found), "covered": [pack(*(np.concatenate(a) for a in zip(*parts))) for parts in found.values()],
-        }).astype({"block": "int64"})
-
-    cut_up = docs.mapInArrow(cut, "shard long, segments binary, text binary")
-    return cut_up.groupBy("shard").applyInPandas(match, "block long, covered binary")
+class Block:
+    """The segments of a block of texts, equal ones together, in an order that the order of the texts does not change."""
+
+    def __init__(self, texts: pd.DataFrame, shards: int):
+        self.data, self.bounds = text_bytes(pa.array(texts["text"], pa.large_string()))
+        found, first = [], 0
+        while first < len(texts):
+            begin = self.bounds[first]
+            last = max(first + 1, int(np.searchsorted(self.bounds, begin + SLICE_BYTES, side="right")) - 1)
+            part = self.data[begin:self.bounds[last]]
+            starts, lengths, least = segments(part, self.bounds[first:last + 1] - begin)
+            found.append((starts + begin, lengths, least, contents(part, starts, lengths)))
+            first = last
+        starts, lengths, least, content = (np.concatenate(a) for a in zip(*found))
+        shard = (least % np.uint64(shards)).astype(np.int64)
+        part = ((least >> np.uint64(40)) % np.uint64(PARTS)).astype(np.uint8)
+        order = np.lexsort((content, part, shard))
+        self.starts, self.lengths = starts[order], lengths[order]
+        self.ids = texts["key"].to_numpy()[np.searchsorted(self.bounds, self.starts, side="right") - 1]
+        # Equal segments have the same smallest hash, and so the same shard and part.
+        self.heads = np.flatnonzero(np.diff(content[order], prepend=~content[order][:1]) != 0)
+        self.sizes = np.diff(np.append(self.heads, len(order)))
+        self.smallest = np.minimum.reduceat(self.ids, self.heads) if len(order) else self.ids
+        self.part = part[order][self.heads]
+        self.ends = np.searchsorted(shard[order][self.heads], np.arange(shards + 1))
+
+    def distinct(self) -> pd.DataFrame:
+        """One row for each shard: the distinct segments that go there and their text."""
+        rows = []
+        for number in np.flatnonzero(np.diff(self.ends)).tolist():
+            own = slice(self.ends[number], self.ends[number + 1])
+            starts, lengths = self.starts[self.heads[own]], self.lengths[self.heads[own]]
+            rows.append((number, pack(self.smallest[own], lengths.astype(np.uint32), self.part[own]),
+                         pack(self.data[stretches(starts, lengths)])))
+        return pd.DataFrame(rows, columns=["shard", "segments", "text"]).astype({"shard": "int64"})
+
+    def gone(self, answers: pd.DataFrame) -> np.ndarray:
+        """Which bytes of the block a smaller id has too."""
+        later = self.ids > np.repeat(self.smallest, self.sizes)
+        begins, sizes = [self.starts[later]], [self.lengths[later]]
+        for shard, covered in zip(answers["shard"], answers["covered"]):
+            segment, start, size = (a.astype(np.int64) for a in unpack(covered, *COVERED))
+            segment += self.ends[shard]
+            times = self.sizes[segment]
+            begins.append(self.starts[stretches(self.heads[segment], times)] + np.repeat(start, times))
+            sizes.append(np.repeat(size, times))
+        begin, n = np.concatenate(begins), len(self.data) + 1
+        depth = np.bincount(begin, minlength=n) - np.bincount(begin + np.concatenate(sizes), minlength=n)
+        return np.cumsum(depth)[:-1] > 0
+
+
+def match(frame: pd.DataFrame) -> pd.DataFrame:
+    """For each block that sent segments to a shard, the stretches of them that a smaller id has too."""
+    rows = [unpack(s, *SEGMENT) for s in frame["segments"]]
+    texts = [unpack(t, np.uint8)[0] for t in frame["text"]]
+    found: list[list] = [[] for _ in rows]
+    for part in range(PARTS):
+        fields, text = [], []
+        for number, (row, data) in enumerate(zip(rows, texts)):
+            first, last = np.searchsorted(row[2], [part, part + 1])
+            if first < last:
+                fields.append((row[0][first:last], row[1][first:last], np.full(last - first, number), np.arange(first, last)))
+                begin = int(row[1][:first].sum())
+                text.append(data[begin:begin + int(row[1][first:last].sum())])
+        if not fields:
+            continue
+        ids, length, sender, place = (np.concatenate(a) for a in zip(*fields))
+        for segment, start, size in repeated(ids, length.astype(np.int64), np.concatenate(text)):
+            order = np.argsort(sender[segment], kind="stable")
+            ends = np.searchsorted(sender[segment][order], np.arange(len(rows) + 1))
+            for number in np.flatnonzero(np.diff(ends)).tolist():
+                own = order[ends[number]:ends[number + 1]]
+                found[number].append([a.astype(np.uint32) for a in (place[segment[own]], start[own], size[own])])
+    out = frame[["block", "shard"]].assign(
+        covered=[pack(*(np.concatenate(a) for a in zip(*parts))) if parts else None for parts in found])
+    return out[out["covered"].notna()]
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and the remaining bytes (``kept``) of every row of ``docs``."""
-    docs = docs.select("doc_id", text_or_empty().alias("text"))
+    spark = docs.sparkSession
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), text_or_empty().alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = blocks = max(1, -(-size // SHARD_BYTES))
-
-    def clean(texts: pd.DataFrame, covered: pd.DataFrame) -> pd.DataFrame:
-        types = (np.int64, np.uint16, np.uint32, np.uint32)
-        parts = [unpack(c, *types) for c in covered["covered"]]
-        ids, tag, begin, length = (np.concatenate(a) for a in zip(*parts)) if parts else (np.empty(0, t) for t in types)
-        order = np.lexsort((tag, ids))
-        ids, tag, begin, length = ids[order], tag[order], begin[order].astype(np.int64), length[order].astype(np.int64)
-        own_tags = tags(pa.array(texts["text"], pa.string())) if len(texts) else []
-        out = []
-        for doc_id, text, own_tag in zip(texts["key"], texts["text"], own_tags):
-            data = np.frombuffer(text.encode(), dtype=np.uint8)
-            first, last = np.searchsorted(ids, [doc_id, doc_id + 1] if doc_id < NO_ID else [doc_id, doc_id])
-            if doc_id == NO_ID:
-                last = len(ids)
-            own = np.flatnonzero(tag[first:last] == own_tag) + first
-            depth = np.zeros(len(data) + 1, dtype=np.int64)
-            np.add.at(depth, begin[own], 1)
-            np.add.at(depth, begin[own] + length[own], -1)
-            gone = np.cumsum(depth)[:-1] > 0
-            spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(len(gone) > 0 and gone[0])
-            out.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
-        frame = pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
-        frame.insert(0, "doc_id", texts["doc_id"].astype("Int64").to_numpy() if len(texts) else [])
-        return frame
-
-    key = F.coalesce("doc_id", F.lit(NO_ID))
-    texts = docs.select("doc_id", key.alias("key"), "text", F.pmod(key, F.lit(blocks)).cast("long").alias("block"))
-    return texts.groupBy("block").cogroup(covered_stretches(docs, shards, blocks).groupBy("block")).applyInPandas(
+    blocks = max(1, -(-size // SHARD_BYTES))
+    table = unique_name("text_blocks")
+    docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(
+        blocks, "block").write.bucketBy(blocks, "block").option("path", new_work_dir(spark, table)).saveAsTable(table)
+    texts = spark.table(table)
+
+    def cut(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        return Block(own, blocks).distinct().assign(block=key[0])
+
+    def clean(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        block = Block(own, blocks)
+        gone, bounds = block.gone(answers), block.bounds
+        rises = gone & ~np.append(False, gone[:-1])[:len(gone)]
+        edges = bounds[bounds < len(gone)]
+        rises[edges] = gone[edges]
+        removed, spans = (np.append(0, np.cumsum(a))[bounds] for a in (gone, rises))
+        kept, ends = block.data[~gone], bounds - removed
+        return pd.DataFrame({
+            "doc_id": own["key"].astype("Int64").mask(own["doc_id"].isna()), "n_bytes": np.diff(bounds), "n_removed": np.diff(removed),
+            "n_spans": np.diff(spans), "kept": [kept[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])],
+        })
+
+    covered = texts.groupBy("block").applyInPandas(
+        cut, "shard long, segments binary, text binary, block long"
+    ).groupBy("shard").applyInPandas(match, "block long, shard long, covered binary")
+    return texts.groupBy("block").cogroup(covered.groupBy("block")).applyInPandas(
         clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
+
 from fleetlake.llm import suffix_dedup
 from tests.llm.rows import documents
 
@@ -51,5 +53,11 @@ def test_odd_rows(spark, monkeypatch):
     check(documents(spark, rows))
 
 
+def test_a_passage_of_many_documents_is_sent_once_a_block():
+    passage = "a line that every one of these documents holds, word for word, to its end"
+    sent = [suffix_dedup.Block(pd.DataFrame({"key": range(n), "text": [passage] * n}), 4).distinct() for n in (1, 5_000)]
+    assert sent[0].equals(sent[1])
+
+
 def test_empty_table(spark):
     assert suffix_dedup.remove_repeated_passages(documents(spark, ["x"]).limit(0)).count() == 0
