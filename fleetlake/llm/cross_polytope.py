@@ -4,7 +4,9 @@ A hash table rotates unit vectors pseudo-randomly (three rounds of random
 signs and a fast Hadamard transform) and files each under the signed axis it
 comes nearest to.  A query looks into the buckets of its ``probes`` nearest
 axes in each table, and all vectors found there are ranked by their exact
-cosine, in double precision on the original components.
+cosine, in double precision on the original components.  A query that finds
+fewer than it asks for, as in small tables, then looks into all buckets of one
+table, which hold every vector.
 
 Equal vectors are filed once, with the few smallest ids that can matter, so
 thousands of copies cost no more than one.  Buckets are dealt out in blocks
@@ -43,8 +45,8 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(n)
 
 
-def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
-    """For each row, the ``probes`` nearest signed axes after the rotation of ``table``, nearest first."""
+def nearest_axes(vectors: np.ndarray, table: int, probes: int | None) -> np.ndarray:
+    """For each row, the ``probes`` nearest signed axes (None: all) after the rotation of ``table``, nearest first."""
     n = 1 << (vectors.shape[1] - 1).bit_length()
     x = np.zeros((len(vectors), n))
     x[:, :vectors.shape[1]] = vectors
@@ -61,16 +63,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _filed(vectors: DataFrame, probes: int, blocks: int) -> DataFrame:
+def _filed(vectors: DataFrame, probes: int | None, blocks: int, tables: int) -> DataFrame:
     """Each vector under its cells; a single cell per table is dealt to one block, probes go to all."""
 
     def file(frames):
         for frame in frames:
             for size, part in frame.groupby(frame["vector"].map(len)):
                 x = np.stack(part["vector"].to_numpy()).astype(np.float64)
-                for table in range(TABLES):
+                for table in range(tables):
                     axes = nearest_axes(x / np.abs(x).max(axis=1, keepdims=True), table, probes)
-                    for place in range(probes):
+                    for place in range(axes.shape[1]):
                         yield pd.DataFrame({
                             "size": size, "cell": table * 2 * x.shape[1] * 2 + axes[:, place],
                             "block": part["block"], "vector": part["vector"], "ids": part["ids"],
@@ -79,7 +81,7 @@ def _filed(vectors: DataFrame, probes: int, blocks: int) -> DataFrame:
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     dealt = F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int")
     filed = vectors.select("vector", "ids", F.lit(0).alias("block")).mapInPandas(file, FILED)
-    return filed.withColumn("block", every if probes > 1 else dealt)
+    return filed.withColumn("block", dealt if probes == 1 else every)
 
 
 def nearest(vectors: DataFrame, is_query, k: int) -> DataFrame:
@@ -119,13 +121,25 @@ def nearest(vectors: DataFrame, is_query, k: int) -> DataFrame:
                 found["score"] += [-score for score, _ in pairs]
         return pd.DataFrame(found).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
-    cell = ["size", "cell", "block"]
-    found = _filed(queries, PROBES, blocks).groupBy(*cell).cogroup(
-        _filed(distinct, 1, blocks).groupBy(*cell)
-    ).applyInPandas(rank, "query_id long, vec_id long, score double")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", place.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def search(asked: DataFrame, probes: int | None, tables: int) -> DataFrame:
+        cell = ["size", "cell", "block"]
+        return _filed(asked, probes, blocks, tables).groupBy(*cell).cogroup(
+            _filed(distinct, 1, blocks, tables).groupBy(*cell)
+        ).applyInPandas(rank, "query_id long, vec_id long, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return best.select("query_id", place.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    path = new_work_dir(spark, "neighbours")
+    ranked(search(queries, PROBES, TABLES)).write.parquet(path)
+    found = spark.read.parquet(path)
+    served = found.where(F.col("rank") == k).select(F.array("query_id").alias("ids"))
+    short = queries.join(served, "ids", "left_anti").select("vector", "ids")
+    if short.isEmpty():
+        return found
+    return ranked(found.drop("rank").unionByName(search(short, None, 1)))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

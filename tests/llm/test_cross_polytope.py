@@ -40,3 +40,14 @@ def test_copies_and_odd_vectors(spark):
         (0, 1, 1), (0, 2, 2), (0, 3, 3), (50, 1, 0), (50, 2, 1), (50, 3, 2),
         (100, 1, 0), (100, 2, 1), (100, 3, 2)]
     assert cross_polytope.nearest(vectors.limit(0), "id % 50 = 0", 3).count() == 0
+
+
+def test_small_tables_give_all_other_vectors(spark):
+    random = np.random.default_rng(5)
+    for n in (4, 12):
+        rows = [(i, random.normal(size=64).tolist()) for i in range(n)]
+        got = {}
+        for r in cross_polytope.nearest(spark.createDataFrame(rows, "id long, vector array<double>"), "true", 5).orderBy(
+                "query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        assert all(len(found) == min(5, n - 1) for found in got.values()) and len(got) == n
