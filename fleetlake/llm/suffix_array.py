@@ -2,7 +2,7 @@
 
 Suffixes are classified: one is *smaller* if it sorts before the suffix that
 starts a byte later, else *larger*.  Leftmost-smaller suffixes are sorted by
-naming the substrings between them and sorting pairs of names recursively; all
+naming the substrings between them and ranking the names by prefix doubling; all
 others are induced from them in two passes over the buckets of first bytes.
 Every step works on whole buckets as arrays.
 """
