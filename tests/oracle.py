@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "drivers", "timesheets", "truck_events", "dangerous_driving",
-    "extra_driving", "route_updates", "documents",
+    "extra_driving", "route_updates", "late_truck_events", "documents", "pages",
 ]
 
 
