@@ -31,6 +31,8 @@ TRAINING_LINES = 1_000
 THRESHOLD = 0.3
 FOLDS = 5
 STEPS = 200
+# Bytes of text handled together: a line's features take about ten times its bytes.
+TEXT_AT_ONCE = 512 << 10
 
 # Classes of bytes: small and capital letters, digits, blanks, sentence signs, other signs,
 # and the two halves of continuation bytes (accented capitals are in the first one).
@@ -174,7 +176,7 @@ def score_quality(docs: DataFrame, field: LineField, score: str = "score") -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_size(batch, at):
+            for part in by_size(batch, at, TEXT_AT_ONCE):
                 scores = field.scores(part.column(at).fill_null(""))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], names=[*columns, score])
 

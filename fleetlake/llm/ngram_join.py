@@ -54,8 +54,9 @@ SPARED = 0.25
 SKETCH_BITS = 512  # at least
 # Bytes of text whose signatures one shard holds.
 SHARD_BYTES = 16 << 20
-# Signatures that are sent together, so that the arrays made from them stay small.
-SENT_AT_ONCE = 400_000
+# Bytes of text and signatures that are handled together, so that the arrays made from them stay small.
+TEXT_AT_ONCE = 512 << 10
+SENT_AT_ONCE = 100_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -156,7 +157,7 @@ def _nodes(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_size(batch):
+            for part in by_size(batch, most=TEXT_AT_ONCE):
                 sets = list(shingle_sets(part.column(2), words))
                 yield pa.RecordBatch.from_arrays(
                     part.columns[:2] + [
@@ -178,7 +179,7 @@ def _shingles(docs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_size(batch):
+            for part in by_size(batch, most=TEXT_AT_ONCE):
                 sets = list(shingle_sets(part.column(0), words))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([set_hash(s) for s in sets], pa.int64()),
@@ -240,7 +241,7 @@ def shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
         found: dict[int, np.ndarray] = {}
         waiting = 0
         for batch in batches:
-            for part in by_size(batch):
+            for part in by_size(batch, most=TEXT_AT_ONCE):
                 for shingles in shingle_sets(part.column(0), words):
                     node = set_hash(shingles)
                     if len(shingles) and node not in found:
