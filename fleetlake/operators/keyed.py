@@ -1,24 +1,25 @@
 """Keyed tables on plain Parquet: one row per key, kept current by upserts.
 
 A keyed table is a catalog table over Parquet holding exactly one row per
-key.  Changes never edit files in place: rewritten rows go to a fresh
-version folder below the table's home folder, then the catalog is pointed
-at it.  A plan therefore never overwrites the files it reads.  Inserting
-rows under keys known to be new only appends files.
+key.  Written files never change: every write puts its rows into a fresh
+version folder below the table's home folder, and then the catalog is pointed
+at it.  A plan therefore never overwrites the files it reads, and every earlier
+version stays readable as it was.
+
+Each write also stores a manifest: which folders make up the new version, from
+which source its rows came and which manifest it follows.  Its path is returned,
+so another session can open the table with ``open_keyed``, read any earlier
+version with ``scan_version`` or list all of them with ``version_history``.
 
 Two layouts:
 
-* Unbucketed (``buckets=0``): the table has one location; a change batch
-  rewrites the whole table and ``ALTER TABLE ... SET LOCATION`` switches to
-  the new version.  The version folder is returned so another session can
-  register it.
+* Unbucketed (``buckets=0``), for small tables: the table has one location, and
+  every write rewrites the whole table.
 * Bucketed (``buckets=N``): rows are partitioned by a hash bucket of the
-  key (``_bucket``), and every bucket partition has its own location.  A
-  change batch rewrites only the buckets its keys fall into and repoints
-  those partitions (``ALTER TABLE ... PARTITION ... SET LOCATION``); the
-  rest of the table is not read or written.  A small manifest (one row per
-  bucket: bucket, location) is written per version and returned, so another
-  session can register the table with ``open_keyed``.
+  key (``_bucket``) and the write that they came with (``_write``), each
+  with its own location.  A change batch rewrites only the buckets its keys
+  fall into; rows under keys known to be new are added beside the bucket's
+  other files.  The catalog is told in few statements of many partitions each.
 
 Merging a change batch:
 
@@ -29,9 +30,9 @@ Merging a change batch:
   outer join where new keys are inserted, else a left join.  Spark picks the
   join from the measured bytes of both sides.
 
-One writer per table is assumed.  A merge interrupted between repointing
-buckets leaves each bucket consistent; applying the same batch again
-completes it, since upserts are idempotent.
+One writer per table is assumed.  The manifest is written before the catalog
+changes, so a write that was interrupted in between is completed, or undone, by
+``show_version`` with its manifest or the one before.
 """
 
 from __future__ import annotations
@@ -39,14 +40,17 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.sources.catalog import quote_ident, sql_string
 from fleetlake.workspace import shared_root
 
 BUCKET = "_bucket"
+WRITE = "_write"
 MANIFEST_PROPERTY = "fleetlake.manifest"
+# One row for each folder of a version, and one without a bucket for the folder that its write made.
+MANIFEST = "bucket int, location string, version int, source string, parent string"
 
 
 @dataclass(frozen=True)
@@ -151,15 +155,6 @@ def _new_version_path(table: KeyedTable) -> str:
     return f"{table.home}/v-{uuid.uuid4().hex}"
 
 
-def current_location(spark: SparkSession, table: KeyedTable) -> str:
-    """The folder the catalog entry of the table points at."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(table.name)}").collect()
-    for r in rows:
-        if r.col_name == "Location":
-            return r.data_type
-    raise RuntimeError(f"table {table.name} has no location")
-
-
 def _write_version(table: KeyedTable, rows: DataFrame, path: str) -> None:
     """Write declared columns (plus the bucket column when bucketed) to a new folder."""
     if table.buckets:
@@ -170,21 +165,10 @@ def _write_version(table: KeyedTable, rows: DataFrame, path: str) -> None:
         rows.write.mode("errorifexists").parquet(path)
 
 
-def _point_at(spark: SparkSession, table: KeyedTable, path: str) -> str:
-    spark.sql(f"ALTER TABLE {quote_ident(table.name)} SET LOCATION {sql_string(path)}")
-    spark.catalog.refreshTable(table.name)
-    return path
-
-
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def _bucket_partitions(spark: SparkSession, table: KeyedTable) -> set[int]:
-    rows = spark.sql(f"SHOW PARTITIONS {quote_ident(table.name)}").collect()
-    return {int(r[0].split("=", 1)[1]) for r in rows}
-
-
 def _manifest(spark: SparkSession, table: KeyedTable) -> str | None:
     rows = spark.sql(f"SHOW TBLPROPERTIES {quote_ident(table.name)}").collect()
     for r in rows:
@@ -193,65 +177,81 @@ def _manifest(spark: SparkSession, table: KeyedTable) -> str | None:
     return None
 
 
-def _write_manifest(spark: SparkSession, table: KeyedTable, entries: dict[int, str]) -> str:
-    """Write (bucket, location) for changed buckets over the previous manifest; returns its path."""
-    new = spark.createDataFrame(sorted(entries.items()), "bucket int, location string")
-    previous = _manifest(spark, table)
-    if previous:
-        new = spark.read.parquet(previous).join(new.select("bucket"), "bucket", "left_anti") \
-            .unionByName(new)
-    path = f"{table.home}/manifest-{uuid.uuid4().hex}"
-    new.coalesce(1).write.parquet(path)
+def version_folders(spark: SparkSession, manifest: str) -> list[tuple[int, str]]:
+    """(bucket, folder) of the rows that make up a version; unbucketed tables have bucket 0 alone."""
+    rows = spark.read.schema(MANIFEST).parquet(manifest).where("bucket IS NOT NULL").collect()
+    return sorted((r.bucket, r.location) for r in rows)
+
+
+def _declare(spark: SparkSession, table: KeyedTable) -> None:
+    cols = ", ".join(f"{quote_ident(c)} STRING" for c in table.columns)
+    parts = ""
+    if table.buckets:
+        cols += f", {quote_ident(BUCKET)} INT, {quote_ident(WRITE)} STRING"
+        parts = f"PARTITIONED BY ({quote_ident(BUCKET)}, {quote_ident(WRITE)}) "
     spark.sql(
-        f"ALTER TABLE {quote_ident(table.name)} SET TBLPROPERTIES "
-        f"({sql_string(MANIFEST_PROPERTY)} = {sql_string(path)})"
+        f"CREATE TABLE {quote_ident(table.name)} ({cols}) USING parquet {parts}"
+        f"LOCATION {sql_string(table.home + '/empty')}"
     )
-    return path
 
 
-def _declare(spark: SparkSession, table: KeyedTable, location: str) -> None:
-    cols = ", ".join(f"{quote_ident(c)} STRING" for c in table.columns)
+def _in_groups(spark: SparkSession, table: KeyedTable, change: str, joint: str, specs: list[str],
+               per_statement: int = 500) -> None:
+    for i in range(0, len(specs), per_statement):
+        spark.sql(f"ALTER TABLE {quote_ident(table.name)} {change} {joint.join(specs[i:i + per_statement])}")
+
+
+def _shown(spark: SparkSession, table: KeyedTable) -> set[tuple[int, str]]:
+    """(bucket, write) of the partitions that the catalog lists."""
+    rows = spark.sql(f"SHOW PARTITIONS {quote_ident(table.name)}").collect()
+    values = ([part.split("=", 1)[1] for part in r[0].split("/")] for r in rows)
+    return {(int(bucket), write) for bucket, write in values}
+
+
+def show_version(spark: SparkSession, table: KeyedTable, manifest: str) -> str:
+    """Point the catalog entry at the version that ``manifest`` describes; returns the manifest."""
+    return _show(spark, table, manifest, version_folders(spark, manifest))
+
+
+def _show(spark: SparkSession, table: KeyedTable, manifest: str, folders: list[tuple[int, str]]) -> str:
     if table.buckets:
-        spark.sql(
-            f"CREATE TABLE {quote_ident(table.name)} ({cols}, {quote_ident(BUCKET)} INT) "
-            f"USING parquet PARTITIONED BY ({quote_ident(BUCKET)}) LOCATION {sql_string(location)}"
-        )
+        def spec(bucket: int, write: str) -> str:
+            return f"PARTITION ({quote_ident(BUCKET)} = {bucket}, {quote_ident(WRITE)} = {sql_string(write)})"
+
+        shown = {spec(*part) for part in _shown(spark, table)}
+        wanted = {spec(bucket, path.split("/")[-2]): path for bucket, path in folders}
+        _in_groups(spark, table, "DROP IF EXISTS", ", ", sorted(shown - wanted.keys()))
+        _in_groups(spark, table, "ADD IF NOT EXISTS", " ",
+                   [f"{s} LOCATION {sql_string(path)}" for s, path in wanted.items() if s not in shown])
     else:
-        spark.sql(
-            f"CREATE TABLE {quote_ident(table.name)} ({cols}) USING parquet "
-            f"LOCATION {sql_string(location)}"
-        )
-
-
-def _add_partitions(spark: SparkSession, table: KeyedTable, entries: dict[int, str],
-                    per_statement: int = 500) -> None:
-    items = sorted(entries.items())
-    for i in range(0, len(items), per_statement):
-        specs = " ".join(
-            f"PARTITION ({quote_ident(BUCKET)} = {b}) LOCATION {sql_string(loc)}"
-            for b, loc in items[i:i + per_statement]
-        )
-        spark.sql(f"ALTER TABLE {quote_ident(table.name)} ADD IF NOT EXISTS {specs}")
-
-
-def _repoint_buckets(spark: SparkSession, table: KeyedTable, path: str,
-                     buckets: list[int], existing: set[int]) -> str:
-    """Point the given buckets at their folders in version ``path``; returns the manifest."""
-    entries = {b: f"{path}/{BUCKET}={b}" for b in buckets}
-    for b in buckets:
-        if b in existing:
-            spark.sql(
-                f"ALTER TABLE {quote_ident(table.name)} PARTITION ({quote_ident(BUCKET)} = {b}) "
-                f"SET LOCATION {sql_string(entries[b])}"
-            )
-    _add_partitions(spark, table, {b: entries[b] for b in buckets if b not in existing})
+        location = folders[0][1] if folders else f"{table.home}/empty"
+        spark.sql(f"ALTER TABLE {quote_ident(table.name)} SET LOCATION {sql_string(location)}")
+    spark.sql(
+        f"ALTER TABLE {quote_ident(table.name)} SET TBLPROPERTIES "
+        f"({sql_string(MANIFEST_PROPERTY)} = {sql_string(manifest)})"
+    )
     spark.catalog.refreshTable(table.name)
-    return _write_manifest(spark, table, entries)
+    return manifest
+
+
+def _commit(spark: SparkSession, table: KeyedTable, folder: str | None, buckets: list[int], source: str | None,
+            replace: bool = True) -> str:
+    """Make a version of the rows in ``folder`` and of those before, but for the ``buckets`` to replace."""
+    parent = _manifest(spark, table)
+    before = spark.read.schema(MANIFEST).parquet(parent).collect() if parent else []
+    version = 1 + max((r.version for r in before), default=0)
+    folders = [(r.bucket, r.location) for r in before
+               if r.bucket is not None and not (replace and r.bucket in buckets)]
+    folders += [(b, f"{folder}/{BUCKET}={b}" if table.buckets else folder) for b in buckets]
+    rows = [(b, path, version, source, parent) for b, path in [(None, folder), *folders]]
+    manifest = f"{table.home}/manifest-{uuid.uuid4().hex}"
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(manifest)
+    return _show(spark, table, manifest, folders)
 
 
 def create_keyed(spark: SparkSession, table: KeyedTable, rows: DataFrame,
-                 on_repeat: str = "error") -> str:
-    """Create the keyed table from ``rows``; returns its location (or manifest, if bucketed).
+                 on_repeat: str = "error", source: str | None = None) -> str:
+    """Create the keyed table from ``rows``; returns its manifest.
 
     The rows are written once, straight to the first version folder, and
     validated from that folder's key column; the table is declared only
@@ -276,31 +276,18 @@ def create_keyed(spark: SparkSession, table: KeyedTable, rows: DataFrame,
     written = spark.read.schema(layout).parquet(path).select(*table.columns)
     if _raise_or_reject(table, *_key_problems(written, table), on_repeat):
         path = write(written.join(_single_keys(written, table.key), table.key, "left_semi"))
-    if not table.buckets:
-        _declare(spark, table, path)
-        return path
-    _declare(spark, table, table.home)
+    _declare(spark, table)
     # One row per written bucket folder: at most the bucket count.
     present = sorted(
         r[0] for r in spark.read.schema(layout).parquet(path).select(BUCKET).distinct().collect()
-    )
-    return _repoint_buckets(spark, table, path, present, set())
+    ) if table.buckets else [0]
+    return _commit(spark, table, path, present, source)
 
 
-def open_keyed(spark: SparkSession, table: KeyedTable, handle: str) -> KeyedTable:
-    """Register an existing keyed table in this session from a returned location or manifest."""
-    if not table.buckets:
-        _declare(spark, table, handle)
-        return table
-    _declare(spark, table, table.home)
-    # The manifest has one row per bucket: bounded by the bucket count.
-    entries = {r.bucket: r.location for r in spark.read.parquet(handle).collect()}
-    _add_partitions(spark, table, entries)
-    spark.sql(
-        f"ALTER TABLE {quote_ident(table.name)} SET TBLPROPERTIES "
-        f"({sql_string(MANIFEST_PROPERTY)} = {sql_string(handle)})"
-    )
-    spark.catalog.refreshTable(table.name)
+def open_keyed(spark: SparkSession, table: KeyedTable, manifest: str) -> KeyedTable:
+    """Register an existing keyed table in this session from a returned manifest."""
+    _declare(spark, table)
+    show_version(spark, table, manifest)
     return table
 
 
@@ -309,10 +296,52 @@ def keyed_scan(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return spark.table(table.name).select(*table.columns)
 
 
-def _current_handle(spark: SparkSession, table: KeyedTable) -> str:
-    if table.buckets:
-        return _manifest(spark, table) or _write_manifest(spark, table, {})
-    return current_location(spark, table)
+# ---------------------------------------------------------------- versions
+
+def scan_version(spark: SparkSession, table: KeyedTable, manifest: str) -> DataFrame:
+    """The rows of any version, as they were written, flat, with the declared columns."""
+    layout = ", ".join(f"{quote_ident(c)} string" for c in table.columns)
+    paths = [path for _, path in version_folders(spark, manifest)]
+    if not paths:
+        return spark.createDataFrame([], layout)
+    return spark.read.schema(layout).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def version_history(spark: SparkSession, table: KeyedTable, manifest: str | None = None) -> DataFrame:
+    """version, source, rows, inserted and updated of every version up to that of ``manifest``.
+
+    Without ``manifest`` the table must be registered in this session, and its
+    current version is the last one.  A row counts as inserted when the version
+    before lacks its key, and as updated when a column differs from it.  Every
+    write holds all rows of the buckets that it replaced, so one window over
+    each key's few rows in all writes finds both; unchanged buckets are not read.
+    """
+    stored = spark.read.schema(MANIFEST).option("recursiveFileLookup", True).parquet(f"{table.home}/manifest-*")
+    # One row for each write of the table.
+    writes = {r.manifest: r for r in stored.where("bucket IS NULL").select(
+        F.regexp_extract("_metadata.file_path", "(manifest-[0-9a-f]+)", 1).alias("manifest"), "*").collect()}
+    at, chain = manifest or _manifest(spark, table), []
+    while at:
+        chain.append(writes[at.rsplit("/", 1)[-1]])
+        at = chain[-1].parent
+    listed = spark.createDataFrame(
+        [(r.version, r.source, r.location and r.location.rsplit("/", 1)[-1]) for r in chain],
+        "version int, source string, folder string",
+    )
+    layout = ", ".join(f"{quote_ident(c)} string" for c in table.columns)
+    folders = [r.location for r in chain if r.location]
+    rows = spark.read.schema(layout).option("recursiveFileLookup", True).parquet(*folders).select(
+        F.regexp_extract("_metadata.file_path", "(v-[0-9a-f]+)", 1).alias("folder"), F.col(table.key).alias("_key"),
+        F.struct(*[F.col(c) for c in table.columns]).alias("_row"),
+    )
+    earlier = F.lag("_row").over(Window.partitionBy("_key").orderBy("version"))
+    counts = rows.join(F.broadcast(listed), "folder").withColumn("_before", earlier).groupBy("version").agg(
+        F.count(F.when(F.col("_before").isNull(), 1)).alias("inserted"),
+        F.count(F.when(F.col("_before").isNotNull() & (F.col("_before") != F.col("_row")), 1)).alias("updated"),
+    )
+    full = listed.join(counts, "version", "left").na.fill(0, ["inserted", "updated"])
+    total = F.sum("inserted").over(Window.orderBy("version"))
+    return full.select("version", "source", total.alias("rows"), "inserted", "updated")
 
 
 # ---------------------------------------------------------------- merge plans
@@ -346,8 +375,8 @@ def _merged_rows(base: DataFrame, changes: DataFrame, table: KeyedTable,
 
 
 def merge_batch(spark: SparkSession, table: KeyedTable, changes: DataFrame, *,
-                null_keeps_old: bool = True, insert_new: bool = True) -> str:
-    """Apply a validated change batch; returns the new location (or manifest, if bucketed).
+                null_keeps_old: bool = True, insert_new: bool = True, source: str | None = None) -> str:
+    """Apply a validated change batch as a new version; returns its manifest.
 
     ``changes`` holds the key and the columns to write, one row per key.
     ``null_keeps_old``: a null batch value keeps the stored value (cell-level
@@ -356,39 +385,36 @@ def merge_batch(spark: SparkSession, table: KeyedTable, changes: DataFrame, *,
     are ignored.  Columns not in ``changes`` keep their stored values.
     """
     if changes.isEmpty():
-        return _current_handle(spark, table)
-    base = keyed_scan(spark, table)
-    if not table.buckets:
-        merged = _merged_rows(base, changes, table, null_keeps_old, insert_new)
-        path = _new_version_path(table)
-        _write_version(table, merged, path)
-        return _point_at(spark, table, path)
-    # Touched buckets: at most the bucket count.
-    touched = sorted(r[0] for r in changes.select(table.bucket_of().alias("b")).distinct().collect())
-    existing = _bucket_partitions(spark, table)
-    rewrite = [b for b in touched if b in existing or insert_new]
-    if not rewrite:
-        return _current_handle(spark, table)
-    base = spark.table(table.name).where(F.col(BUCKET).isin(rewrite)).select(*table.columns)
-    merged = _merged_rows(base, changes, table, null_keeps_old, insert_new)
+        return _commit(spark, table, None, [], source)
+    base, rewrite = keyed_scan(spark, table), [0]
+    if table.buckets:
+        # Touched buckets: at most the bucket count.
+        rewrite = {r[0] for r in changes.select(table.bucket_of().alias("b")).distinct().collect()}
+        if not insert_new:
+            rewrite &= {bucket for bucket, _ in _shown(spark, table)}
+        if not rewrite:
+            return _commit(spark, table, None, [], source)
+        base = spark.table(table.name).where(F.col(BUCKET).isin(sorted(rewrite))).select(*table.columns)
     path = _new_version_path(table)
-    _write_version(table, merged, path)
-    return _repoint_buckets(spark, table, path, rewrite, existing)
+    _write_version(table, _merged_rows(base, changes, table, null_keeps_old, insert_new), path)
+    return _commit(spark, table, path, sorted(rewrite), source)
 
 
-def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, on_repeat: str = "error") -> str:
+def upsert(spark: SparkSession, table: KeyedTable, batch: DataFrame, on_repeat: str = "error",
+           source: str | None = None) -> str:
     """Insert new keys, overwrite existing ones column by column, leave the rest alone.
 
     A null batch value keeps the stored value.  Applying the same batch
-    again, or an empty batch, changes nothing.  Creates the table when it
-    does not exist yet.  Returns the location (or manifest) for other sessions.
+    again, or an empty batch, changes nothing, but makes a version too.  Creates
+    the table when it does not exist yet.  ``source`` names where the rows came
+    from in the table's history.  Returns the manifest for other sessions.
     """
     if not table_exists(spark, table.name):
-        return create_keyed(spark, table, batch, on_repeat)
-    return merge_batch(spark, table, check_batch(batch, table, on_repeat))
+        return create_keyed(spark, table, batch, on_repeat, source)
+    return merge_batch(spark, table, check_batch(batch, table, on_repeat), source=source)
 
 
-def set_values(spark: SparkSession, table: KeyedTable, changes: DataFrame) -> str:
+def set_values(spark: SparkSession, table: KeyedTable, changes: DataFrame, source: str | None = None) -> str:
     """Set the given columns of existing keys to the batch values, nulls included.
 
     ``changes`` holds the key and the columns to set, one row per key; keys
@@ -400,7 +426,7 @@ def set_values(spark: SparkSession, table: KeyedTable, changes: DataFrame) -> st
         raise ValueError(f"columns {undeclared} are not declared by keyed table {table.name}")
     shared_root(changes.sparkSession)
     return merge_batch(spark, table, changes.checkpoint(eager=True), null_keeps_old=False,
-                       insert_new=False)
+                       insert_new=False, source=source)
 
 
 def update_by_key(spark: SparkSession, table: KeyedTable, key_value: str, column: str,
@@ -416,13 +442,13 @@ def update_by_key(spark: SparkSession, table: KeyedTable, key_value: str, column
 
 
 def insert_new_rows(spark: SparkSession, table: KeyedTable, rows: DataFrame,
-                    check_absent: bool = True) -> str:
-    """Add rows under keys that the table does not hold yet, by appending files.
+                    check_absent: bool = True, source: str | None = None) -> str:
+    """Add rows under keys that the table does not hold yet, beside the files of the others.
 
     With ``check_absent`` the batch keys are first checked against the
     table (a semi-join of the key column against the batch keys); any key
-    already present is an error and nothing is written.  New files go to
-    each bucket's current folder (or the table folder), nothing is rewritten.
+    already present is an error and nothing is written.  In the bucketed layout
+    nothing is rewritten: each touched bucket gets one more folder.
     """
     batch = check_batch(rows, table, "error")
     if check_absent:
@@ -436,18 +462,13 @@ def insert_new_rows(spark: SparkSession, table: KeyedTable, rows: DataFrame,
         ).limit(1).count()
         if clash:
             raise ValueError(f"batch keys already present in {table.name}")
-    if table.buckets:
-        existing = _bucket_partitions(spark, table)
-        batch.withColumn(BUCKET, table.bucket_of()).write.insertInto(table.name)
-        spark.catalog.refreshTable(table.name)
-        added = _bucket_partitions(spark, table) - existing
-        if added:
-            # New buckets live under the table's home folder.
-            return _write_manifest(spark, table, {b: f"{table.home}/{BUCKET}={b}" for b in added})
-        return _current_handle(spark, table)
-    batch.write.insertInto(table.name)
-    spark.catalog.refreshTable(table.name)
-    return current_location(spark, table)
+    path = _new_version_path(table)
+    if not table.buckets:
+        _write_version(table, keyed_scan(spark, table).unionByName(batch), path)
+        return _commit(spark, table, path, [0], source)
+    _write_version(table, batch, path)
+    touched = [r[0] for r in batch.select(table.bucket_of().alias("b")).distinct().collect()]
+    return _commit(spark, table, path if touched else None, sorted(touched), source, replace=False)
 
 
 def lookup(spark: SparkSession, table: KeyedTable, value: str) -> DataFrame:

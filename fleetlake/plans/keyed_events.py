@@ -409,10 +409,11 @@ def winning_requests(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_route_updates(spark: SparkSession, table: KeyedTable, updates: DataFrame) -> str:
+def apply_route_updates(spark: SparkSession, table: KeyedTable, updates: DataFrame,
+                        source: str | None = None) -> str:
     """Set each requested key's routeName to its winning request (null included)."""
     wins = winning_requests(updates).select(EVENT_KEY, "routeName")
-    return keyed.set_values(spark, table, wins)
+    return keyed.set_values(spark, table, wins, source)
 
 
 def batch_route_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,3 +471,58 @@ d AS (
   FROM after a LEFT JOIN dangerous_driving b ON a.eventId = b.eventId)
 SELECT * FROM d WHERE len(changed) > 0
 """
+
+
+# ---------------------------------------------------------------- history
+
+def write_in_versions(spark: SparkSession, events: DataFrame, extra: DataFrame,
+                      updates: DataFrame) -> tuple[KeyedTable, str]:
+    """Load events, upsert extra ones, then apply the route changes month by month.
+
+    Each write makes one version.  Returns the table and the last manifest.
+    """
+    table = event_table(spark, buckets=buckets_for(events.count()))
+    keyed.upsert(spark, table, events, source="dangerous_driving")
+    last = keyed.upsert(spark, table, extra, on_repeat="reject", source="extra_driving")
+    month = F.date_trunc("month", "requestedAt")
+    # One row for each calendar month with requests.
+    for row in updates.select(month.alias("month")).distinct().orderBy("month").collect():
+        last = apply_route_updates(spark, table, updates.where(month == F.lit(row.month)), "route_updates")
+    return table, last
+
+
+def keyed_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each write changed in the keyed event table: rows, inserted and updated keys per version."""
+    table, last = write_in_versions(
+        spark, read_events(spark, data_dir), read_table(spark, data_dir, "extra_driving"),
+        read_table(spark, data_dir, "route_updates"),
+    )
+    return keyed.version_history(spark, table, last)
+
+
+# The winning request for an event up to each month decides its route in that month's version.
+KEYED_TABLE_HISTORY_SQL = f"""
+WITH second AS ({KEYED_UPSERT_SQL}),
+counted AS (
+  SELECT count(*) FILTER (WHERE b.eventId IS NULL) AS inserted,
+         count(*) FILTER (WHERE b.eventId IS NOT NULL AND ({" OR ".join(
+             f"a.{c} IS DISTINCT FROM b.{c}" for c in _VALUE_COLUMNS)})) AS updated
+  FROM second a LEFT JOIN dangerous_driving b ON a.eventId = b.eventId),
+months AS (SELECT month, 2 + row_number() OVER (ORDER BY month) AS version
+           FROM (SELECT DISTINCT date_trunc('month', requestedAt) AS month FROM route_updates)),
+wins AS (SELECT eventId, routeName, date_trunc('month', requestedAt) AS month FROM route_updates
+         QUALIFY row_number() OVER (PARTITION BY eventId, date_trunc('month', requestedAt)
+                                    ORDER BY requestedAt DESC, routeName DESC NULLS LAST) = 1),
+steps AS (SELECT wins.month, wins.routeName, CASE
+            WHEN row_number() OVER (PARTITION BY wins.eventId ORDER BY wins.month) = 1 THEN second.routeName
+            ELSE lag(wins.routeName) OVER (PARTITION BY wins.eventId ORDER BY wins.month) END AS old
+          FROM wins JOIN second ON wins.eventId = second.eventId)
+SELECT 1 AS version, 'dangerous_driving' AS source, count(*) AS rows, count(*) AS inserted, 0 AS updated
+FROM dangerous_driving
+UNION ALL
+SELECT 2, 'extra_driving', (SELECT count(*) FROM second), inserted, updated FROM counted
+UNION ALL
+SELECT version, 'route_updates', (SELECT count(*) FROM second), 0,
+       count(*) FILTER (WHERE steps.month IS NOT NULL AND routeName IS DISTINCT FROM old)
+FROM months LEFT JOIN steps USING (month) GROUP BY version
+"""

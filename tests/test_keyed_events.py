@@ -30,6 +30,7 @@ CASES = [
     (ke.batch_route_updates, ke.BATCH_ROUTE_UPDATES_SQL),
     (ke.reroute_audit, ke.REROUTE_AUDIT_SQL),
     (ke.keyed_snapshot_diff, ke.KEYED_SNAPSHOT_DIFF_SQL),
+    (ke.keyed_table_history, ke.KEYED_TABLE_HISTORY_SQL),
 ]
 
 
@@ -224,9 +225,9 @@ def test_other_session_opens_returned_handle(spark, buckets):
 def test_bucketed_update_rewrites_one_bucket(spark):
     table = ke.event_table(spark, buckets=8)
     keyed.upsert(spark, table, _rows(spark, [{"eventId": str(i)} for i in range(200)]))
-    before = {r[0]: r[1] for r in spark.read.parquet(keyed._manifest(spark, table)).collect()}
+    before = dict(keyed.version_folders(spark, keyed._manifest(spark, table)))
     after_ref = keyed.update_by_key(spark, table, "17", "routeName", "A to B")
-    after = {r[0]: r[1] for r in spark.read.parquet(after_ref).collect()}
+    after = dict(keyed.version_folders(spark, after_ref))
     changed = [b for b in after if after[b] != before.get(b)]
     assert len(changed) == 1 and len(after) == len(before) == 8
 
@@ -298,3 +299,37 @@ def test_merges_do_not_multiply_files(spark, mid_dir):
     events = keyed.keyed_scan(spark, table)
     keyed.upsert(spark, table, events.withColumn("routeName", F.lit("A to B")))
     assert len(keyed.keyed_scan(spark, table).inputFiles()) <= 2 * table.buckets
+
+
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_earlier_versions_stay_as_they_were(spark, buckets):
+    table = ke.event_table(spark, buckets=buckets)
+    old = [keyed.upsert(spark, table, _rows(spark, [{"eventId": str(i), "driverId": "a"} for i in range(40)]))]
+    seen = [_state(spark, table)]
+    for write in (
+        lambda: keyed.insert_new_rows(spark, table, _rows(spark, [{"eventId": f"n{i}"} for i in range(3)]), source="new"),
+        lambda: keyed.update_by_key(spark, table, "n1", "routeName", "A to B"),
+        lambda: keyed.upsert(spark, table, _rows(spark, [{"eventId": "n1", "driverId": "b"}, {"eventId": "z"}])),
+        lambda: keyed.upsert(spark, table, _rows(spark, [])),
+        lambda: keyed.update_by_key(spark, table, "unknown", "routeName", "A to B"),
+    ):
+        old.append(write())
+        seen.append(_state(spark, table))
+    assert [len(s) for s in seen] == [40, 43, 43, 44, 44, 44]
+    for manifest, state in zip(old, seen):
+        assert {r.eventId: r.asDict() for r in keyed.scan_version(spark, table, manifest).collect()} == state
+    other = spark.newSession()
+    history = keyed.version_history(other, table, old[-1]).orderBy("version").collect()
+    assert [tuple(r) for r in history] == [
+        (1, None, 40, 40, 0), (2, "new", 43, 3, 0), (3, None, 43, 0, 1), (4, None, 44, 1, 1),
+        (5, None, 44, 0, 0), (6, None, 44, 0, 0)]
+    keyed.show_version(spark, table, old[1])
+    assert _state(spark, table) == seen[1]
+    assert keyed.version_history(spark, table).count() == 2
+
+
+def test_inserts_write_few_files(spark, mid_dir):
+    table = ke.load_events(spark, mid_dir)
+    rows = ke.read_events(spark, mid_dir).withColumn("eventId", F.concat(F.lit("n"), "eventId")).repartition(30)
+    keyed.insert_new_rows(spark, table, rows)
+    assert len(keyed.keyed_scan(spark, table).inputFiles()) <= 3 * table.buckets
