@@ -163,6 +163,48 @@ def running_max_per_key(
     )
 
 
+def join_latest(left: DataFrame, right: DataFrame, keys: list[str], ts: str, bucket: Column,
+                out: str = "latest") -> DataFrame:
+    """As-of join: ``left`` with the latest row of ``right`` that is not after it, as a struct ``out``.
+
+    Rows match on ``keys`` (null matches nothing); an equal ``ts`` counts.
+    Among right rows of one time, the greatest in their other columns, in their
+    order, wins.  ``out`` is null where nothing matches; copies of a right row
+    change nothing.  Both sides are scanned together in ``(keys, bucket)``
+    windows, so a long history is split by time instead of being paired.
+    """
+    others = [c for c in right.columns if c not in (*keys, ts)]
+    asked = left.select(*keys, ts, F.struct(*left.columns).alias("_left"), F.lit(None).alias("_right"))
+    offered = right.dropna(subset=[*keys, ts]).select(
+        *keys, ts, F.lit(None).alias("_left"), F.struct(ts, *others).alias("_right"))
+    both = running_max_per_key(asked.unionByName(offered), keys, ts, "_right", bucket, "_latest")
+    return both.where(F.col("_left").isNotNull()).select("_left.*", F.col("_latest").alias(out))
+
+
+def last_before(df: DataFrame, keys: list[str], order: list[str], value: str, count: int, bucket: Column,
+                out: str) -> DataFrame:
+    """Add ``out``: the ``value`` of up to ``count`` rows of the same ``keys`` before each row, oldest first.
+
+    ``order`` must order the rows of a key fully, and ``bucket`` must be a
+    monotone function of it.  Each bucket is scanned on its own; what comes
+    before it is taken from the last values of the buckets before.
+    """
+    group = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    rows = df.withColumn("_bucket", bucket).withColumn(
+        "_own", F.collect_list(value).over(group.rowsBetween(-count, -1)))
+    # The last row of a bucket has seen all values but its own.
+    last = rows.withColumn("_from_end", F.row_number().over(
+        Window.partitionBy(*keys, "_bucket").orderBy(*[F.desc(c) for c in order]))).where("_from_end = 1")
+    ends = last.select(*keys, "_bucket", F.concat("_own", F.array(value)).alias("_end"))
+    # So many buckets hold as many values at least.
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(-count, -1)
+    carried = ends.select(*keys, "_bucket", F.flatten(F.collect_list("_end").over(earlier)).alias("_carried"))
+    seen = F.concat("_carried", "_own")
+    return rows.join(carried, [*keys, "_bucket"]).withColumn(
+        out, F.slice(seen, F.greatest(F.lit(1), F.size(seen) - count + 1), F.lit(count))
+    ).drop("_bucket", "_own", "_carried")
+
+
 def sessions(
     df: DataFrame, keys: list[str], ts: str, gap_seconds: float, bucket: Column
 ) -> DataFrame:

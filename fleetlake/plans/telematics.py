@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.events import event_type_key, is_abnormal
+from fleetlake.functions.geo import tenths_below
 from fleetlake.functions.text import clean_name, route_endpoints
 from fleetlake.functions.time import hour_number, parse_event_time, seconds_between
 from fleetlake.operators.dedup import collapse_copies, dedupe_by_key
@@ -51,7 +52,7 @@ def _abnormal_count(col: str = "eventType"):
 
 
 # SQL pieces shared by the statements of results below.
-_DISTINCT_EVENTS_CTE = """
+DISTINCT_EVENTS_CTE = """
 WITH e AS (SELECT DISTINCT ON (CorrelationId) * FROM truck_events),
 t AS (
   SELECT *, CASE WHEN regexp_full_match(eventTime,
@@ -74,7 +75,7 @@ def daily_events_per_driver(feed: DataFrame) -> DataFrame:
     )
 
 
-EVENTS_PER_DRIVER_DAY_SQL = _DISTINCT_EVENTS_CTE + """
+EVENTS_PER_DRIVER_DAY_SQL = DISTINCT_EVENTS_CTE + """
 SELECT driverId, CAST(ts AS DATE) AS day, count(*) AS events, CAST(sum(ab) AS BIGINT) AS abnormal
 FROM t WHERE ts IS NOT NULL GROUP BY driverId, CAST(ts AS DATE)
 """
@@ -94,7 +95,7 @@ def daily_events_per_type(feed: DataFrame) -> DataFrame:
     )
 
 
-EVENT_TYPE_DAILY_COUNTS_SQL = _DISTINCT_EVENTS_CTE + """
+EVENT_TYPE_DAILY_COUNTS_SQL = DISTINCT_EVENTS_CTE + """
 SELECT CAST(ts AS DATE) AS day, lower(trim(eventType)) AS event_type, count(*) AS events
 FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
 """
@@ -114,7 +115,7 @@ def hourly_profile(feed: DataFrame) -> DataFrame:
     )
 
 
-EVENTS_BY_HOUR_OF_DAY_SQL = _DISTINCT_EVENTS_CTE + """
+EVENTS_BY_HOUR_OF_DAY_SQL = DISTINCT_EVENTS_CTE + """
 SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS events, CAST(sum(ab) AS BIGINT) AS abnormal
 FROM t WHERE ts IS NOT NULL GROUP BY 1
 """
@@ -138,7 +139,7 @@ def route_abnormal_shares(feed: DataFrame) -> DataFrame:
     )
 
 
-ABNORMAL_EVENTS_BY_ROUTE_SQL = _DISTINCT_EVENTS_CTE + """
+ABNORMAL_EVENTS_BY_ROUTE_SQL = DISTINCT_EVENTS_CTE + """
 SELECT routeId, count(*) AS events, CAST(sum(ab) AS BIGINT) AS abnormal,
        CAST(sum(ab) AS DOUBLE) / count(*) AS share
 FROM t WHERE routeId IS NOT NULL GROUP BY routeId
@@ -168,7 +169,7 @@ CASE WHEN position(' to ' IN routeName) > 0
      ELSE [trim(routeName)] END
 """
 
-CITY_EVENT_COUNTS_SQL = _DISTINCT_EVENTS_CTE + f"""
+CITY_EVENT_COUNTS_SQL = DISTINCT_EVENTS_CTE + f"""
 SELECT city, count(*) AS events
 FROM (SELECT unnest(list_distinct({_ENDPOINTS_SQL})) AS city FROM t WHERE routeName IS NOT NULL)
 GROUP BY city
@@ -191,7 +192,7 @@ def busiest_routes(feed: DataFrame, n: int = 10) -> DataFrame:
     return ranked_top(counts, "events", "routeId", n)
 
 
-ROUTE_HEAVY_HITTERS_SQL = _DISTINCT_EVENTS_CTE + """
+ROUTE_HEAVY_HITTERS_SQL = DISTINCT_EVENTS_CTE + """
 SELECT routeId, events, CAST(row_number() OVER (ORDER BY events DESC, routeId) AS INTEGER) AS rank
 FROM (SELECT routeId, count(*) AS events FROM t WHERE routeId IS NOT NULL GROUP BY routeId)
 ORDER BY events DESC, routeId LIMIT 10
@@ -243,6 +244,39 @@ def approx_distinct_drivers_per_route(spark: SparkSession, data_dir: str) -> Dat
     return drivers_per_route_estimate(_feed(spark, data_dir))
 
 
+# ---------------------------------------------------------------- map
+
+def events_per_map_cell(feed: DataFrame) -> DataFrame:
+    """events, abnormal and abnormal_share per cell of a tenth of a degree; invalid positions are left out."""
+    def edge(tenths: str):
+        return (F.col(tenths) / F.lit(10).cast("decimal(2,0)")).cast("decimal(4,1)")
+
+    return (
+        distinct_events(feed, "latitude", "longitude", "eventType")
+        .groupBy(tenths_below("latitude", 90).alias("_lat"), tenths_below("longitude", 180).alias("_lon"))
+        .agg(F.count(F.lit(1)).alias("events"), _abnormal_count().alias("abnormal"))
+        .where("_lat IS NOT NULL AND _lon IS NOT NULL")
+        .select(edge("_lat").alias("cell_latitude"), edge("_lon").alias("cell_longitude"), "events", "abnormal",
+                (F.col("abnormal") / F.col("events")).alias("abnormal_share"))
+    )
+
+
+def abnormal_event_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where risky driving happens: events, abnormal events and their share per map cell."""
+    return events_per_map_cell(_feed(spark, data_dir))
+
+
+ABNORMAL_EVENT_MAP_SQL = DISTINCT_EVENTS_CTE + """
+, p AS (SELECT ab, TRY_CAST(latitude AS DECIMAL(38, 20)) AS lat, TRY_CAST(longitude AS DECIMAL(38, 20)) AS lon
+        FROM t WHERE regexp_full_match(latitude, '-?[0-9]+([.][0-9]+)?')
+                 AND regexp_full_match(longitude, '-?[0-9]+([.][0-9]+)?'))
+SELECT CAST(floor(lat * 10) / 10 AS DECIMAL(4, 1)) AS cell_latitude,
+       CAST(floor(lon * 10) / 10 AS DECIMAL(4, 1)) AS cell_longitude,
+       count(*) AS events, CAST(sum(ab) AS BIGINT) AS abnormal, sum(ab) / count(*) AS abnormal_share
+FROM p WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- trucks
 
 def latest_per_truck(feed: DataFrame) -> DataFrame:
@@ -267,7 +301,7 @@ def latest_per_truck(feed: DataFrame) -> DataFrame:
     )
 
 
-LATEST_EVENT_PER_TRUCK_SQL = _DISTINCT_EVENTS_CTE + """
+LATEST_EVENT_PER_TRUCK_SQL = DISTINCT_EVENTS_CTE + """
 SELECT truckId, CorrelationId, ts AS eventTime, driverId, latitude, longitude
 FROM t WHERE ts IS NOT NULL AND truckId IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY truckId
@@ -305,7 +339,7 @@ def gaps_per_truck(feed: DataFrame) -> DataFrame:
     )
 
 
-EVENT_GAPS_PER_TRUCK_SQL = _DISTINCT_EVENTS_CTE + """
+EVENT_GAPS_PER_TRUCK_SQL = DISTINCT_EVENTS_CTE + """
 , g AS (
   SELECT truckId, ts,
          epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY truckId ORDER BY ts)) AS gap
@@ -339,7 +373,7 @@ def driver_activity_span(feed: DataFrame) -> DataFrame:
     )
 
 
-DRIVER_FIRST_LAST_EVENT_SQL = _DISTINCT_EVENTS_CTE + """
+DRIVER_FIRST_LAST_EVENT_SQL = DISTINCT_EVENTS_CTE + """
 SELECT driverId, min(ts) AS first_event, max(ts) AS last_event, count(*) AS events,
        count(DISTINCT CAST(ts AS DATE)) AS days
 FROM t WHERE ts IS NOT NULL GROUP BY driverId
@@ -365,7 +399,7 @@ def abnormal_ranking(feed: DataFrame, min_events: int = 50, n: int = 20) -> Data
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-DRIVER_ABNORMAL_RANKING_SQL = _DISTINCT_EVENTS_CTE + """
+DRIVER_ABNORMAL_RANKING_SQL = DISTINCT_EVENTS_CTE + """
 SELECT driverId, events, abnormal, share,
        CAST(row_number() OVER (ORDER BY share DESC, events DESC, driverId) AS INTEGER) AS rank
 FROM (SELECT driverId, count(*) AS events, CAST(sum(ab) AS BIGINT) AS abnormal,
@@ -405,7 +439,7 @@ def driver_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return week_activity(read_table(spark, data_dir, "timesheets"), _feed(spark, data_dir))
 
 
-DRIVER_WEEK_ACTIVITY_SQL = _DISTINCT_EVENTS_CTE + """
+DRIVER_WEEK_ACTIVITY_SQL = DISTINCT_EVENTS_CTE + """
 , ev AS (SELECT driverId, CAST(weekofyear(CAST(ts AS DATE)) AS INTEGER) AS week,
                 count(*) AS events
          FROM t WHERE ts IS NOT NULL GROUP BY 1, 2),
@@ -447,7 +481,7 @@ def uncertified_activity(drivers: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-UNCERTIFIED_DRIVER_EVENTS_SQL = _DISTINCT_EVENTS_CTE + """
+UNCERTIFIED_DRIVER_EVENTS_SQL = DISTINCT_EVENTS_CTE + """
 , u AS (SELECT DISTINCT driverId FROM drivers WHERE upper(trim(certified)) = 'N'),
 c AS (SELECT driverId, count(*) AS events, CAST(sum(ab) AS BIGINT) AS abnormal
       FROM t GROUP BY driverId)
@@ -493,7 +527,7 @@ def name_mismatches(drivers: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-EVENT_NAME_MISMATCH_SQL = _DISTINCT_EVENTS_CTE + """
+EVENT_NAME_MISMATCH_SQL = DISTINCT_EVENTS_CTE + """
 , r AS (SELECT DISTINCT driverId,
                lower(nfc_normalize(trim(regexp_replace(name, '\\s+', ' ', 'g')))) AS nkey
         FROM drivers WHERE name IS NOT NULL)
@@ -572,7 +606,7 @@ def truck_sharing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_trucks(_feed(spark, data_dir))
 
 
-TRUCK_SHARING_REPORT_SQL = _DISTINCT_EVENTS_CTE + """
+TRUCK_SHARING_REPORT_SQL = DISTINCT_EVENTS_CTE + """
 , p AS (SELECT truckId, driverId, count(*) AS events FROM t WHERE truckId IS NOT NULL
         GROUP BY truckId, driverId)
 SELECT truckId, driverId, events,

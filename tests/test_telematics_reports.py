@@ -26,6 +26,7 @@ CASES = [
     (tm.uncertified_driver_events, tm.UNCERTIFIED_DRIVER_EVENTS_SQL),
     (tm.event_name_mismatch, tm.EVENT_NAME_MISMATCH_SQL),
     (tm.truck_sharing_report, tm.TRUCK_SHARING_REPORT_SQL),
+    (tm.abnormal_event_map, tm.ABNORMAL_EVENT_MAP_SQL),
 ]
 
 
@@ -172,3 +173,13 @@ def test_reports_over_stored_feed_skip_the_dedupe_shuffle(spark, odd_dir, scratc
         assert a == b
     plan = tm.distinct_events(stored, "driverId")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_map_cells_follow_exact_decimals(spark):
+    places = {"40.3": "40.3", "-96.05": None, "-6.05": "-6.1", "-0": "0.0", "0": "0.0", "-0.000000000000000000000001": "-0.1",
+              "90": "90.0", "90.000000000000000000000000000001": None, "007.99": "7.9", "-90.0": "-90.0", "1.": None, ".5": None,
+              "+1": None, "1e1": None, " 1": None, "": None, None: None, "99999999999999999999999999999999999999999": None}
+    feed = _feed(spark, [{"CorrelationId": str(i), "latitude": p, "longitude": "180.0"} for i, p in enumerate(places)])
+    got = sorted(str(r.cell_latitude) for r in tm.events_per_map_cell(feed).collect())
+    assert got == sorted({p for p in places.values() if p})
+    assert tm.events_per_map_cell(feed).agg(F.sum("events")).first()[0] == len([p for p in places.values() if p])
