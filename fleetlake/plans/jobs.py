@@ -84,12 +84,15 @@ def warehouse_job(spark: SparkSession, wh: Warehouse, drivers: DataFrame,
     return report_driver_timesheets(spark.table(wh.driver), spark.table(wh.timesheet))
 
 
-def warehouse_job_from_csv(spark: SparkSession, wh: Warehouse, driver_csv: str,
-                           timesheet_csv: str, truck_event_csv: str) -> DataFrame:
-    """The warehouse job over header CSV source files."""
-    return warehouse_job(spark, wh, read_source_csv(spark, driver_csv),
-                         read_source_csv(spark, timesheet_csv),
-                         read_source_csv(spark, truck_event_csv))
+def warehouse_job_from_csv(spark: SparkSession, wh: Warehouse, driver_csv: str, timesheet_csv: str,
+                           truck_event_csv: str, multi_line: bool = True) -> DataFrame:
+    """The warehouse job over header CSV source files.
+
+    ``multi_line`` allows line breaks inside quoted values, which makes each
+    file a single task; deliver large tables as folders of many files.
+    """
+    return warehouse_job(spark, wh, *[
+        read_source_csv(spark, path, multi_line) for path in (driver_csv, timesheet_csv, truck_event_csv)])
 
 
 def warehouse_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,16 +147,44 @@ def event_keyed_load_and_search(spark: SparkSession, data_dir: str) -> DataFrame
                      ke.NEW_ROUTE, ke.SEARCH_CITY)
 
 
+def event_job_from_csv(spark: SparkSession, event_csv: str, extra_csv: str, new_route: str, search: str,
+                       multi_line: bool = True) -> DataFrame:
+    """The event job over header CSV files; a key that is twice in ``event_csv`` is an error."""
+    rows = read_source_csv(spark, event_csv, multi_line).count()
+    table = ke.event_table(spark, buckets=ke.buckets_for(rows))
+    keyed_csv_load(spark, event_csv, table, multi_line)
+    return extend_and_search(spark, table, read_source_csv(spark, extra_csv, multi_line), new_route, search)
+
+
 def event_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event job over dangerous_driving.csv and extra_driving.csv of a folder.
+    """The event job over dangerous_driving.csv and extra_driving.csv of a folder."""
+    return event_job_from_csv(spark, f"{data_dir}/dangerous_driving.csv", f"{data_dir}/extra_driving.csv",
+                              ke.NEW_ROUTE, ke.SEARCH_CITY)
+
+
+def fleet_jobs_from_csv(spark: SparkSession, csv_dir: str, new_route: str, search: str,
+                        search_output: str) -> DataFrame:
+    """Warehouse job, then event job, from the five CSV files of a folder alone.
 
-    A key that is twice in dangerous_driving.csv is an error.
+    Returns the driver timesheet report; the events found by the event job are
+    written to ``search_output``.  A missing file ends the run before anything
+    is loaded, and the event job starts only when the warehouse report has been
+    computed in full.
     """
-    path = f"{data_dir}/dangerous_driving.csv"
-    table = ke.event_table(spark, buckets=ke.buckets_for(read_source_csv(spark, path).count()))
-    keyed_csv_load(spark, path, table)
-    return extend_and_search(spark, table, read_source_csv(spark, f"{data_dir}/extra_driving.csv"),
-                             ke.NEW_ROUTE, ke.SEARCH_CITY)
+    drivers, timesheets, truck_events, events, extra = (
+        f"{csv_dir}/{name}.csv" for name in ("drivers", "timesheets", "truck_events", "dangerous_driving", "extra_driving"))
+    for path in (events, extra):
+        read_source_csv(spark, path, multi_line=True)
+    report = warehouse_job_from_csv(spark, new_warehouse(spark), drivers, timesheets, truck_events)
+    path = new_work_dir(spark, "timesheet-report")
+    report.write.parquet(path)
+    event_job_from_csv(spark, events, extra, new_route, search).write.parquet(search_output)
+    return spark.read.parquet(path)
+
+
+def fleet_report_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both jobs over the CSV files of a folder; the route search goes to the shared work folder."""
+    return fleet_jobs_from_csv(spark, data_dir, ke.UPDATE_ROUTE, "Los Angeles", new_work_dir(spark, "route-search"))
 
 
 EVENT_KEYED_LOAD_AND_SEARCH_SQL = f"""

@@ -15,9 +15,10 @@ def csv_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
     are both accepted, so no carriage return leaks into the last column.
     Quoted fields may hold commas and doubled quotes.  Large files are split
     across tasks, and a row whose number of fields differs from the header's is
-    an error (as when a quoted line break cuts it); pass ``multi_line=True`` only for files whose quoted fields
-    hold line breaks, which makes each file a single task (a line break
-    inside a quoted field then reads as ``\n``, whatever its form in the file).
+    an error (as when a quoted line break cuts it).  Pass ``multi_line=True``
+    for files whose quoted fields hold line breaks, which makes each file a
+    single task: they read back exactly, but for files whose rows end in CRLF,
+    where a CRLF inside a field reads as LF.
     """
     return (
         spark.read.option("header", True)

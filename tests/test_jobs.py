@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetlake.plans import jobs
+from fleetlake.schemas import DRIVER_COLUMNS, KEYED_EVENT_COLUMNS, TIMESHEET_COLUMNS, TRUCK_EVENT_COLUMNS
 from tests.oracle import assert_same
 
 
@@ -46,3 +48,34 @@ def test_event_job_is_skipped_when_warehouse_fails(spark, small_dir):
                        read_table(spark, small_dir, "extra_driving"), "A to B", "A")
     after = {t.name for t in spark.catalog.listTables()}
     assert not [n for n in after - before if n.startswith("dangerous_driving")]
+
+
+def write_csv(path, columns, rows):
+    def field(value):
+        return "" if value is None else '"' + value.replace('"', '""') + '"'
+
+    with open(path, "w", newline="") as out:
+        out.write("".join(",".join(map(field, row)) + "\n" for row in [columns, *rows]))
+
+
+def test_both_jobs_from_csv_files(spark, scratch_dir):
+    # Made-up values with everything that CSV files have to quote.
+    hard = ['a, b', 'say "hi"', "two\nlines", "two\r\nlines", "a\rb", "  spaces  ", "back\\slash", '"', "é\u00a0ü", None]
+    route = "Los Angeles to Here,\nThere"
+    files = {
+        "drivers": ([c.replace("_", "-") for c in DRIVER_COLUMNS], [(str(i), v, None, v, "Y", "hours") for i, v in enumerate(hard)]),
+        "timesheets": ([c.replace("_", "-") for c in TIMESHEET_COLUMNS], [(str(i), "1", v, "") for i, v in enumerate(hard)]),
+        "truck_events": (TRUCK_EVENT_COLUMNS, [["x"] * 12]),
+        "dangerous_driving": (KEYED_EVENT_COLUMNS, [("1", *["x"] * 7, route, None), ("2", *["x"] * 9)]),
+    }
+    for name, (columns, rows) in files.items():
+        write_csv(f"{scratch_dir}/{name}.csv", columns, rows)
+    before = spark.catalog.listDatabases()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.fleet_jobs_from_csv(spark, scratch_dir, "A to B", "Los", f"{scratch_dir}/none")
+    assert spark.catalog.listDatabases() == before
+    write_csv(f"{scratch_dir}/extra_driving.csv", KEYED_EVENT_COLUMNS, [("1", *["y"] * 9)])
+    report = jobs.fleet_jobs_from_csv(spark, scratch_dir, "Los Lobos to B", "Los", f"{scratch_dir}/found")
+    assert sorted(map(tuple, report.collect())) == [(str(i), v, v, None) for i, v in enumerate(hard)]
+    found = spark.read.parquet(f"{scratch_dir}/found").collect()
+    assert sorted((r.eventId, r.routeName) for r in found) == [("1", route), ("3", "Los Lobos to B")]
