@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph held as DataFrames."""
+"""Connected components and shortest paths of graphs held as DataFrames."""
 
 from __future__ import annotations
 
@@ -38,3 +38,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = jumped
         if changed.isEmpty():
             return labels.withColumnRenamed("label", "component")
+
+
+def fewest_links(links: DataFrame, start: DataFrame) -> DataFrame:
+    """(node, hops, previous) of every node that directed ``links`` (src, dst) reach from ``start`` (node).
+
+    ``hops`` is the fewest links that lead there, ``previous`` the last node
+    before it on such a way, the smallest if there are several.  Each round
+    follows the links of the nodes found last, and the nodes found so far are
+    checkpointed, so there is no limit on hops.
+    """
+    shared_root(links.sparkSession)
+    links = links.select("src", "dst").distinct().checkpoint()
+    previous = F.lit(None).cast(links.schema["src"].dataType)
+    reached = start.select("node", F.lit(0).alias("hops"), previous.alias("previous")).distinct().checkpoint()
+    hops = 0
+    while True:
+        newest = reached.where(F.col("hops") == hops).select(F.col("node").alias("src"))
+        hops += 1
+        found = links.join(newest, "src").groupBy(F.col("dst").alias("node")).agg(
+            F.lit(hops).alias("hops"), F.min("src").alias("previous")
+        ).join(reached.select("node"), "node", "left_anti").checkpoint()
+        if found.isEmpty():
+            return reached
+        reached = reached.unionByName(found).checkpoint()

@@ -18,6 +18,22 @@ def test_components_match_sql(spark, request, folder):
                 data_dir)
 
 
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_hops_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(routes.route_hops(spark, data_dir), routes.ROUTE_HOPS_SQL, data_dir)
+
+
+def test_hops_over_long_ways_and_one_way_routes(spark):
+    names = ["A to b", "a to C", "b to d", "c TO d", "C to d", "d to a", "x to a", "a to b", "Yard", None, " to a", "a to  "]
+    names += [f"n{i:02} to n{i + 1:02}" for i in range(12)] + ["d to n00"]
+    feed = spark.createDataFrame([(str(i), n) for i, n in enumerate(names)], "CorrelationId string, routeName string")
+    got = {r.city: (r.hops, r.previous_city) for r in routes.hops_from_depot(feed).collect()}
+    assert got == {"a": (0, None), "b": (1, "a"), "c": (1, "a"), "d": (2, "b"), "x": (None, None), "n00": (3, "d"),
+                   **{f"n{i:02}": (3 + i, f"n{i - 1:02}") for i in range(1, 13)}}
+    assert routes.hops_from_depot(feed.limit(0)).count() == 0
+
+
 def test_long_chain_and_isolated_cities(spark):
     n = 200
     chain = [(f"c{i:04d}", f"c{i + 1:04d}") for i in range(n - 1)]
