@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.plans import (
-    jobs, keyed_events, loading, models, quality, routes, sessions, telematics, timesheets,
+    encounters, incidents, jobs, keyed_events, loading, models, payroll, quality, routes, sessions, telematics,
+    timesheets, upkeep,
 )
 from fleetlake.streaming import jobs as streaming
 
@@ -100,6 +101,16 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "driver_sessions": sessions.driver_sessions,
     "driver_driving_hours": sessions.driver_driving_hours,
     "truck_sharing_report": telematics.truck_sharing_report,
+    "incident_context": incidents.incident_context,
+    "abnormal_event_patterns": incidents.abnormal_event_patterns,
+    "keyed_table_history": keyed_events.keyed_table_history,
+    "late_event_backfill": upkeep.late_event_backfill,
+    "payroll_basis": payroll.payroll_basis,
+    "truck_shift_overlaps": encounters.truck_shift_overlaps,
+    "close_encounters": encounters.close_encounters,
+    "abnormal_event_map": telematics.abnormal_event_map,
+    "route_hops": routes.route_hops,
+    "fleet_report_from_csv": jobs.fleet_report_from_csv,
 }
 
 
