@@ -46,8 +46,11 @@ def create_index(spark: SparkSession, expected_rows: int, table: str | None = No
 
 
 def _preference(points: Column, doc_id: Column) -> Column:
-    """Orders the rows of one text: the largest value is the row that stays."""
-    return F.struct(points.alias("points"), (-doc_id).alias("earlier"))
+    """Orders the rows of one text: the largest value is the row that stays.
+
+    Inverted bits order ids backwards and, unlike a changed sign, exist for every id.
+    """
+    return F.struct(points.alias("points"), F.bitwise_not(doc_id).alias("earlier"))
 
 
 def _append(new: DataFrame, index: str) -> None:
@@ -63,7 +66,7 @@ def add_to_index(fingerprints: DataFrame, index: str) -> None:
     )
     known = fingerprints.sparkSession.table(index).select("digest")
     new = best.hint("merge").join(known, "digest", "left_anti")
-    _append(new.select("digest", (-F.col("best.earlier")).alias("keep_id"), "group_size"), index)
+    _append(new.select("digest", F.bitwise_not("best.earlier").alias("keep_id"), "group_size"), index)
 
 
 def drop_repeats(docs: DataFrame, index: str) -> DataFrame:

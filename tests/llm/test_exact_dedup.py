@@ -50,3 +50,10 @@ def test_known_texts_are_looked_up_without_moving_the_index(spark):
     new = exact_dedup.create_index(spark, 0)
     plan = spark.table(new).hint("merge").join(spark.table(index), "digest", "left_anti")
     assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_smallest_and_largest_ids(spark):
+    docs = documents(spark, [(2**63 - 1, "a"), (-2**63, " a"), (0, "b"), (-2**63 + 1, "b")])
+    got = exact_dedup.text_groups(docs, exact_dedup.create_index(spark, 4))
+    assert {r.doc_id: r.keep_id for r in got.collect()} == {
+        2**63 - 1: -2**63, -2**63: -2**63, 0: -2**63 + 1, -2**63 + 1: -2**63 + 1}
