@@ -7,9 +7,9 @@ UTF-8; null is empty; matches never cross documents.
 Equal strings meet by content, not by document: every window of ``PASSAGE``
 bytes belongs to the smallest hash among its short grams, neighbouring
 windows with the same smallest hash form one segment, and a segment goes to
-the shard of that hash.  A shard drops segments whose hash no other document
-has, keeps equal segments once under their smallest id, and builds a suffix
-array of the rest.  Runs of suffixes with common prefixes of at least
+the shard of that hash.  Only the hashes go there at first; text follows for
+those that several documents have.  A shard keeps equal segments once under
+their smallest id and builds a suffix array of them.  Runs of suffixes with common prefixes of at least
 ``PASSAGE`` bytes are the repeated strings.  Only the covered stretches go
 back to the documents.
 
@@ -42,7 +42,8 @@ SHARD_BYTES = 12 << 20
 PARTS = 16
 NO_ID = np.iinfo(np.int64).max
 SLICE_BYTES = 3 << 20
-SEGMENT = (np.int64, np.uint32, np.uint8)  # smallest id, length, part
+SEGMENT = (np.int64, np.uint32, np.uint32, np.uint8)  # smallest id, length, number in the shard, part
+HASH = (np.uint32, np.uint8)  # part of a smallest hash, whether several ids of the block have it
 COVERED = (np.uint32, np.uint32, np.uint32)  # segment, first byte, bytes
 
 
@@ -180,15 +181,36 @@ class Block:
         self.sizes = np.diff(np.append(self.heads, len(order)))
         self.smallest = np.minimum.reduceat(self.ids, self.heads) if len(order) else self.ids
         self.part = part[order][self.heads]
+        self.short = (least[order][self.heads] >> np.uint64(8)).astype(np.uint32)
         self.ends = np.searchsorted(shard[order][self.heads], np.arange(shards + 1))
 
-    def distinct(self) -> pd.DataFrame:
-        """One row for each shard: the distinct segments that go there and their text."""
-        rows = []
+    def _shards(self) -> Iterator[tuple[int, slice]]:
+        """The shards that the block has segments for, and which distinct segments these are."""
         for number in np.flatnonzero(np.diff(self.ends)).tolist():
-            own = slice(self.ends[number], self.ends[number + 1])
-            starts, lengths = self.starts[self.heads[own]], self.lengths[self.heads[own]]
-            rows.append((number, pack(self.smallest[own], lengths.astype(np.uint32), self.part[own]),
+            yield number, slice(self.ends[number], self.ends[number + 1])
+
+    def hashes(self) -> pd.DataFrame:
+        """One row for each shard: the short hashes of the segments that belong there, each once, in order."""
+        rows = []
+        for number, own in self._shards():
+            order = np.argsort(self.short[own], kind="stable")
+            short, ids = self.short[own][order], self.smallest[own][order]
+            heads = np.flatnonzero(np.append(True, short[1:] != short[:-1]))
+            several = np.minimum.reduceat(ids, heads) != np.maximum.reduceat(ids, heads)
+            rows.append((number, pack(short[heads], several.astype(np.uint8))))
+        return pd.DataFrame(rows, columns=["shard", "hashes"]).astype({"shard": "int64"})
+
+    def distinct(self, shared: pd.DataFrame) -> pd.DataFrame:
+        """One row for each shard: the distinct segments with ``shared`` hashes and their text."""
+        rows, marks = [], dict(zip(shared["shard"], shared["marks"]))
+        for number, own in self._shards():
+            if number not in marks:
+                continue
+            hashes, of = np.unique(self.short[own], return_inverse=True)
+            places = np.flatnonzero(np.unpackbits(unpack(marks[number], np.uint8)[0], count=len(hashes))[of])
+            heads = places + self.ends[number]
+            starts, lengths = self.starts[self.heads[heads]], self.lengths[self.heads[heads]]
+            rows.append((number, pack(self.smallest[heads], lengths.astype(np.uint32), places.astype(np.uint32), self.part[heads]),
                          pack(self.data[stretches(starts, lengths)])))
         return pd.DataFrame(rows, columns=["shard", "segments", "text"]).astype({"shard": "int64"})
 
@@ -207,6 +229,17 @@ class Block:
         return np.cumsum(depth)[:-1] > 0
 
 
+def meet(frame: pd.DataFrame) -> pd.DataFrame:
+    """For each block that sent hashes to a shard, marks for those that several ids or blocks have."""
+    sent = [unpack(h, *HASH) for h in frame["hashes"]]
+    hashes, of = np.unique(np.concatenate([h for h, _ in sent]), return_inverse=True)
+    shared = np.bincount(of, minlength=len(hashes)) > 1
+    shared[of[np.concatenate([several for _, several in sent]) > 0]] = True
+    marks = np.split(shared[of], np.cumsum([len(h) for h, _ in sent])[:-1])
+    out = frame[["block", "shard"]].assign(marks=[pack(np.packbits(m)) if m.any() else None for m in marks])
+    return out[out["marks"].notna()]
+
+
 def match(frame: pd.DataFrame) -> pd.DataFrame:
     """For each block that sent segments to a shard, the stretches of them that a smaller id has too."""
     rows = [unpack(s, *SEGMENT) for s in frame["segments"]]
@@ -215,9 +248,9 @@ def match(frame: pd.DataFrame) -> pd.DataFrame:
     for part in range(PARTS):
         fields, text = [], []
         for number, (row, data) in enumerate(zip(rows, texts)):
-            first, last = np.searchsorted(row[2], [part, part + 1])
+            first, last = np.searchsorted(row[3], [part, part + 1])
             if first < last:
-                fields.append((row[0][first:last], row[1][first:last], np.full(last - first, number), np.arange(first, last)))
+                fields.append((row[0][first:last], row[1][first:last], np.full(last - first, number), row[2][first:last]))
                 begin = int(row[1][:first].sum())
                 text.append(data[begin:begin + int(row[1][first:last].sum())])
         if not fields:
@@ -245,8 +278,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         blocks, "block").write.bucketBy(blocks, "block").option("path", new_work_dir(spark, table)).saveAsTable(table)
     texts = spark.table(table)
 
-    def cut(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
-        return Block(own, blocks).distinct().assign(block=key[0])
+    def hashes(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        return Block(own, blocks).hashes().assign(block=key[0])
+
+    def cut(key: tuple, own: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+        if shared.empty:
+            return pd.DataFrame(columns=["shard", "segments", "text", "block"])
+        return Block(own, blocks).distinct(shared).assign(block=key[0])
 
     def clean(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = Block(own, blocks)
@@ -261,7 +299,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             "n_spans": np.diff(spans), "kept": [kept[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])],
         })
 
-    covered = texts.groupBy("block").applyInPandas(
+    shared = texts.groupBy("block").applyInPandas(hashes, "shard long, hashes binary, block long").groupBy(
+        "shard").applyInPandas(meet, "block long, shard long, marks binary")
+    covered = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(
         cut, "shard long, segments binary, text binary, block long"
     ).groupBy("shard").applyInPandas(match, "block long, shard long, covered binary")
     return texts.groupBy("block").cogroup(covered.groupBy("block")).applyInPandas(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 
 from fleetlake.llm import suffix_dedup
@@ -53,10 +54,27 @@ def test_odd_rows(spark, monkeypatch):
     check(documents(spark, rows))
 
 
+def sent(*texts):
+    """What the first of several blocks, each a list of equal or different texts, sends to the shards."""
+    ids = iter(range(10**6))
+    blocks = [suffix_dedup.Block(pd.DataFrame({"key": [next(ids) for _ in own], "text": own}), 1) for own in texts]
+    shared = suffix_dedup.meet(pd.concat([b.hashes().assign(block=i) for i, b in enumerate(blocks)], ignore_index=True))
+    return blocks[0].distinct(shared[shared["block"] == 0])
+
+
+PASSAGE = "a line that every one of these documents holds, word for word, to its end"
+
+
 def test_a_passage_of_many_documents_is_sent_once_a_block():
-    passage = "a line that every one of these documents holds, word for word, to its end"
-    sent = [suffix_dedup.Block(pd.DataFrame({"key": range(n), "text": [passage] * n}), 4).distinct() for n in (1, 5_000)]
-    assert sent[0].equals(sent[1])
+    assert len(sent([PASSAGE], [PASSAGE])) == 1
+    assert sent([PASSAGE], [PASSAGE]).equals(sent([PASSAGE] * 5_000, [PASSAGE]))
+
+
+def test_only_text_that_may_repeat_is_sent():
+    alone = " ".join(f"word{i}" for i in range(2_000))
+    assert sent([alone], [alone[::-1]]).empty
+    size = lambda frame: sum(len(suffix_dedup.unpack(t, np.uint8)[0]) for t in frame["text"])
+    assert size(sent([PASSAGE], [PASSAGE])) <= size(sent([alone + PASSAGE], [PASSAGE])) < 10 * len(PASSAGE)
 
 
 def test_empty_table(spark):
