@@ -77,7 +77,7 @@ def _rank_suffixes(names: np.ndarray, reach: int = 1) -> np.ndarray:
     ahead = np.zeros(len(names), dtype=np.int64)
     ahead[:-reach] = names[reach:]
     pairs = names * (len(names) + 1) + ahead
-    order = np.argsort(pairs, kind="stable")
+    order = np.argsort(pairs)
     renamed = np.empty(len(names), dtype=np.int64)
     renamed[order] = np.cumsum(np.diff(pairs[order], prepend=-1) != 0)
     return _rank_suffixes(renamed, 2 * reach)
@@ -104,7 +104,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         same = (np.diff(content[order]) == 0) & (np.diff((ends - leftmost)[order]) == 0)
         names = np.empty(len(leftmost), dtype=np.int64)
         names[order] = np.cumsum(np.append(True, ~same))
-        leftmost = leftmost[np.argsort(_rank_suffixes(names), kind="stable")]
+        leftmost = leftmost[np.argsort(_rank_suffixes(names))]
     return _induce(text, leftmost)
 
 

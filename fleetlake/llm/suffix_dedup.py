@@ -9,9 +9,10 @@ bytes belongs to the smallest hash among its short grams, neighbouring
 windows with the same smallest hash form one segment, and a segment goes to
 the shard of that hash.  Only the hashes go there at first; text follows for
 those that several documents have.  A shard keeps equal segments once under
-their smallest id and builds a suffix array of them.  Runs of suffixes with common prefixes of at least
-``PASSAGE`` bytes are the repeated strings.  Only the covered stretches go
-back to the documents.
+their smallest id and builds a suffix array of those that share their smallest
+hash with other segments.  Runs of suffixes with common prefixes of at least
+``PASSAGE`` bytes are the repeated strings.  Only the covered stretches go back
+to the documents.
 
 Documents are stored in blocks of about ``SHARD_BYTES``.  A block sends each
 distinct segment once, with the smallest id that it has there, and spreads the
@@ -37,11 +38,11 @@ from fleetlake.llm.words import _BASE, _INVERSE, mix, powers, text_bytes
 from fleetlake.workspace import new_work_dir, unique_name
 
 PASSAGE = 50
-GRAM = 12
+GRAM = 20
 SHARD_BYTES = 12 << 20
 PARTS = 16
 NO_ID = np.iinfo(np.int64).max
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 256 << 10
 SEGMENT = (np.int64, np.uint32, np.uint32, np.uint8)  # smallest id, length, number in the shard, part
 HASH = (np.uint32, np.uint8)  # part of a smallest hash, whether several ids of the block have it
 COVERED = (np.uint32, np.uint32, np.uint32)  # segment, first byte, bytes
@@ -126,7 +127,12 @@ def repeated(ids: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> Iterator
     later = ids[met] > ids[met[heads]][group]
     yield met[later], np.zeros(np.count_nonzero(later), np.int64), lengths[met[later]]
 
-    single = met[heads]
+    # A segment shares strings only with others of the same smallest hash.
+    _, hash_, contents_of = np.unique(least[met[heads]], return_inverse=True, return_counts=True)
+    compared = np.flatnonzero(contents_of[hash_] > 1)
+    if len(compared) == 0:
+        return
+    single = met[heads[compared]]
     own = lengths[single]
     joined = text[stretches(starts[single], own)]
     owner = np.repeat(ids[single], own)
@@ -143,11 +149,12 @@ def repeated(ids: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> Iterator
     rise = np.flatnonzero(known & ~np.append(False, known[:-1]))
     fall = np.flatnonzero(known & ~np.append(known[1:], False)) + PASSAGE
     of = np.searchsorted(begins, rise, side="right") - 1
+    start, size, of = rise - begins[of], fall - rise, compared[of]
     same = met[np.isin(group, of) & ~later]  # a document may hold the segment several times
     back = group[np.isin(group, of) & ~later]
     left, right = np.searchsorted(of, back), np.searchsorted(of, back, side="right")
     pick = stretches(left, right - left)
-    yield np.repeat(same, right - left), rise[pick] - begins[of[pick]], fall[pick] - rise[pick]
+    yield np.repeat(same, right - left), start[pick], size[pick]
 
 
 def _least_of_each(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
