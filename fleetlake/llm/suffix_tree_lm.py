@@ -1,7 +1,6 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to ``CONTEXT_WORDS`` words.  A context is
-retained if the words that follow it diverge from what the next shorter state
+The tree's states are contexts of one or more words.  A context is retained if the words that follow it diverge from what the next shorter state
 predicts: the log-likelihood ratio of its followers, each predicted from the
 others, must exceed the logarithm of their count.  (A context seen once has
 no others, so its ratio is never above zero.)  The next word's probability
@@ -11,6 +10,12 @@ the number of them with the highest ratio.  The root smooths word counts with
 a tenth each.  A word is predicted by the longest retained suffix of what
 precedes it in its text.
 
+Contexts have no longest length.  One that only a single word follows is not
+lengthened, as what comes before it cannot change that.  All others are, until
+the contexts retained at a length precede fewer than one in ``RARE`` training
+tokens.  (So a word that depends on one far before it is only predicted better
+if the words in between tell something too.)
+
 Documents are grouped into blocks and stored once.  For each context length,
 every block asks the shards of the tree about the distinct (context, word)
 pairs it holds, sending its own training counts and the shorter state's
@@ -34,16 +39,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm.arrow_text import by_size
 from fleetlake.llm.corpus import held_out, read_corpus_table, text_or_empty
 from fleetlake.llm.packing import pack, unpack
 from fleetlake.llm.words import mix, word_hashes
 from fleetlake.workspace import new_work_dir, unique_name
 
-CONTEXT_WORDS = 2
+RARE = 50
 WEIGHTS = 4.0 ** np.arange(12)
 FREQUENT = 1_000
 FOLDS = 10
 BLOCK_BYTES = 8 << 20
+SLICE_BYTES = 256 << 10
 END = np.uint64(0x5851F42D4C957F2D)
 _FOLLOWER = np.uint64(0xFFFFFF)
 _BITS = 1024  # steps in which a prediction's negative binary logarithm is sent
@@ -84,8 +91,12 @@ class Block:
     """A block of texts as tokens, with what the tree has answered so far."""
 
     def __init__(self, texts: pd.DataFrame, answers: pd.DataFrame, tree: Tree):
-        hashes, bounds = word_hashes(pa.array(texts["text"], pa.large_string()))
-        self.lengths = np.diff(bounds) + 1
+        column = pa.record_batch({"text": pa.array(texts["text"], pa.large_string())})
+        slices = [word_hashes(part.column(0)) for part in by_size(column, most=SLICE_BYTES)]
+        hashes = np.concatenate([found for found, _ in slices])
+        words = np.concatenate([np.diff(ends) for _, ends in slices])
+        bounds = np.append(0, np.cumsum(words))
+        self.lengths = words + 1
         self.tokens = np.insert(hashes, bounds[1:], END)
         self.bounds = np.append(0, np.cumsum(self.lengths))
         self.place = np.arange(len(self.tokens)) - np.repeat(self.bounds[:-1], self.lengths)
@@ -94,11 +105,13 @@ class Block:
         self.answers = {(r.length, r.shard): r.answer for r in answers.itertuples()}
         self.context = np.zeros(len(self.tokens), dtype=np.uint64)
         self.counts = self.base = self.chance = np.ones(len(self.tokens))
+        self.certain = np.zeros(len(self.tokens), dtype=bool)  # only this token follows its context
 
     def questions(self, length: int) -> tuple[np.ndarray, ...]:
-        """(asked, shard of each, whether its context is frequent, its first token, pair of each token, tokens, context counts)."""
+        """(asked, shard of each, whether its context is frequent, one token of it, pair of each token, tokens, context counts)."""
         if length == 0:
             at, seen = np.arange(len(self.tokens)), np.full(len(self.tokens), self.tree.total)
+            self.counts = np.zeros(len(self.tokens))
             pairs = self.tokens
             frequent = np.ones(len(at), dtype=bool)
         else:
@@ -109,9 +122,20 @@ class Block:
             context = mix(self.context[at - 1] + self.tokens[at - 1])
             self.context = np.zeros(len(self.tokens), dtype=np.uint64)
             self.context[at] = context
+            # A token that alone follows its context is as frequent as the context.
+            self.counts = np.zeros(len(self.tokens))
+            self.counts[at] = seen
+            asking = ~self.certain[at]
+            at, seen, context = at[asking], seen[asking], context[asking]
             pairs = (context & ~_FOLLOWER) | (self.tokens[at] & _FOLLOWER)
             frequent = seen * FREQUENT > self.tree.total
-        asked, first, of = np.unique(pairs, return_index=True, return_inverse=True)
+        codes, found = pd.factorize(pairs)
+        order = np.argsort(found)
+        rank = np.empty(len(found), dtype=np.int64)
+        rank[order] = np.arange(len(found))
+        asked, of = found[order], rank[codes]
+        first = np.empty(len(found), dtype=np.int64)
+        first[of] = np.arange(len(of))
         frequent = frequent[first]
         shard = np.where(frequent, mix(asked), mix(asked & ~_FOLLOWER)) % np.uint64(self.tree.shards)
         return asked, shard.astype(np.int64), frequent, at[first], of, at, seen
@@ -126,8 +150,8 @@ class Block:
             answer = unpack(self.answers[length, number], False).view(np.int64)
             value[order[ends[number]:ends[number + 1]]] = answer
         joint, weight = (value >> 32).astype(np.float64), (value & 0xFFFFFFFF).astype(np.float64)
-        self.counts = np.zeros(len(self.tokens))
         self.counts[at] = joint[of]
+        self.certain[at] = joint[of] >= seen
         if length == 0:
             self.base = self.chance = (self.counts + 0.1) / (self.tree.total + 0.1 * (self.tree.known + 1))
             return
@@ -172,7 +196,7 @@ def _answer(length: int):
         pairs, of = np.unique(np.concatenate(asked), return_inverse=True)
         total = np.bincount(of, weights=(told >> np.uint64(17)).astype(np.float64))
         weights = np.zeros(len(pairs), dtype=np.int64)
-        shared = []
+        shared, retained = [], 0
         if length:
             # All blocks that hold a pair in training tell the same of it.
             about = np.zeros(len(pairs), dtype=np.int64)
@@ -182,29 +206,34 @@ def _answer(length: int):
             sums = ratio_sums(group, len(contexts), total, (about & 0xFFFF) / _BITS)
             weights = retained_weights(sums, seen)[group]
             frequent = np.unique(group[about > 0xFFFF])
+            retained = int(total[(weights > 0) & ~np.isin(group, frequent)].sum())
             shared = list(zip(contexts[frequent].view(np.int64).tolist(), seen[frequent].tolist(), sums[frequent].tolist()))
         value = ((total.astype(np.int64) << 32) + weights)[of]
         parts = np.split(value, np.cumsum([len(a) for a in asked])[:-1])
         out = pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "length": length,
                             "answer": [pack(p.view(np.uint64), False) for p in parts]})
-        out["tokens"], out["known"] = 0, 0
-        out.loc[out.index[0], ["tokens", "known"]] = [int(total.sum()), int((total > 0).sum())]
+        out["tokens"], out["known"], out["retained"] = 0, 0, 0
+        out.loc[out.index[0], ["tokens", "known", "retained"]] = [int(total.sum()), int((total > 0).sum()), retained]
         out["frequent"] = [shared] + [[]] * (len(out) - 1)
         return out
 
     return answer
 
 
-ANSWERS = ("block long, shard long, length long, answer binary, tokens long, known long, "
+ANSWERS = ("block long, shard long, length long, answer binary, tokens long, known long, retained long, "
            "frequent array<struct<context: long, seen: double, sums: array<double>>>")
 
 
-def _frequent_weights(answered: DataFrame) -> pd.Series:
-    """The smoothing weights of the frequent contexts, 0 if not retained; they are fewer than ``FREQUENT``."""
+def _frequent_weights(answered: DataFrame) -> tuple[pd.Series, int]:
+    """The smoothing weights of the frequent contexts, 0 if not retained, and the tokens that retained ones precede.
+
+    These contexts are fewer than ``FREQUENT``.
+    """
     parts = answered.selectExpr("inline(frequent)").groupBy("context").agg(
         F.sum("seen"), *(F.sum(F.col("sums")[i]) for i in range(len(WEIGHTS)))).collect()
     table = np.array([r[1:] for r in parts], dtype=np.float64).reshape(-1, 1 + len(WEIGHTS))
-    return pd.Series(retained_weights(table[:, 1:], table[:, 0]), index=np.array([r[0] for r in parts], dtype=np.int64))
+    weights = retained_weights(table[:, 1:], table[:, 0])
+    return pd.Series(weights, index=np.array([r[0] for r in parts], dtype=np.int64)), int(table[weights > 0, 0].sum())
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -224,7 +253,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     answers = spark.createDataFrame([], ANSWERS).drop("frequent")
     tree = Tree(shards=blocks)
 
-    for length in range(CONTEXT_WORDS + 1):
+    length, retained = 0, 0
+    while length < 2 or retained * RARE >= tree.total > 0:
         asked = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
             _ask(length, tree), "shard long, asked binary, told binary, block long")
         path = new_work_dir(spark, f"answers-{length}")
@@ -235,14 +265,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
             total, known = answered.agg(F.sum("tokens"), F.sum("known")).first()
             tree = replace(tree, total=total or 0, known=known or 0)
         else:
-            tree = replace(tree, frequent=tree.frequent | {length: _frequent_weights(answered)})
+            weights, retained = _frequent_weights(answered)
+            retained += answered.agg(F.sum("retained")).first()[0] or 0
+            tree = replace(tree, frequent=tree.frequent | {length: weights})
+        length += 1
 
     def score(own: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
         block = Block(own, answered, tree)
         block.read(0)
         known = block.counts > 0
-        for length in range(1, CONTEXT_WORDS + 1):
-            block.read(length)
+        for words in sorted(tree.frequent):
+            block.read(words)
         add = lambda x: np.add.reduceat(x, block.bounds[:-1])
         return pd.DataFrame({
             "doc_id": own["doc_id"].astype("Int64"), "held_out": own["held_out"], "n_tokens": block.lengths,

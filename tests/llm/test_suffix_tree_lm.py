@@ -14,9 +14,72 @@ from fleetlake.llm.corpus import held_out
 from tests.llm.rows import documents
 
 
+def said(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + ["\n"]
+
+
+class PlainTree:
+    """The same model with dictionaries: ``states`` maps each retained context to its smoothing weight."""
+
+    def __init__(self, texts):
+        self.words = Counter(w for t in texts for w in t)
+        self.total, self.states, self.followers = sum(self.words.values()), {}, {}
+        length, retained = 1, self.total
+        while length == 1 or retained * suffix_tree_lm.RARE >= self.total > 0:
+            for t in texts:
+                for i in range(length, len(t)):
+                    self.followers.setdefault(tuple(t[i - length:i]), Counter())[t[i]] += 1
+            found = {c: self.weight(c) for c in self.followers if len(c) == length}
+            found = {c: w for c, w in found.items() if w}
+            retained = sum(self.followers[c].total() for c in found)
+            self.states |= found
+            length += 1
+
+    def weight(self, context):
+        after = self.followers[context]
+        n = after.total()
+        if n == 1 or len(context) > 1 and len(self.followers[context[1:]]) == 1:
+            return 0
+        shorter = {w: 2 ** -(round(-math.log2(self.chance(context[1:], w)) * 1024) / 1024) for w in after}
+        ratio = lambda weight: sum(c * math.log2((c - 1) / shorter[w] + weight) for w, c in after.items()) - n * math.log2(
+            n - 1 + weight)
+        best = max(suffix_tree_lm.WEIGHTS, key=ratio)
+        return best if ratio(best) > math.log2(n) else 0
+
+    def chance(self, context, word):
+        if not context:
+            return (self.words[word] + 0.1) / (self.total + 0.1 * (len(self.words) + 1))
+        shorter, weight = self.chance(context[1:], word), self.states.get(context)
+        if not weight:
+            return shorter
+        after = self.followers[context]
+        return (after[word] + weight * shorter) / (after.total() + weight)
+
+    def score(self, text):
+        longest = max(map(len, self.states), default=0)
+        return sum(math.log10(self.chance(tuple(text[max(0, i - longest):i]), w)) for i, w in enumerate(text))
+
+
+def test_scores_equal_those_of_a_plain_tree(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "BLOCK_BYTES", 4_000)
+    random.seed(8)
+    # Made-up text: each word is mostly the rarer one of the five before it.
+    texts = [None, "", "alone"]
+    for _ in range(100):
+        text = random.choices("ab", k=5)
+        while len(text) < 90:
+            text.append(random.choice("ab") if random.random() < 0.2 else "ba"[text[-5:].count("b") < 3])
+        texts.append(" ".join(text))
+    docs = documents(spark, texts).select("doc_id", "text", held_out("doc_id", 10).alias("held_out"))
+    rows = docs.collect()
+    tree = PlainTree([said(r.text) for r in rows if not r.held_out])
+    assert max(map(len, tree.states)) >= 4
+    got = {r.doc_id: r.score for r in suffix_tree_lm.score_texts(docs).collect()}
+    assert got == pytest.approx({r.doc_id: tree.score(said(r.text)) for r in rows}, abs=1e-6)
+
+
 def check(docs):
     docs = docs.select("doc_id", "text", held_out("doc_id", 10).alias("held_out"))
-    said = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"]
     rows = [(r.doc_id, r.held_out, said(r.text)) for r in docs.collect()]
     counts = Counter(w for _, held, words in rows if not held for w in words)
     total, known = sum(counts.values()), len(counts)
