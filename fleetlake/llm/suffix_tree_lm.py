@@ -12,8 +12,8 @@ precedes it in its text.
 
 Contexts have no longest length.  One that only a single word follows is not
 lengthened, as what comes before it cannot change that.  All others are, until
-the contexts retained at a length precede fewer than one in ``RARE`` training
-tokens.  (So a word that depends on one far before it is only predicted better
+the contexts retained at a length predict the training tokens by less than
+``LEAST_GAIN`` bits a token better.  (So a word that depends on one far before it is only predicted better
 if the words in between tell something too.)
 
 Documents are grouped into blocks and stored once.  For each context length,
@@ -45,7 +45,7 @@ from fleetlake.llm.packing import pack, unpack
 from fleetlake.llm.words import mix, word_hashes
 from fleetlake.workspace import new_work_dir, unique_name
 
-RARE = 50
+LEAST_GAIN = 0.01
 WEIGHTS = 4.0 ** np.arange(12)
 FREQUENT = 1_000
 FOLDS = 10
@@ -66,12 +66,13 @@ class Tree:
     frequent: dict[int, pd.Series] = field(default_factory=dict)  # by length: weights of frequent states by context
 
 
-def retained_weights(sums: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """The smoothing weight of each context, 0 if it is not retained, from its ``ratio_sums`` and count."""
+def retained_weights(sums: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smoothing weight and the ratio of each context, both 0 if it is not retained, from its ``ratio_sums`` and count."""
     ratios = sums - seen[:, None] * np.log2(np.maximum(seen[:, None] - 1, 0) + WEIGHTS)
     best = np.argmax(ratios, axis=1)
-    kept = ratios[np.arange(len(best)), best] > np.log2(np.maximum(seen, 1))
-    return np.where(kept, WEIGHTS[best], 0).astype(np.int64)
+    ratio = ratios[np.arange(len(best)), best]
+    kept = ratio > np.log2(np.maximum(seen, 1))
+    return np.where(kept, WEIGHTS[best], 0).astype(np.int64), np.where(kept, ratio, 0.0)
 
 
 def ratio_sums(group: np.ndarray, groups: int, counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -196,7 +197,7 @@ def _answer(length: int):
         pairs, of = np.unique(np.concatenate(asked), return_inverse=True)
         total = np.bincount(of, weights=(told >> np.uint64(17)).astype(np.float64))
         weights = np.zeros(len(pairs), dtype=np.int64)
-        shared, retained = [], 0
+        shared, gain = [], 0.0
         if length:
             # All blocks that hold a pair in training tell the same of it.
             about = np.zeros(len(pairs), dtype=np.int64)
@@ -204,36 +205,38 @@ def _answer(length: int):
             contexts, group = np.unique(pairs & ~_FOLLOWER, return_inverse=True)
             seen = np.bincount(group, weights=total)
             sums = ratio_sums(group, len(contexts), total, (about & 0xFFFF) / _BITS)
-            weights = retained_weights(sums, seen)[group]
+            weights, gains = retained_weights(sums, seen)
+            weights = weights[group]
             frequent = np.unique(group[about > 0xFFFF])
-            retained = int(total[(weights > 0) & ~np.isin(group, frequent)].sum())
+            gain = float(gains.sum() - gains[frequent].sum())
             shared = list(zip(contexts[frequent].view(np.int64).tolist(), seen[frequent].tolist(), sums[frequent].tolist()))
         value = ((total.astype(np.int64) << 32) + weights)[of]
         parts = np.split(value, np.cumsum([len(a) for a in asked])[:-1])
         out = pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "length": length,
                             "answer": [pack(p.view(np.uint64), False) for p in parts]})
-        out["tokens"], out["known"], out["retained"] = 0, 0, 0
-        out.loc[out.index[0], ["tokens", "known", "retained"]] = [int(total.sum()), int((total > 0).sum()), retained]
+        out["tokens"], out["known"], out["gain"] = 0, 0, 0.0
+        out.loc[out.index[0], ["tokens", "known"]] = [int(total.sum()), int((total > 0).sum())]
+        out.loc[out.index[0], "gain"] = gain
         out["frequent"] = [shared] + [[]] * (len(out) - 1)
         return out
 
     return answer
 
 
-ANSWERS = ("block long, shard long, length long, answer binary, tokens long, known long, retained long, "
+ANSWERS = ("block long, shard long, length long, answer binary, tokens long, known long, gain double, "
            "frequent array<struct<context: long, seen: double, sums: array<double>>>")
 
 
-def _frequent_weights(answered: DataFrame) -> tuple[pd.Series, int]:
-    """The smoothing weights of the frequent contexts, 0 if not retained, and the tokens that retained ones precede.
+def _frequent_weights(answered: DataFrame) -> tuple[pd.Series, float]:
+    """The smoothing weights of the frequent contexts, 0 if not retained, and the sum of the retained ones' ratios.
 
     These contexts are fewer than ``FREQUENT``.
     """
     parts = answered.selectExpr("inline(frequent)").groupBy("context").agg(
         F.sum("seen"), *(F.sum(F.col("sums")[i]) for i in range(len(WEIGHTS)))).collect()
     table = np.array([r[1:] for r in parts], dtype=np.float64).reshape(-1, 1 + len(WEIGHTS))
-    weights = retained_weights(table[:, 1:], table[:, 0])
-    return pd.Series(weights, index=np.array([r[0] for r in parts], dtype=np.int64)), int(table[weights > 0, 0].sum())
+    weights, gains = retained_weights(table[:, 1:], table[:, 0])
+    return pd.Series(weights, index=np.array([r[0] for r in parts], dtype=np.int64)), float(gains.sum())
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -253,8 +256,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     answers = spark.createDataFrame([], ANSWERS).drop("frequent")
     tree = Tree(shards=blocks)
 
-    length, retained = 0, 0
-    while length < 2 or retained * RARE >= tree.total > 0:
+    length, gain = 0, 0.0
+    while length < 2 or gain > LEAST_GAIN * tree.total:
         asked = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
             _ask(length, tree), "shard long, asked binary, told binary, block long")
         path = new_work_dir(spark, f"answers-{length}")
@@ -265,8 +268,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             total, known = answered.agg(F.sum("tokens"), F.sum("known")).first()
             tree = replace(tree, total=total or 0, known=known or 0)
         else:
-            weights, retained = _frequent_weights(answered)
-            retained += answered.agg(F.sum("retained")).first()[0] or 0
+            weights, gain = _frequent_weights(answered)
+            gain += answered.agg(F.sum("gain")).first()[0] or 0.0
             tree = replace(tree, frequent=tree.frequent | {length: weights})
         length += 1
 

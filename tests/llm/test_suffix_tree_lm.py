@@ -24,27 +24,26 @@ class PlainTree:
     def __init__(self, texts):
         self.words = Counter(w for t in texts for w in t)
         self.total, self.states, self.followers = sum(self.words.values()), {}, {}
-        length, retained = 1, self.total
-        while length == 1 or retained * suffix_tree_lm.RARE >= self.total > 0:
+        length, gain = 1, 0.0
+        while length == 1 or gain > suffix_tree_lm.LEAST_GAIN * self.total:
             for t in texts:
                 for i in range(length, len(t)):
                     self.followers.setdefault(tuple(t[i - length:i]), Counter())[t[i]] += 1
             found = {c: self.weight(c) for c in self.followers if len(c) == length}
-            found = {c: w for c, w in found.items() if w}
-            retained = sum(self.followers[c].total() for c in found)
-            self.states |= found
+            gain = sum(ratio for _, ratio in found.values())
+            self.states |= {c: w for c, (w, _) in found.items() if w}
             length += 1
 
     def weight(self, context):
         after = self.followers[context]
         n = after.total()
         if n == 1 or len(context) > 1 and len(self.followers[context[1:]]) == 1:
-            return 0
+            return 0, 0
         shorter = {w: 2 ** -(round(-math.log2(self.chance(context[1:], w)) * 1024) / 1024) for w in after}
         ratio = lambda weight: sum(c * math.log2((c - 1) / shorter[w] + weight) for w, c in after.items()) - n * math.log2(
             n - 1 + weight)
         best = max(suffix_tree_lm.WEIGHTS, key=ratio)
-        return best if ratio(best) > math.log2(n) else 0
+        return (best, ratio(best)) if ratio(best) > math.log2(n) else (0, 0)
 
     def chance(self, context, word):
         if not context:
