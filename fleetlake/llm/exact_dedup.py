@@ -21,6 +21,7 @@ from fleetlake.workspace import new_work_dir, unique_name
 
 INDEX_SCHEMA = "digest BINARY, keep_id BIGINT, group_size BIGINT"
 ROWS_PER_BUCKET = 5_000_000
+COMMON_TEXTS = 10_000
 
 
 def text_digest(text: Column) -> Column:
@@ -99,6 +100,10 @@ def text_groups(docs: DataFrame, index: str) -> DataFrame:
     Returns doc_id, keep_id, group_size (rows with this text in the delivery
     that brought it), kept, and the digest as lowercase hex.  With repeated
     ids, every row that carries the staying id is marked as kept.
+
+    Texts that more than one in ``COMMON_TEXTS`` rows hold are fewer than that
+    number, so their index rows are broadcast and their copies stay where they
+    are; only the rows of other texts are sorted by digest.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "text-fingerprints")
@@ -108,7 +113,13 @@ def text_groups(docs: DataFrame, index: str) -> DataFrame:
     ).write.parquet(path)
     fingerprints = spark.read.parquet(path)
     add_to_index(fingerprints, index)
-    return fingerprints.join(spark.table(index), "digest").select(
+    copies = fingerprints.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"))
+    common = copies.where(F.col("copies") * COMMON_TEXTS > fingerprints.count()).select("digest")
+    path = new_work_dir(spark, "common-texts")
+    spark.table(index).join(F.broadcast(common), "digest").write.parquet(path)
+    common = F.broadcast(spark.read.parquet(path))
+    others = fingerprints.join(common, "digest", "left_anti").hint("merge").join(spark.table(index), "digest")
+    return fingerprints.join(common, "digest").unionByName(others).select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),

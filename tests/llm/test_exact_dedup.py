@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 
 from fleetlake.llm import exact_dedup
 from tests.llm.rows import documents
@@ -57,3 +58,12 @@ def test_smallest_and_largest_ids(spark):
     got = exact_dedup.text_groups(docs, exact_dedup.create_index(spark, 4))
     assert {r.doc_id: r.keep_id for r in got.collect()} == {
         2**63 - 1: -2**63, -2**63: -2**63, 0: -2**63 + 1, -2**63 + 1: -2**63 + 1}
+
+
+def test_copies_of_a_common_text_are_not_gathered(spark):
+    texts = ["same"] * 3_000 + ["twice", "tw ice"] + [f"text {i}" for i in range(30_000)]
+    docs = documents(spark, texts).repartition(6)
+    groups = exact_dedup.text_groups(docs, exact_dedup.create_index(spark, len(texts)))
+    held = groups.where("group_size = 3000").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 3_000 and len(held) > 1
+    assert Counter(r.group_size for r in groups.collect()) == {3_000: 3_000, 2: 2, 1: 30_000}
