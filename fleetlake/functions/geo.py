@@ -28,7 +28,10 @@ def tenths_below(col: str, limit: int) -> Column:
 
 def degrees(col: str, limit: int) -> Column:
     """A coordinate as a number, or null where ``tenths_below`` finds it invalid."""
-    return F.when(tenths_below(col, limit).isNotNull(), F.col(col).try_cast("double"))
+    value = F.col(col).try_cast("double")
+    # A value barely beyond the limit can become the limit itself as a double.
+    beyond = F.col(col).rlike(rf"^-?0*{limit}\.0*[1-9]")
+    return F.when(F.col(col).rlike(r"^-?[0-9]+(\.[0-9]+)?\z") & (F.abs(value) <= limit) & ~beyond, value)
 
 
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:

@@ -11,13 +11,14 @@ from fleetlake.operators.intervals import overlapping_pairs
 from fleetlake.operators.sequence import sessions
 from fleetlake.plans.telematics import DISTINCT_EVENTS_CTE, timed_events
 from fleetlake.sources.parquet import read_table
+from fleetlake.workspace import shared_root
 
 SHIFT_GAP_SECONDS = 8 * 3600
 NEAR_KM = 1.0
 NEAR_SECONDS = 300
-# Cells in which positions are compared, a few times wider than what counts as near.
-CELL_KM = 4.0
-CELL_SECONDS = 1200
+# Cells in which positions are compared: so much wider than what counts as near that few positions are filed twice.
+CELL_KM = 16.0
+CELL_SECONDS = 3600
 
 
 def shifts(feed: DataFrame, gap_seconds: float = SHIFT_GAP_SECONDS) -> DataFrame:
@@ -67,34 +68,40 @@ def _cells(value: Column, reach: float, width: float) -> Column:
     return F.sequence(F.floor((value - reach) / width), F.floor((value + reach) / width))
 
 
+def _cell_key(x: Column, y: Column, z: Column, t: Column) -> Column:
+    """One number for a cell, different for different cells: at most 2,048 lie along each axis of space."""
+    return ((t * 2048 + x + 1024) * 2048 + y + 1024) * 2048 + z + 1024
+
+
 def trucks_nearby(feed: DataFrame) -> DataFrame:
     """Pairs of trucks with positions at most ``NEAR_KM`` and ``NEAR_SECONDS`` apart.
 
     Positions are filed in cubes of space and time.  Points on the globe as
     seen from its centre make the cubes equally large everywhere, at the poles
     and across the 180th meridian too.  One side is filed in every cube within
-    reach, the other in its own, so each pair meets exactly once.
+    reach, the other in its own, so each pair meets exactly once.  The parsed
+    positions are checkpointed, as both sides read them.
     """
-    lat, lon = F.radians("lat"), F.radians("lon")
+    shared_root(feed.sparkSession)
     positions = timed_events(feed, "truckId", "latitude", "longitude").where("truckId IS NOT NULL").select(
         "truckId", "ts", degrees("latitude", 90).alias("lat"), degrees("longitude", 180).alias("lon"),
-    ).where("lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)").select(
-        "*", (EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon)).alias("x"), (EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon)).alias("y"),
-        (EARTH_RADIUS_KM * F.sin(lat)).alias("z"),
-        seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "ts").alias("t"),
-    )
-    point = F.struct("truckId", "ts", "lat", "lon", "t")
+    ).where("lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)").checkpoint(eager=True)
+    lat, lon = F.radians("lat"), F.radians("lon")
+    x, y, z = (EARTH_RADIUS_KM * part for part in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)))
+    t = seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "ts")
     reach = NEAR_KM * 1.001  # rounding errors stay far below a thousandth
-    wide = positions.select(point.alias("a"), "y", "z", "t", F.explode(_cells(F.col("x"), reach, CELL_KM)).alias("cx"))
-    wide = wide.select("a", "z", "t", "cx", F.explode(_cells(F.col("y"), reach, CELL_KM)).alias("cy"))
-    wide = wide.select("a", "t", "cx", "cy", F.explode(_cells(F.col("z"), reach, CELL_KM)).alias("cz"))
-    wide = wide.select("a", "cx", "cy", "cz", F.explode(_cells(F.col("t"), NEAR_SECONDS, CELL_SECONDS)).alias("ct"))
-    own = positions.select(point.alias("b"), *[
-        F.floor(F.col(c) / width).alias(f"c{c}") for c, width in (("x", CELL_KM), ("y", CELL_KM), ("z", CELL_KM), ("t", CELL_SECONDS))
-    ])
+    spans = [_cells(x, reach, CELL_KM), _cells(y, reach, CELL_KM), _cells(z, reach, CELL_KM), _cells(t, NEAR_SECONDS, CELL_SECONDS)]
+    every = F.flatten(F.transform(spans[0], lambda i: F.flatten(F.transform(spans[1], lambda j: F.flatten(F.transform(
+        spans[2], lambda k: F.transform(spans[3], lambda h: _cell_key(i, j, k, h))))))))
+    point = F.struct("truckId", "ts", "lat", "lon")
+    wide = positions.select(point.alias("a"), F.explode(every).alias("cell"))
+    own = positions.select(point.alias("b"), _cell_key(
+        *[F.floor(c / CELL_KM) for c in (x, y, z)], F.floor(t / CELL_SECONDS)).alias("cell"))
     distance = distance_km(*[F.col(c) for c in ("a.lat", "a.lon", "b.lat", "b.lon")])
-    met = wide.join(own, ["cx", "cy", "cz", "ct"]).where(
-        (F.col("a.truckId") < F.col("b.truckId")) & (F.abs(F.col("a.t") - F.col("b.t")) <= NEAR_SECONDS)
+    met = wide.join(own, "cell").where(
+        (F.col("a.truckId") < F.col("b.truckId")) & (F.abs(seconds_between("a.ts", "b.ts")) <= NEAR_SECONDS)
+        # One degree of latitude is over 111 km, so this spares most pairs the exact distance.
+        & (F.abs(F.col("a.lat") - F.col("b.lat")) <= reach / 111)
     ).select(F.col("a.truckId").alias("truck_a"), F.col("b.truckId").alias("truck_b"),
              F.least("a.ts", "b.ts").alias("time"), distance.alias("km"))
     return met.where(F.col("km") <= NEAR_KM).groupBy("truck_a", "truck_b").agg(

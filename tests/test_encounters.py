@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fleetlake.functions.geo import degrees
 from fleetlake.plans import encounters
 from fleetlake.schemas import TRUCK_EVENT_COLUMNS
 from tests.oracle import assert_same
@@ -42,3 +43,14 @@ def test_encounters_at_poles_and_date_line(spark):
     got = {(r.truck_a, r.truck_b): (r.encounters, round(r.closest_km, 3)) for r in encounters.trucks_nearby(feed(spark, rows)).collect()}
     assert got == {("a", "b"): (1, 0.556), ("b", "c"): (1, 0.556), ("b", "d"): (1, 0.556), ("n1", "n2"): (1, 0.222),
                    ("n1", "n3"): (1, 0.111), ("n2", "n3"): (1, 0.111)}
+
+
+def test_positions_are_parsed_before_they_are_compared(spark, small_dir):
+    plan = encounters.close_encounters(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" not in plan and "FileScan" not in plan
+
+
+def test_coordinates_at_the_limit(spark):
+    texts = ["90", "-090.000", "90.00000000000000000001", "89.99999999999999999999", "91", "1.", ".5", "+1", "1e1", "", None, "12.5\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "c string").select(degrees("c", 90)).collect()
+    assert [r[0] for r in rows] == [90.0, -90.0, None, 90.0] + [None] * 8
