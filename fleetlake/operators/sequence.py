@@ -171,14 +171,25 @@ def join_latest(left: DataFrame, right: DataFrame, keys: list[str], ts: str, buc
     Among right rows of one time, the greatest in their other columns, in their
     order, wins.  ``out`` is null where nothing matches; copies of a right row
     change nothing.  Both sides are scanned together in ``(keys, bucket)``
-    windows, so a long history is split by time instead of being paired.
+    windows, so a long history is split by time instead of being paired.  Only
+    the left rows and the last row of each bucket outlive that scan; they are
+    checkpointed, and what a bucket ends with is carried to the next ones.
     """
     others = [c for c in right.columns if c not in (*keys, ts)]
     asked = left.select(*keys, ts, F.struct(*left.columns).alias("_left"), F.lit(None).alias("_right"))
     offered = right.dropna(subset=[*keys, ts]).select(
         *keys, ts, F.lit(None).alias("_left"), F.struct(ts, *others).alias("_right"))
-    both = running_max_per_key(asked.unionByName(offered), keys, ts, "_right", bucket, "_latest")
-    return both.where(F.col("_left").isNotNull()).select("_left.*", F.col("_latest").alias(out))
+    in_order = Window.partitionBy(*keys, "_bucket").orderBy(ts)
+    shared_root(left.sparkSession)
+    kept = asked.unionByName(offered).withColumn("_bucket", bucket).select(
+        *keys, "_bucket", "_left",
+        F.max("_right").over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_seen"),
+        F.lead(F.lit(True), 1, False).over(in_order).alias("_goes_on"),
+    ).where("_left IS NOT NULL OR NOT _goes_on").checkpoint(eager=True)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = kept.where("NOT _goes_on").select(*keys, "_bucket", F.max("_seen").over(earlier).alias("_before"))
+    return kept.where("_left IS NOT NULL").join(carried, [*keys, "_bucket"], "left").select(
+        "_left.*", F.coalesce("_seen", "_before").alias(out))
 
 
 def last_before(df: DataFrame, keys: list[str], order: list[str], value: str, count: int, bucket: Column,

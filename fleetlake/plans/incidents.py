@@ -13,6 +13,8 @@ from fleetlake.sources.parquet import read_table
 
 HISTORY = 5
 LEAST_PERCENT = 1
+# A truck's events are scanned by weeks: few enough for a busy truck, and far fewer weeks than events.
+HOURS_AT_ONCE = 7 * 24
 
 
 def events_before_incidents(keyed_events: DataFrame, feed: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def events_before_incidents(keyed_events: DataFrame, feed: DataFrame) -> DataFra
     incidents = keyed_events.where((event_type_key("eventType") == "abnormal") & F.col("truckId").isNotNull()).select(
         "eventId", "truckId", parse_event_time("eventTime").alias("ts")).where("ts IS NOT NULL")
     events = feed.select("truckId", parse_event_time("eventTime").alias("ts"), "CorrelationId", "driverId", "eventType")
-    found = join_latest(incidents, events, ["truckId"], "ts", hour_number("ts"), "previous")
+    found = join_latest(incidents, events, ["truckId"], "ts", F.floor(hour_number("ts") / HOURS_AT_ONCE), "previous")
     return found.select(
         "eventId", "truckId", F.col("ts").alias("incident_time"),
         F.col("previous.CorrelationId").alias("previous_id"), F.col("previous.ts").alias("previous_time"),

@@ -72,3 +72,8 @@ def test_patterns_without_normal_or_any_events(spark):
     got = patterns(incidents.patterns_before_abnormal(table(spark, TRUCK_EVENT_COLUMNS, rows)))
     assert got == {("overspeed",) * n: (8 - n, (8 - n) / 8, None) for n in range(1, 6)}
     assert patterns(incidents.patterns_before_abnormal(table(spark, TRUCK_EVENT_COLUMNS, []))) == {}
+
+
+def test_feed_is_scanned_once(spark, small_dir):
+    plan = incidents.incident_context(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
