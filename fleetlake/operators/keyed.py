@@ -26,9 +26,12 @@ Merging a change batch:
 * The batch is validated first (null keys, undeclared columns, repeated
   keys) and checkpointed, so a bad batch is rejected before anything is
   written.
-* The (touched part of the) table is joined with the batch on the key: an
-  outer join where new keys are inserted, else a left join.  Spark picks the
-  join from the measured bytes of both sides.
+* The (touched part of the) table and the batch are brought together once, dealt
+  by bucket and slices of it, and written as they lie.  A batch that adds no rows
+  and is not large comes to the table's files instead, which stay where they are.
+
+Every written row is marked as inserted, updated or carried along, so the history
+of a table is counted from these marks alone.
 
 One writer per table is assumed.  The manifest is written before the catalog
 changes, so a write that was interrupted in between is completed, or undone, by
@@ -48,6 +51,13 @@ from fleetlake.workspace import shared_root
 
 BUCKET = "_bucket"
 WRITE = "_write"
+# Parts of a bucket that are merged and written by different tasks when the table is large.
+SLICE = "_slice"
+SLICES = 8
+# So many changes of existing rows are sent to every task that rewrites a bucket.
+FEW_CHANGES = 500_000
+# What a write did to a row; stored beside the declared columns.
+CHANGE = "_change"
 MANIFEST_PROPERTY = "fleetlake.manifest"
 # One row for each folder of a version, and one without a bucket for the folder that its write made.
 MANIFEST = "bucket int, location string, version int, source string, parent string"
@@ -156,15 +166,22 @@ def _new_version_path(table: KeyedTable) -> str:
 
 
 def _write_version(table: KeyedTable, rows: DataFrame, path: str) -> None:
-    """Write declared columns (plus the bucket column when bucketed) to a new folder."""
-    if table.buckets:
-        # One file for a small bucket, several tasks for a large one, all sorted by key.
-        dealt = rows.withColumn(BUCKET, table.bucket_of()).hint("rebalance", BUCKET)
-        dealt.sortWithinPartitions(BUCKET, table.key).write.partitionBy(BUCKET).parquet(path)
+    """Write rows with their change marks to a new folder, by bucket when bucketed."""
+    if BUCKET in rows.columns:
+        rows.write.partitionBy(BUCKET).parquet(path)
     else:
         rows.write.mode("errorifexists").parquet(path)
 
 
+def _new_rows(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """``rows`` marked as inserted and laid out to be written."""
+    rows = rows.withColumn(CHANGE, F.lit("inserted"))
+    if not table.buckets:
+        return rows
+    # One file for a small bucket, several tasks for a large one, all sorted by key.
+    return rows.withColumn(BUCKET, table.bucket_of()).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, table.key)
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -266,7 +283,7 @@ def create_keyed(spark: SparkSession, table: KeyedTable, rows: DataFrame,
         path = _new_version_path(table)
         if not table.buckets:
             df = df.repartitionByRange(F.col(table.key)).sortWithinPartitions(table.key)
-        _write_version(table, df, path)
+        _write_version(table, _new_rows(table, df), path)
         return path
 
     layout = ", ".join(f"`{c}` string" for c in table.columns)
@@ -312,9 +329,8 @@ def version_history(spark: SparkSession, table: KeyedTable, manifest: str | None
 
     Without ``manifest`` the table must be registered in this session, and its
     current version is the last one.  A row counts as inserted when the version
-    before lacks its key, and as updated when a column differs from it.  Every
-    write holds all rows of the buckets that it replaced, so one window over
-    each key's few rows in all writes finds both; unchanged buckets are not read.
+    before lacks its key, and as updated when a column differs from it.  Each
+    write has marked its rows so; only these marks are read.
     """
     stored = spark.read.schema(MANIFEST).option("recursiveFileLookup", True).parquet(f"{table.home}/manifest-*")
     # One row for each write of the table.
@@ -328,17 +344,11 @@ def version_history(spark: SparkSession, table: KeyedTable, manifest: str | None
         [(r.version, r.source, r.location and r.location.rsplit("/", 1)[-1]) for r in chain],
         "version int, source string, folder string",
     )
-    layout = ", ".join(f"{quote_ident(c)} string" for c in table.columns)
     folders = [r.location for r in chain if r.location]
-    rows = spark.read.schema(layout).option("recursiveFileLookup", True).parquet(*folders).select(
-        F.regexp_extract("_metadata.file_path", "(v-[0-9a-f]+)", 1).alias("folder"), F.col(table.key).alias("_key"),
-        F.struct(*[F.col(c) for c in table.columns]).alias("_row"),
-    )
-    earlier = F.lag("_row").over(Window.partitionBy("_key").orderBy("version"))
-    counts = rows.join(F.broadcast(listed), "folder").withColumn("_before", earlier).groupBy("version").agg(
-        F.count(F.when(F.col("_before").isNull(), 1)).alias("inserted"),
-        F.count(F.when(F.col("_before").isNotNull() & (F.col("_before") != F.col("_row")), 1)).alias("updated"),
-    )
+    marks = spark.read.schema(f"{CHANGE} string").option("recursiveFileLookup", True).parquet(*folders).groupBy(
+        F.regexp_extract("_metadata.file_path", "(v-[0-9a-f]+)", 1).alias("folder"), CHANGE).count()
+    counts = marks.join(F.broadcast(listed), "folder").groupBy("version").agg(*[
+        F.sum(F.when(F.col(CHANGE) == change, F.col("count")).otherwise(0)).alias(change) for change in ("inserted", "updated")])
     full = listed.join(counts, "version", "left").na.fill(0, ["inserted", "updated"])
     total = F.sum("inserted").over(Window.orderBy("version"))
     return full.select("version", "source", total.alias("rows"), "inserted", "updated")
@@ -348,30 +358,55 @@ def version_history(spark: SparkSession, table: KeyedTable, manifest: str | None
 
 def _merged_rows(base: DataFrame, changes: DataFrame, table: KeyedTable,
                  null_keeps_old: bool, insert_new: bool) -> DataFrame:
-    """Base rows with the batch applied; ``changes`` holds the key and the columns it sets."""
+    """Base rows with the batch applied, marked and laid out to be written.
+
+    ``changes`` holds the key and the columns it sets.  A key's stored row and
+    its change meet in one window, whose partitioning is that of the files, so
+    each row is shuffled once.
+    """
+    k, place = table.key, []
+    both = base.withColumn("_new", F.lit(False)).unionByName(
+        changes.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    if table.buckets:
+        place = [BUCKET, SLICE]
+        both = both.withColumn(BUCKET, table.bucket_of()).withColumn(SLICE, F.pmod(F.hash(k), F.lit(SLICES))).repartition(*place)
+    own = Window.partitionBy(*place, k).orderBy("_new")
+    rows = both.select(
+        "*", F.lag(F.struct(*table.value_columns)).over(own).alias("_old"), F.lead(F.lit(True), 1, False).over(own).alias("_changed"),
+    ).where("NOT _changed")
+    if not insert_new:
+        rows = rows.where("NOT _new OR _old IS NOT NULL")
+
+    def merged(c: str) -> Column:
+        old = F.col("_old")[c]
+        if c not in changes.columns:
+            return F.when(F.col("_old").isNotNull(), old).otherwise(F.col(c)).alias(c)
+        return (F.coalesce(F.col(c), old) if null_keeps_old else F.col(c)).alias(c)
+
+    values = [merged(c) for c in table.value_columns]
+    change = F.when(F.col("_new") & F.col("_old").isNull(), "inserted").when(
+        F.col("_new") & (F.col("_old") != F.struct(*values)), "updated")
+    if table.buckets:
+        rows = rows.sortWithinPartitions(*place, k)
+    return rows.select(k, *values, change.alias(CHANGE), *place[:1])
+
+
+def _updated_rows(base: DataFrame, changes: DataFrame, table: KeyedTable, null_keeps_old: bool) -> DataFrame:
+    """Like ``_merged_rows`` for a batch of few changes to existing rows; no row of the table is shuffled."""
     k = table.key
     setting = [c for c in changes.columns if c != k]
-    new = changes.select(
-        F.col(k), F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in setting],
-    )
+    new = changes.select(k, F.struct(F.lit(True).alias("_hit"), *setting).alias("_new"))
 
-    def pick(c: str) -> Column:
+    def merged(c: str) -> Column:
         if c not in setting:
             return F.col(c)
-        if null_keeps_old:
-            return F.coalesce(F.col(f"_new_{c}"), F.col(c))
-        return F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c))
-
-    def fresh(c: str) -> Column:
-        return F.col(f"_new_{c}") if c in setting else F.lit(None).cast("string")
-
-    how = "full" if insert_new else "left"
-    joined = base.withColumn("_old", F.lit(True)).join(new, k, how)
-    return joined.select(
-        k,
-        *[F.when(F.col("_old").isNull(), fresh(c)).otherwise(pick(c)).alias(c)
-          for c in table.value_columns],
-    )
+        value = F.coalesce(F.col("_new")[c], F.col(c)) if null_keeps_old else F.col("_new")[c]
+        return F.when(F.col("_new").isNotNull(), value).otherwise(F.col(c)).alias(c)
+
+    values = [merged(c) for c in table.value_columns]
+    change = F.when(F.struct(*table.value_columns) != F.struct(*values), "updated")
+    rows = base.join(F.broadcast(new), k, "left").select(k, *values, change.alias(CHANGE))
+    return rows.withColumn(BUCKET, table.bucket_of()).sortWithinPartitions(BUCKET, k) if table.buckets else rows
 
 
 def merge_batch(spark: SparkSession, table: KeyedTable, changes: DataFrame, *,
@@ -396,7 +431,11 @@ def merge_batch(spark: SparkSession, table: KeyedTable, changes: DataFrame, *,
             return _commit(spark, table, None, [], source)
         base = spark.table(table.name).where(F.col(BUCKET).isin(sorted(rewrite))).select(*table.columns)
     path = _new_version_path(table)
-    _write_version(table, _merged_rows(base, changes, table, null_keeps_old, insert_new), path)
+    if not insert_new and changes.count() <= FEW_CHANGES:
+        rows = _updated_rows(base, changes, table, null_keeps_old)
+    else:
+        rows = _merged_rows(base, changes, table, null_keeps_old, insert_new)
+    _write_version(table, rows, path)
     return _commit(spark, table, path, sorted(rewrite), source)
 
 
@@ -464,9 +503,10 @@ def insert_new_rows(spark: SparkSession, table: KeyedTable, rows: DataFrame,
             raise ValueError(f"batch keys already present in {table.name}")
     path = _new_version_path(table)
     if not table.buckets:
-        _write_version(table, keyed_scan(spark, table).unionByName(batch), path)
+        stored = keyed_scan(spark, table).withColumn(CHANGE, F.lit(None).cast("string"))
+        _write_version(table, stored.unionByName(_new_rows(table, batch)), path)
         return _commit(spark, table, path, [0], source)
-    _write_version(table, batch, path)
+    _write_version(table, _new_rows(table, batch), path)
     touched = [r[0] for r in batch.select(table.bucket_of().alias("b")).distinct().collect()]
     return _commit(spark, table, path if touched else None, sorted(touched), source, replace=False)
 

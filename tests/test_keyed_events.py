@@ -333,3 +333,34 @@ def test_inserts_write_few_files(spark, mid_dir):
     rows = ke.read_events(spark, mid_dir).withColumn("eventId", F.concat(F.lit("n"), "eventId")).repartition(30)
     keyed.insert_new_rows(spark, table, rows)
     assert len(keyed.keyed_scan(spark, table).inputFiles()) <= 3 * table.buckets
+
+
+def test_history_reads_no_rows_but_their_marks(spark):
+    table = ke.event_table(spark, buckets=4)
+    keyed.upsert(spark, table, _rows(spark, [{"eventId": str(i)} for i in range(40)]))
+    plan = keyed.version_history(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<_change:string>" in plan and "Window [lag(" not in plan
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_many_and_few_changes_of_existing_rows_do_the_same(spark, monkeypatch, few):
+    monkeypatch.setattr(keyed, "FEW_CHANGES", few)
+    table = ke.event_table(spark, buckets=4)
+    keyed.upsert(spark, table, _rows(spark, [{"eventId": str(i), "routeName": "r", "truckId": "t"} for i in range(9)]))
+    changes = [("1", None), ("2", "r"), ("3", "new"), ("unknown", "x")]
+    keyed.set_values(spark, table, spark.createDataFrame(changes, "eventId string, routeName string"))
+    rows = {r.eventId: (r.routeName, r.truckId) for r in keyed.keyed_scan(spark, table).collect()}
+    assert rows == {str(i): ("r", "t") for i in range(9)} | {"1": (None, "t"), "3": ("new", "t")}
+    assert [tuple(r)[2:] for r in keyed.version_history(spark, table).orderBy("version").collect()] == [(9, 9, 0), (9, 0, 2)]
+
+
+def test_merge_shuffles_the_table_once(spark, monkeypatch):
+    table, plans = ke.event_table(spark, buckets=4), []
+    keyed.upsert(spark, table, _rows(spark, [{"eventId": str(i)} for i in range(40)]))
+    write = keyed._write_version
+    monkeypatch.setattr(keyed, "_write_version", lambda t, rows, path: (
+        plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(t, rows, path)))
+    keyed.upsert(spark, table, _rows(spark, [{"eventId": "1", "driverId": "b"}]))
+    keyed.update_by_key(spark, table, "1", "routeName", "A to B")
+    assert plans[0].count("Exchange ") == 1 and "Join" not in plans[0]
+    assert "Exchange hashpartitioning" not in plans[1]
