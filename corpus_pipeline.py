@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import byte_bpe, exact_dedup, line_quality, mixing, ngram_join
+from fleetlake.llm.arrow_text import small_batches
 from fleetlake.llm.corpus import read_corpus_table, tokenizer_file
 from fleetlake.workspace import new_work_dir
 
@@ -57,6 +58,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = new_work_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
+        with small_batches(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

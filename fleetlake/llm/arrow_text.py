@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,22 @@ from fleetlake.llm.words import text_bytes
 
 # Bytes of text handled at once within an Arrow batch, so that arrays made from them stay small.
 BYTES_AT_ONCE = 2 << 20
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python in Arrow batches of about ``BYTES_AT_ONCE`` bytes in all jobs that start meanwhile.
+
+    By default a batch has 10,000 rows, which takes tens of megabytes outside the
+    heap for each running task.  The session's own limit holds again afterwards.
+    """
+    before = spark.conf.get(BATCH_BYTES_CONF)
+    spark.conf.set(BATCH_BYTES_CONF, f"{BYTES_AT_ONCE}b")
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_CONF, before)
 
 
 def by_size(batch: pa.RecordBatch, column: int = -1, most: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrow_text import by_size
+from fleetlake.llm.arrow_text import by_size, small_batches
 from fleetlake.llm.corpus import read_corpus_table, text_or_empty
 from fleetlake.llm.packing import pack, unpack
 from fleetlake.llm.words import mix, word_hashes
@@ -269,7 +269,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_
     folder = new_work_dir(spark, "shingle-signatures")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     def links_among(pairs: DataFrame, name: str) -> DataFrame:

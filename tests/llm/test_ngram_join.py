@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from fleetlake.llm import ngram_join
+from fleetlake.llm import arrow_text, ngram_join
 from tests.llm.rows import documents
 
 
@@ -75,3 +75,15 @@ def test_five_words_and_lower_similarity_around_a_change_of_sketch_length(spark)
 
 def test_empty_table(spark):
     assert ngram_join.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark, monkeypatch):
+    def limited(batch, column=-1, most=arrow_text.BYTES_AT_ONCE):
+        assert batch.nbytes < 2 * arrow_text.BYTES_AT_ONCE
+        return arrow_text.by_size(batch, column, most)
+
+    monkeypatch.setattr(ngram_join, "by_size", limited)
+    before = spark.conf.get(arrow_text.BATCH_BYTES_CONF)
+    docs = documents(spark, [f"w{i} " + "long " * 40_000 for i in range(40)]).coalesce(1)
+    assert {r.n_shingles for r in ngram_join.near_duplicates(docs).collect()} == {2}
+    assert spark.conf.get(arrow_text.BATCH_BYTES_CONF) == before
